@@ -1,0 +1,29 @@
+"""Carry a stream's output into an upsert table.
+
+A file sink can only append. So the stream appends its changes to a log, one partition per batch,
+and the table records in each commit which batches it includes. A stop anywhere between the two
+neither loses nor repeats a change.
+"""
+
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from milepost.sources.upserts import UpsertTable
+from milepost.streaming.runs import Sink
+
+BATCH = "batch_ms"
+
+
+def change_log(name: str, changes: DataFrame, path: str) -> Sink:
+    """A sink that labels rows with their batch's start time, which a retried batch keeps."""
+    labelled = changes.withColumn(BATCH, F.unix_millis(F.current_timestamp()))
+    return Sink(name, labelled, path, partition_by=(BATCH,))
+
+
+def pending_changes(log: DataFrame, table: UpsertTable) -> tuple[DataFrame, list[int]]:
+    """The rows of a stored log that ``table`` does not include yet, and their batches."""
+    logged = {int(re.findall(f"/{BATCH}=([0-9]+)/", path)[-1]) for path in log.inputFiles()}
+    batches = sorted(logged - set(table.last_commit().batches))
+    return log.where(F.col(BATCH).isin(batches)), batches

@@ -1,0 +1,87 @@
+"""Custom streaming state, for logic that Spark's windows cannot express.
+
+Calling Python once per vehicle and batch costs far more than the work itself. So keys are hashed
+into shards, a shard's state is a small table of integers, and one vectorised step handles all of
+its keys at once.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from milepost.functions.arithmetic import hash_bucket
+from milepost.functions.event_time import STREAM_SHIFT_S, STREAM_TIME
+from milepost.operators.thinning import thin_locally
+from milepost.reports import is_complete
+from milepost.streaming.feeds import MARK, ReportFeed
+from milepost.streaming.runs import StreamRun
+
+SHARDS_PER_PARTITION = 4
+
+Step = Callable[[pd.DataFrame, int], tuple[pd.DataFrame, pd.DataFrame]]
+
+
+def advance_state(
+    rows: DataFrame, run: StreamRun, keys: Sequence[str], step: Step, output_schema: str
+) -> DataFrame:
+    """Run ``step`` for each shard of ``keys`` whenever it gets rows or event time advances.
+
+    ``rows`` is a watermarked stream of non-null integers. ``step(held, complete_before_s)`` gets
+    the rows it kept last time together with the new ones, and the time before which no more will
+    come. It returns the rows to publish and the rows to keep.
+    """
+    shards = SHARDS_PER_PARTITION * run.partitions(rows.sparkSession)
+    columns = rows.drop(STREAM_TIME).columns
+
+    def update(_: tuple, new: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
+        parts = [stored.reshape(-1, len(columns)), *(p[columns].to_numpy(np.int64) for p in new)]
+        watermark_ms = state.getCurrentWatermarkMs()
+        published, kept = step(
+            pd.DataFrame(np.concatenate(parts), columns=columns),
+            watermark_ms // 1000 - STREAM_SHIFT_S,
+        )
+        if kept.empty:
+            state.remove()
+        else:
+            state.update((kept[columns].to_numpy(np.int64).tobytes(),))
+            state.setTimeoutTimestamp(watermark_ms + 1)
+        if not published.empty:
+            yield published
+
+    return (
+        rows.withColumn("shard", hash_bucket(shards, *keys))
+        .groupBy("shard")
+        .applyInPandasWithState(
+            update, output_schema, "held binary", "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+
+
+def track_reports(feed: ReportFeed, fields: Sequence[str], **memory: Column) -> DataFrame:
+    """Complete reports for ``settle``: ``fields``, and the initial values of ``memory`` columns."""
+    columns = ["vid", "time_s", "report_id", *fields]
+
+    def without_copies(rows: DataFrame) -> DataFrame:
+        return thin_locally(rows.select(*columns, MARK), ["vid", "time_s", MARK], ["report_id"])
+
+    reports = feed.timed_reports(is_complete(), without_copies)
+    return reports.select(*columns, STREAM_TIME).withColumns(memory)
+
+
+def settle(held: pd.DataFrame, complete_before_s: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Split reports into final tracks, one report per vehicle and second, and those that wait."""
+    ordered = held.sort_values(["vid", "time_s", "report_id"])
+    points = ordered[differs_from_previous(ordered, ["vid", "time_s"])]
+    is_final = points["time_s"] < complete_before_s
+    return points[is_final], points[~is_final]
+
+
+def differs_from_previous(rows: pd.DataFrame, columns: Sequence[str]) -> np.ndarray:
+    values = rows[list(columns)].to_numpy()
+    differs = np.ones(len(rows), dtype=bool)
+    differs[1:] = (values[1:] != values[:-1]).any(axis=1)
+    return differs
