@@ -21,7 +21,8 @@ def jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
-            found |= {name: job for name, job in vars(module).items() if _is_job(name, job)}
+            functions = inspect.getmembers(module, inspect.isfunction)
+            found |= {name: job for name, job in functions if _is_job(job, entry.name)}
     return dict(sorted(found.items()))
 
 
@@ -42,9 +43,9 @@ def equivalent_sql(job: Job) -> str | None:
     return f"{SHARED_VIEWS.read_text()}SELECT * FROM (\n{path.read_text()})"
 
 
-def _is_job(name: str, value: object) -> bool:
+def _is_job(function: Callable, module_name: str) -> bool:
     return (
-        inspect.isfunction(value)
-        and not name.startswith("_")
-        and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+        function.__module__ == module_name
+        and not function.__name__.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     )

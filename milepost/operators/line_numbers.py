@@ -1,0 +1,29 @@
+"""Line numbers for text files that are read in parallel."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from milepost.operators.joins import broadcast_if_small
+from milepost.sources.scratch import checkpointed
+
+
+def number_lines(text: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``line_no`` to a text scan, counting from 1 through each key's files in name order.
+
+    Lines are numbered within each file split, and each split is told how many lines precede it.
+    """
+    split = [*keys, "_file", "_offset"]
+    lines = text.withColumns(
+        {"_file": F.col("_metadata.file_name"), "_offset": F.col("_metadata.file_block_start")}
+    )
+    splits_so_far = Window.partitionBy(*keys).orderBy("_file", "_offset")
+    lines_before = (F.sum("count").over(splits_so_far) - F.col("count")).alias("_before")
+    offsets = checkpointed(lines.groupBy(*split).count().select(*split, lines_before))
+    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("_read_order"))
+    return (
+        lines.withColumn("_read_order", F.monotonically_increasing_id())
+        .join(broadcast_if_small(offsets), split)
+        .select(*text.columns, (F.col("_before") + in_split).alias("line_no"))
+    )

@@ -49,10 +49,11 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _search(starts: DataFrame, links: DataFrame, shares: int) -> DataFrame:
+    starts = starts.withColumnRenamed("region", "start_region")
     starts = starts.withColumn("share", hash_bucket(shares, "source"))
     links = links.withColumn("share", F.explode(F.sequence(wide(0), wide(shares - 1))))
     return (
-        starts.groupBy("region", "share")
+        starts.groupBy("start_region", "share")
         .cogroup(links.groupBy("region", "share"))
         .applyInArrow(_dijkstra, "source bigint, node bigint, cost double, crossed boolean")
     )

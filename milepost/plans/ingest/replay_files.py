@@ -1,19 +1,19 @@
 """Export stored reports as time-ordered text files that the core jobs can read again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.fields import format_line
-from milepost.operators.joins import broadcast_if_small
+from milepost.operators.line_numbers import number_lines
 from milepost.plans.cells import hour_start
 from milepost.reports import FIELDS, REQUIRED_FIELDS, has
 from milepost.session import shuffle_partitions
-from milepost.sources.files import refuse_existing
+from milepost.sources.files import list_partitions, refuse_existing
 from milepost.sources.lines import LINE
-from milepost.sources.scratch import checkpointed, output_folder
+from milepost.sources.scratch import output_folder
 from milepost.sources.tables import load_reports
 
 FOLDER = ("xway", "hour_start")
+FOLDER_SCHEMA = "xway bigint, hour_start bigint"
 LINE_ORDER = (*FOLDER, "time_s", "report_id")
 # Spark pads the task number in a file name to five digits; beyond that, name order would break.
 MAX_WRITE_TASKS = 99_999
@@ -40,25 +40,11 @@ def write_replay_files(reports: DataFrame, path: str) -> None:
 
 
 def read_replay_files(spark: SparkSession, path: str) -> DataFrame:
-    """The exported lines, with ``line_no`` counting from 1 in each folder, in reading order.
-
-    Lines are numbered within each file split, and each split is told how many lines precede it.
-    """
-    split = (*FOLDER, "file_name", "file_block_start")
-    lines = (
-        spark.read.schema(f"{LINE} string, xway bigint, hour_start bigint")
-        .text(path)
-        .select("*", "_metadata.file_name", "_metadata.file_block_start")
-    )
-    splits_so_far = Window.partitionBy(*FOLDER).orderBy("file_name", "file_block_start")
-    lines_before = (F.sum("count").over(splits_so_far) - F.col("count")).alias("lines_before")
-    offsets = checkpointed(lines.groupBy(*split).count().select(*split, lines_before))
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .join(broadcast_if_small(offsets), list(split))
-        .select(*FOLDER, (F.col("lines_before") + in_split).alias("line_no"), LINE)
-    )
+    """The exported lines, with ``line_no`` counting from 1 in each folder, in reading order."""
+    if not list_partitions(spark, path, FOLDER[0]):
+        return spark.createDataFrame([], f"{FOLDER_SCHEMA}, line_no bigint, {LINE} string")
+    text = spark.read.schema(f"{LINE} string, {FOLDER_SCHEMA}").text(path)
+    return number_lines(text, FOLDER).select(*FOLDER, "line_no", LINE)
 
 
 def export_replay_files(

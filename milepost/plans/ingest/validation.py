@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.fields import defect, field_text, is_readable
+from milepost.operators.line_numbers import number_lines
 from milepost.plans.core import exit_lane, segment_speeds, speeding
 from milepost.reports import REQUIRED_FIELDS
-from milepost.sources.lines import LINE, unreadable_lines
+from milepost.sources.lines import LINE, read_lines, unreadable_lines
 from milepost.sources.scratch import output_folder
 from milepost.sources.tables import load, store
 
@@ -27,7 +28,7 @@ def check_files(lines: DataFrame) -> DataFrame:
             for job, fields in FIELDS_BY_JOB.items()
         }
     )
-    verdicts = [
+    outcomes = [
         F.struct(
             F.lit(job).alias("job"),
             F.count("*").alias("n_lines"),
@@ -37,8 +38,14 @@ def check_files(lines: DataFrame) -> DataFrame:
         )
         for job in FIELDS_BY_JOB
     ]
-    per_file = flagged.groupBy("file_name").agg(F.array(*verdicts).alias("verdicts"))
-    return per_file.select("file_name", F.inline("verdicts"))
+    per_file = flagged.groupBy("file_name").agg(F.array(*outcomes).alias("outcomes"))
+    return per_file.select("file_name", F.inline("outcomes"))
+
+
+def check_text_files(spark: SparkSession, input_path: str) -> DataFrame:
+    """``check_files`` for the text files at a path. Lines are numbered from 1 in each file."""
+    lines = number_lines(read_lines(spark, input_path), ["file_name"])
+    return check_files(lines.withColumnRenamed("line_no", "line_id"))
 
 
 def diagnose_lines(lines: DataFrame) -> DataFrame:

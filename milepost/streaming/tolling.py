@@ -46,7 +46,6 @@ class TollBooks:
     """The ledger of quotes and charges under ``path``, and the accounts that sum it up."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
         self.ledger = UpsertTable(spark, f"{path}/ledger", LEDGER_SCHEMA, BATCH)
         self.accounts = UpsertTable(spark, f"{path}/accounts", ACCOUNT_SCHEMA, "bucket")
 
@@ -90,33 +89,33 @@ class TollBooks:
 
 
 def collect_tolls(
-    feed: ReportFeed, run: StreamRun, segments: DataFrame, books: TollBooks, tariff: Tariff
-) -> None:
-    """Bring ``books`` up to date with the feed.
+    feed: ReportFeed, run: StreamRun, segments: DataFrame, path: str, tariff: Tariff = Tariff()
+) -> TollBooks:
+    """Bring the books under ``path`` up to date with the feed.
 
     A visit ends when its vehicle reports from another segment, or falls silent.
     """
+    books = TollBooks(feed.spark, path)
     reports = track_reports(feed, SEGMENT, entered_s=F.col("time_s"), announced=F.lit(0))
     visits = advance_state(reports, run, ["vid"], _follow_visits, VISIT_SCHEMA)
     conditions = road_conditions(feed.timed_reports(is_plausible()))
     by_day = conditions.withColumn("day_start", floor_to("minute_start", DAY_S))
-    visit_sink = change_log("visits", visits, f"{books.path}/visits")
-    road_sink = Sink("conditions", by_day, f"{books.path}/conditions", partition_by=("day_start",))
+    visit_sink = change_log("visits", visits, f"{path}/visits")
+    road_sink = Sink("conditions", by_day, f"{path}/conditions", partition_by=("day_start",))
     for catch_up in run.cycles():
         visit_log = catch_up.append(visit_sink, parameters=asdict(tariff))
         books.post(visit_log, catch_up.append(road_sink), segments, tariff)
         books.settle_accounts(run.partitions(feed.spark))
+    return books
 
 
 def stream_congestion_tolling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports through live congestion tolling; return quotes, charges and balances."""
-    books = TollBooks(spark, f"{output_folder(spark, output_dir)}/tolls")
-    segments = load(spark, data_dir, "road_segments")
-    job = partial(collect_tolls, segments=segments, books=books, tariff=Tariff())
-    replay_reports(load_reports(spark, data_dir), job)
-    return books.statements()
+    path = f"{output_folder(spark, output_dir)}/tolls"
+    job = partial(collect_tolls, segments=load(spark, data_dir, "road_segments"), path=path)
+    return replay_reports(load_reports(spark, data_dir), job).statements()
 
 
 def _follow_visits(held: pd.DataFrame, complete_before_s: int) -> tuple[pd.DataFrame, pd.DataFrame]:

@@ -27,10 +27,11 @@ EXACT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def publish_hourly_counts(
-    feed: ReportFeed, run: StreamRun, output_path: str, wanted: Column
+    feed: ReportFeed, run: StreamRun, output_path: str, exits_only: bool = True
 ) -> DataFrame:
-    """Append each expressway's number of ``wanted`` reports per hour, once, when the hour closes."""
-    counts = count_per_window(feed.timed_reports(wanted & has("time_s", "xway")), HOUR_S, "xway")
+    """Append each expressway's number of reports per hour, once, when the hour closes."""
+    wanted = is_exit_report() if exits_only else has("time_s", "xway")
+    counts = count_per_window(feed.timed_reports(wanted), HOUR_S, "xway")
     sink = Sink("counts", _with_start(counts, "hour_start"), output_path)
     return run.append(sink, settings=EXACT_LATENESS)
 
@@ -74,7 +75,7 @@ def stream_hourly_volumes(
 ) -> DataFrame:
     """Replay the reports into hourly counts per expressway, over all lanes."""
     path = f"{output_folder(spark, output_dir)}/volumes"
-    job = partial(publish_hourly_counts, output_path=path, wanted=has("xway"))
+    job = partial(publish_hourly_counts, output_path=path, exits_only=False)
     return replay_reports(load_reports(spark, data_dir), job)
 
 
@@ -111,7 +112,7 @@ def stream_hourly_fastest(
 
 def _exit_counts(spark: SparkSession, output_dir: str | None) -> Callable[..., DataFrame]:
     path = f"{output_folder(spark, output_dir)}/counts"
-    return partial(publish_hourly_counts, output_path=path, wanted=is_exit_report())
+    return partial(publish_hourly_counts, output_path=path)
 
 
 def _with_start(windowed: DataFrame, name: str) -> DataFrame:
