@@ -20,15 +20,15 @@ PROBES_PER_BLOCK = 16
 MAX_BLOCKS = 65_536
 
 
-def rows_in_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
-    """Estimate the rows of all keys that exceed two blocks; 0 if there is no such key.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The keys with more than about two blocks of rows, and their ``estimated_rows``.
 
     ``order`` must tell the rows of one key apart.
     """
     block_rows = BLOCK_ROWS.of(rows.sparkSession)
     probes, per_block = _probes(rows, keys, order, block_rows)
-    hot = probes.groupBy(*keys).count().where(F.col("count") > 2 * per_block)
-    return (hot.agg(F.sum("count")).first()[0] or 0) * block_rows // per_block
+    sizes = probes.groupBy(*keys).agg((F.count("*") * block_rows / per_block).alias("estimated_rows"))
+    return sizes.where(F.col("estimated_rows") > 2 * block_rows)
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -36,7 +36,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     The block is null for the rows of other keys. The ``order`` columns must not be null.
     """
-    hot_rows = rows_in_hot_keys(rows, keys, order)
+    hot_rows = int(find_hot_keys(rows, keys, order).agg(F.sum("estimated_rows")).first()[0] or 0)
     if not hot_rows:
         return None
     block_rows = max(BLOCK_ROWS.of(rows.sparkSession), hot_rows // MAX_BLOCKS)

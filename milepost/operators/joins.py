@@ -14,12 +14,17 @@ BINS_PER_RANGE = 64
 LONGEST_RANGE = 2**33
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure whether ``table`` is within the session's limit for a broadcast."""
+    return _within_limit(table, table.agg(_total_bytes(table)).first()[0])
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure ``table`` and mark it for broadcast only if it is within the session's limit.
+    """Mark ``table`` for broadcast only if it measures small.
 
     A larger table is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    return _broadcast_within_limit(table, table.agg(_total_bytes(table)).first()[0])
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_ranges(
@@ -49,17 +54,18 @@ def join_ranges(
         .withColumn("_bin", F.explode(bins))
     )
     size, in_use = binned.agg(_total_bytes(binned), F.collect_set("_width")).first()
+    lookup = F.broadcast(binned) if _within_limit(binned, size) else binned
     return (
         points.withColumn("_width", F.explode(F.array(*map(wide, sorted(in_use) or [bin_width]))))
         .withColumn("_bin", floor_div(at, "_width"))
-        .join(_broadcast_within_limit(binned, size), [*keys, "_width", "_bin"])
+        .join(lookup, [*keys, "_width", "_bin"])
         .where(F.col(at).between(F.col(low), F.col(high)))
         .drop("_width", "_bin")
     )
 
 
-def _broadcast_within_limit(table: DataFrame, size: int | None) -> DataFrame:
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES.of(table.sparkSession) else table
+def _within_limit(table: DataFrame, size: int | None) -> bool:
+    return (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def _total_bytes(table: DataFrame) -> Column:

@@ -8,9 +8,8 @@ from milepost.functions.arithmetic import truncated_div
 from milepost.plans.cells import hour_start
 from milepost.plans.core.averages import can_be_averaged
 from milepost.reports import has
-from milepost.sources import files
 from milepost.sources.scratch import output_folder, scratch_folder
-from milepost.sources.tables import load_reports
+from milepost.sources.tables import load_reports, store
 from milepost.sources.upserts import UpsertTable
 
 KEY = ("hour_start", "seg", "vid")
@@ -40,11 +39,11 @@ class HourlySpeedTable:
         singles = new.select("*", hour_start()).withColumns(
             {"n_reports": F.lit(1), "sum_spd": F.col("spd"), "last_delivery": F.col("delivery")}
         )
-        staged = f"{scratch_folder(spark)}/deliveries"
-        _add_up(singles, "delivery").write.partitionBy("delivery").parquet(staged)
-        for delivery in files.list_partitions(spark, staged, "delivery"):
-            changes = spark.read.schema(STORED_SCHEMA).parquet(f"{staged}/delivery={delivery}")
-            self.storage.upsert(changes, _merge, batches=[delivery])
+        staged = store(_add_up(singles, "delivery"), f"{scratch_folder(spark)}/staged", "delivery")
+        hours_by_delivery = staged.groupBy("delivery").agg(F.collect_set("hour_start"))
+        for delivery, hours in sorted(hours_by_delivery.collect()):
+            changes = staged.where(F.col("delivery") == delivery).drop("delivery")
+            self.storage.upsert(changes, _merge, batches=[delivery], touches=hours)
 
     def read(self) -> DataFrame:
         average = truncated_div("sum_spd", "n_reports").cast("int").alias("avg_speed")

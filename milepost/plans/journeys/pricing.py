@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to, wide
-from milepost.functions.event_time import WINDOW, tumbling_window, window_start
 from milepost.operators.joins import broadcast_if_small
 from milepost.parameters import require_integers
 from milepost.plans.cells import CONGESTED_BELOW_MPH, FIVE_MINUTES_S
-from milepost.reports import MINUTE_S, SEGMENT, has, heading, on_ramp
+from milepost.reports import MINUTE_S, SEGMENT, has, heading, is_plausible, on_ramp
 from milepost.sources.scratch import checkpointed
 
 PRICED = (*SEGMENT, "minute_start")
@@ -39,7 +38,7 @@ class Tariff:
 
 
 def road_conditions(reports: DataFrame) -> DataFrame:
-    """Vehicles and the sum of their own mean speeds, per segment and minute, on a table or stream.
+    """Vehicles and the sum of their own mean speeds, per segment and minute.
 
     Vehicles that stood on one spot of a travel lane for the whole minute are counted apart, under
     that ``standing_lane`` and ``standing_pos``.
@@ -50,21 +49,24 @@ def road_conditions(reports: DataFrame) -> DataFrame:
         & (F.min("lane") == F.max("lane"))
         & ~F.bool_or(on_ramp())
     )
-    conditions = (
-        reports.groupBy(tumbling_window(reports, MINUTE_S), *SEGMENT, "vid")
+    return (
+        reports.where(is_plausible())
+        .groupBy(*SEGMENT, floor_to("time_s", MINUTE_S).alias("minute_start"), "vid")
         .agg(
             F.avg("spd").alias("own_speed"),
             F.when(stands, F.min("lane")).alias("standing_lane"),
             F.when(stands, F.min("pos")).alias("standing_pos"),
         )
-        .groupBy(WINDOW, *SEGMENT, "standing_lane", "standing_pos")
+        .groupBy(*PRICED, "standing_lane", "standing_pos")
         .agg(F.count("*").alias("n_vehicles"), F.sum("own_speed").alias("sum_speed"))
     )
-    return conditions.withColumn("minute_start", window_start(conditions)).drop(WINDOW)
 
 
 def surcharges(conditions: DataFrame, tariff: Tariff) -> DataFrame:
-    """``surcharge_cents`` for those segments and minutes that have one."""
+    """``surcharge_cents`` for those segments and minutes that have one.
+
+    The speed is compared at six decimals, so that the order of additions cannot decide a price.
+    """
     age = F.explode(F.sequence(wide(MINUTE_S), wide(tariff.look_back_s), wide(MINUTE_S)))
     in_last_minute = F.sum(F.when(F.col("age_s") == MINUTE_S, F.col("n_vehicles")))
     excess = F.col("excess")
@@ -97,12 +99,14 @@ def waivers(conditions: DataFrame, tariff: Tariff) -> DataFrame:
 
 
 def price_visits(
-    visits: DataFrame, conditions: DataFrame, segments: DataFrame, tariff: Tariff
+    visits: DataFrame, reports: DataFrame, segments: DataFrame, tariff: Tariff
 ) -> DataFrame:
     """Add ``segment_id``, ``surcharge_cents``, ``waived`` and ``toll_cents`` as of ``entered_s``.
 
-    Visits to places that are not on the road map cannot be tolled, and are left out.
+    ``reports`` must cover the tariff's look-back before each visit. Visits to places that are not
+    on the road map cannot be tolled, and are left out.
     """
+    conditions = checkpointed(road_conditions(reports))
     fixed = segments.select(*SEGMENT, "segment_id", F.greatest("toll_cents", F.lit(0)).alias("fee"))
     specials = surcharges(conditions, tariff).join(waivers(conditions, tariff), list(PRICED), "full")
     toll = F.when(F.col("waived"), 0).otherwise(F.col("fee") + F.col("surcharge_cents"))

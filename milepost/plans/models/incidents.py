@@ -65,7 +65,7 @@ def incident_detection_model(
     """Learn and store an incident detector, and score the cells of the later hours with it."""
     model_path = f"{output_folder(spark, output_dir)}/incident_detector"
     cells = checkpointed(incident_examples(load_reports(spark, data_dir)))
-    examples = label_logged(cells, load(spark, data_dir, "incident_log"))
+    examples = checkpointed(label_logged(cells, load(spark, data_dir, "incident_log")))
     is_past = F.col("slot_start") < TRAIN_BEFORE_S
     fit_classifier(examples.where(is_past), 2, model_path)
     scored = score_incidents(examples.where(~is_past), model_path)

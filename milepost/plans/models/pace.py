@@ -1,49 +1,78 @@
 """Separate each vehicle's own pace from the traffic that it happened to drive in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milepost.operators.blocks import BLOCK, Blocks
+from milepost.operators.joins import is_small
 from milepost.plans.cells import CELL, QUARTER_HOUR_S, slot_start
-from milepost.reports import SEGMENT, is_through_traffic
+from milepost.reports import HOUR_S, SEGMENT, is_through_traffic
+from milepost.session import shuffle_partitions
 from milepost.sources.scratch import checkpointed
 from milepost.sources.tables import load_reports
 
-PASSES_PER_CHECKPOINT = 2
+VEHICLE_HOURS = Blocks(keys=("vid",), axis="slot_start", width=HOUR_S)
+VEHICLE_HOUR = ["vid", BLOCK]
 
 
 def adjust_speeds(reports: DataFrame, passes: int = 10, prior_reports: int = 5) -> DataFrame:
     """Per vehicle: its plain mean speed, and the speed it would have had in average traffic.
 
     A speed is taken as the level of its cell plus the offset of its vehicle, and the two are
-    fitted in turns. ``prior_reports`` draws the offset of a rarely seen vehicle toward 0. All
-    passes work on one row per vehicle and cell, not on the reports.
+    fitted in turns. ``prior_reports`` draws the offset of a rarely seen vehicle toward 0.
+
+    The passes work on one row per vehicle and cell. Those rows are laid out once by vehicle and
+    hour, which also spreads a hot id. While the levels are small enough to broadcast, the rows
+    never move again.
     """
-    visits = checkpointed(
+    if passes < 1:
+        raise ValueError(f"passes must be at least 1, not {passes}")
+    per_cell = (
         reports.where(is_through_traffic())
         .groupBy("vid", *SEGMENT, slot_start(QUARTER_HOUR_S))
         .agg(F.count("*").alias("n"), F.sum("spd").alias("total"))
     )
-    n, total = F.col("n"), F.col("total")
-    level = (F.sum(total - n * F.col("offset")) / F.sum(n)).alias("level")
-    offset = (F.sum(total - n * F.col("level")) / (F.sum(n) + prior_reports)).alias("offset")
-    own_figures = [F.sum(n).alias("n_reports"), (F.sum(total) / F.sum(n)).alias("mean_speed")]
-
-    def refit(visits_with_offsets: DataFrame) -> DataFrame:
-        levels = visits_with_offsets.groupBy(*CELL).agg(level)
-        return visits.join(levels, list(CELL)).groupBy("vid").agg(offset, *own_figures)
-
-    vehicles = refit(visits.withColumn("offset", F.lit(0.0)))
-    for done in range(1, passes):
-        offsets = vehicles.select("vid", "offset")
-        if done % PASSES_PER_CHECKPOINT == 0:
-            offsets = checkpointed(offsets)
-        vehicles = refit(visits.join(offsets, "vid"))
-
-    overall = visits.agg(F.sum(total) / F.sum(n)).scalar()
-    adjusted = (overall + F.col("offset")).alias("adjusted_speed")
-    return vehicles.select("vid", "n_reports", "mean_speed", adjusted)
+    tasks = shuffle_partitions(reports.sparkSession)
+    visits = VEHICLE_HOURS.assign(per_cell).repartition(tasks, *VEHICLE_HOUR).persist()
+    try:
+        overall = visits.agg(F.sum("total") / F.sum("n")).first()[0]
+        levels = checkpointed(_fit_levels(visits.withColumn("offset", F.lit(0.0))))
+        strategy = "broadcast" if is_small(levels) else "merge"
+        for _ in range(passes - 1):
+            offsets = _fit_offsets(visits, levels.hint(strategy), prior_reports)
+            with_offsets = visits.join(offsets.hint("shuffle_hash"), VEHICLE_HOUR)
+            levels = checkpointed(_fit_levels(with_offsets))
+        vehicles = _fit_offsets(visits, levels.hint(strategy), prior_reports).where("first_hour")
+        adjusted = (F.col("offset") + F.lit(overall)).alias("adjusted_speed")
+        return checkpointed(vehicles.select("vid", "n_reports", "mean_speed", adjusted))
+    finally:
+        visits.unpersist()
 
 
 def traffic_adjusted_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare vehicles fairly, by separating their own pace from the traffic around them."""
     return adjust_speeds(load_reports(spark, data_dir))
+
+
+def _fit_levels(visits: DataFrame) -> DataFrame:
+    level = F.sum(F.col("total") - F.col("n") * F.col("offset")) / F.sum("n")
+    return visits.groupBy(*CELL).agg(level.alias("level"))
+
+
+def _fit_offsets(visits: DataFrame, levels: DataFrame, prior_reports: int) -> DataFrame:
+    """One row per vehicle and hour, holding the figures of the vehicle over all its hours."""
+    vehicle = Window.partitionBy("vid")
+    n, total, excess = (F.sum(name).over(vehicle) for name in ("n", "total", "excess"))
+    return (
+        visits.join(levels, list(CELL))
+        .withColumn("excess", F.col("total") - F.col("n") * F.col("level"))
+        .groupBy(*VEHICLE_HOUR)
+        .agg(*(F.sum(name).alias(name) for name in ("n", "total", "excess")))
+        .select(
+            *VEHICLE_HOUR,
+            (excess / (n + prior_reports)).alias("offset"),
+            n.alias("n_reports"),
+            (total / n).alias("mean_speed"),
+            (F.col(BLOCK) == F.min(BLOCK).over(vehicle)).alias("first_hour"),
+        )
+    )

@@ -1,9 +1,9 @@
 """Predict how long a trip will take, at the moment it starts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import difference, floor_to
+from milepost.functions.arithmetic import difference, floor_to, wide
 from milepost.operators.blocks import Blocks
 from milepost.plans.cells import QUARTER_HOUR_S, slot_start
 from milepost.plans.journeys.trips import cut_trips
@@ -32,9 +32,17 @@ def trip_examples(reports: DataFrame) -> DataFrame:
     miles = F.col("distance_ft") / FEET_PER_MILE
     actual_s = difference("end_s", "start_s")
     days = Blocks(keys=("vid",), axis="start_s", width=DAY_S)
-    earlier = days.window.rangeBetween(-HISTORY_S, -1)
-    own_pace = F.try_divide(F.sum(actual_s).over(earlier), F.sum(miles).over(earlier))
-    trips = cut_trips(reports).where("complete").withColumn("start_s", F.col("start_s").cast("long"))
+
+    def recent_sum(value: Column) -> Column:
+        """Spark adds up a sliding frame afresh for every row, but a growing one only once."""
+        until_now, too_old = (
+            F.zeroifnull(F.sum(value).over(days.window.rangeBetween(Window.unboundedPreceding, end)))
+            for end in (-1, -HISTORY_S - 1)
+        )
+        return until_now - too_old
+
+    own_pace = F.try_divide(recent_sum(actual_s) * FEET_PER_MILE, recent_sum(F.col("distance_ft")))
+    trips = cut_trips(reports).where("complete").withColumn("start_s", wide("start_s"))
     return (
         days.without_margins(days.assign(trips, HISTORY_S).withColumn("own_pace", own_pace))
         .withColumn("known_from", floor_to("start_s", QUARTER_HOUR_S))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from milepost.functions.aggregates import first_to_arrive
 from milepost.functions.arithmetic import difference
-from milepost.operators.blocks import Blocks
-from milepost.operators.hot_keys import rows_in_hot_keys
+from milepost.operators.blocks import BLOCK, Blocks
+from milepost.operators.hot_keys import find_hot_keys
+from milepost.operators.joins import broadcast_if_small
 from milepost.reports import FIELDS, HOUR_S, is_complete
+from milepost.sources.scratch import checkpointed
 
 TRACK = Blocks(keys=("vid",), axis="time_s", width=HOUR_S, ties=("report_id",))
 MOMENT = ("vid", "time_s")
@@ -23,11 +25,7 @@ MAX_GAP_S = 120
 
 def track_points(reports: DataFrame, look_back_s: int = 0, look_ahead_s: int = 0) -> DataFrame:
     """The first complete report to arrive for each vehicle and second, in blocks of ``TRACK``."""
-    complete = reports.where(is_complete()).select("report_id", *FIELDS)
-    if rows_in_hot_keys(complete, MOMENT, ["report_id"]):
-        # A flood of copies would swamp its block, which is worth an extra shuffle to prevent.
-        firsts = (first_to_arrive(name).alias(name) for name in ("report_id", *READINGS))
-        complete = complete.groupBy(*MOMENT).agg(*firsts)
+    complete = _thin_floods(reports.where(is_complete()).select("report_id", *FIELDS))
     resent = F.lag("time_s").over(TRACK.window).eqNullSafe(F.col("time_s"))
     blocked = TRACK.assign(complete, look_back_s, look_ahead_s)
     return blocked.withColumn("resent", resent).where(~F.col("resent")).drop("resent")
@@ -57,3 +55,16 @@ def is_step(earlier: str = "prev_", later: str = "") -> Column:
 def track_steps(reports: DataFrame) -> DataFrame:
     """One row per movement from a point (``prev_x``) to the next on the same carriageway."""
     return points_with_neighbours(reports).where(is_step())
+
+
+def _thin_floods(reports: DataFrame) -> DataFrame:
+    """Reduce each overfull block to one report per second first; other rows skip that shuffle."""
+    block = ["vid", BLOCK]
+    blocked = TRACK.assign(reports)
+    flooded = checkpointed(find_hot_keys(blocked, block, ["report_id"]))
+    if flooded.isEmpty():
+        return reports
+    flooded = broadcast_if_small(flooded)
+    firsts = (first_to_arrive(name).alias(name) for name in ("report_id", *READINGS))
+    thinned = blocked.join(flooded, block, "left_semi").groupBy(*MOMENT).agg(*firsts)
+    return blocked.join(flooded, block, "left_anti").drop(BLOCK).unionByName(thinned)

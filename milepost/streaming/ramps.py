@@ -25,7 +25,7 @@ MATCH_SCHEMA = (
 
 
 def publish_ramp_matches(
-    feed: ReportFeed, run: StreamRun, output_path: str, within_s: int = HOUR_S, salts: int = 8
+    feed: ReportFeed, run: StreamRun, output_path: str, within_s: int = HOUR_S, salts: int = 4
 ) -> DataFrame:
     """Append each entry once its outcome is final: its first exit ``within_s``, or nulls.
 

@@ -1,40 +1,39 @@
 """Live congestion tolling: quote on entering a segment, charge on leaving it, keep balances.
 
-Each cycle has four steps, and each resumes from its own commits:
+Each cycle has three steps, and each resumes from its own commits:
 
-1. Vehicle state turns reports into a log of segment visits that begin and end.
-2. Minute windows turn reports into a table of road conditions.
-3. New visit events are priced from those conditions and added to the ledger.
-4. New ledger rows are added to the vehicles' accounts.
+1. Vehicle state turns final reports into a log of moves: entering, staying in and leaving segments.
+2. New entries and exits are priced from the traffic in that log, and added to the ledger.
+3. New charges in the ledger are added to the vehicles' accounts.
 
-Step 2 runs after step 1 and so has seen at least as much of the feed. That is why the minutes on
-which a price depends are always complete when it is worked out.
+The log only ever holds reports that event time has passed. So the minutes on which a price depends
+are complete when it is worked out, and a charge always equals its quote.
 """
 
 from dataclasses import asdict
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to, hash_bucket
+from milepost.functions.arithmetic import hash_bucket
 from milepost.operators.joins import broadcast_if_small
-from milepost.plans.journeys.pricing import Tariff, price_visits, road_conditions
-from milepost.plans.tracks import MAX_GAP_S
-from milepost.reports import DAY_S, MINUTE_S, SEGMENT, is_plausible
+from milepost.plans.journeys.pricing import Tariff, price_visits
+from milepost.plans.tracks import MAX_GAP_S, READINGS
+from milepost.reports import FIELDS, MINUTE_S, SEGMENT
 from milepost.sources.scratch import output_folder
-from milepost.sources.tables import load, load_reports
+from milepost.sources.tables import REPORT_COLUMNS, load, load_reports
 from milepost.sources.upserts import UpsertTable
 from milepost.streaming.change_logs import BATCH, change_log, pending_changes
 from milepost.streaming.feeds import ReportFeed
 from milepost.streaming.replay import replay_reports
-from milepost.streaming.runs import Sink, StreamRun
+from milepost.streaming.runs import StreamRun
 from milepost.streaming.state import advance_state, differs_from_previous, settle, track_reports
 
-VISIT_SCHEMA = (
-    "vid bigint, xway bigint, dir int, seg int, entered_s int, time_s int, leaving boolean"
-)
+ENTER, STAY, LEAVE = "enter", "stay", "leave"
+MOVE_SCHEMA = f"{REPORT_COLUMNS}, entered_s int, move string"
 LEDGER_SCHEMA = (
     "vid bigint, entered_s int, kind string, time_s int, segment_id bigint, "
     f"surcharge_cents bigint, waived boolean, toll_cents bigint, {BATCH} bigint"
@@ -49,22 +48,19 @@ class TollBooks:
         self.ledger = UpsertTable(spark, f"{path}/ledger", LEDGER_SCHEMA, BATCH)
         self.accounts = UpsertTable(spark, f"{path}/accounts", ACCOUNT_SCHEMA, "bucket")
 
-    def post(
-        self, visit_log: DataFrame, conditions: DataFrame, segments: DataFrame, tariff: Tariff
-    ) -> None:
+    def post(self, moves: DataFrame, segments: DataFrame, tariff: Tariff) -> None:
         """Enter a quote for each new visit, and a charge of that amount, if any, when it ends."""
-        events, batches = pending_changes(visit_log, self.ledger)
+        new_moves, batches = pending_changes(moves, self.ledger)
         if not batches:
             return
-        needed_from = events.agg(F.min("entered_s")).first()[0] - tariff.look_back_s - MINUTE_S
-        recent = conditions.where(
-            (F.col("day_start") > needed_from - DAY_S) & (F.col("minute_start") >= needed_from)
-        )
+        leaving = F.col("move") == LEAVE
+        needed_from = new_moves.agg(F.min("entered_s")).first()[0] - tariff.look_back_s - MINUTE_S
+        traffic = moves.where(~leaving & (F.col("time_s") >= needed_from))
         entries = (
-            price_visits(events, recent, segments, tariff)
-            .where(~F.col("leaving") | (F.col("toll_cents") > 0))
-            .withColumn("kind", F.when(F.col("leaving"), "charge").otherwise("quote"))
-            .drop("leaving", *SEGMENT)
+            price_visits(new_moves.where(F.col("move") != STAY), traffic, segments, tariff)
+            .where(~leaving | (F.col("toll_cents") > 0))
+            .withColumn("kind", F.when(leaving, "charge").otherwise("quote"))
+            .drop("move", *READINGS)
         )
         self.ledger.upsert(entries, DataFrame.unionByName, batches, touches=batches)
 
@@ -96,15 +92,11 @@ def collect_tolls(
     A visit ends when its vehicle reports from another segment, or falls silent.
     """
     books = TollBooks(feed.spark, path)
-    reports = track_reports(feed, SEGMENT, entered_s=F.col("time_s"), announced=F.lit(0))
-    visits = advance_state(reports, run, ["vid"], _follow_visits, VISIT_SCHEMA)
-    conditions = road_conditions(feed.timed_reports(is_plausible()))
-    by_day = conditions.withColumn("day_start", floor_to("minute_start", DAY_S))
-    visit_sink = change_log("visits", visits, f"{path}/visits")
-    road_sink = Sink("conditions", by_day, f"{path}/conditions", partition_by=("day_start",))
+    reports = track_reports(feed, READINGS, entered_s=F.col("time_s"), logged=F.lit(0))
+    moves = advance_state(reports, run, ["vid"], _follow_visits, MOVE_SCHEMA)
     for catch_up in run.cycles():
-        visit_log = catch_up.append(visit_sink, parameters=asdict(tariff))
-        books.post(visit_log, catch_up.append(road_sink), segments, tariff)
+        log = catch_up.append(change_log("moves", moves, f"{path}/moves"), parameters=asdict(tariff))
+        books.post(log, segments, tariff)
         books.settle_accounts(run.partitions(feed.spark))
     return books
 
@@ -126,14 +118,10 @@ def _follow_visits(held: pd.DataFrame, complete_before_s: int) -> tuple[pd.DataF
     may_go_on = ~track.duplicated("vid", keep="last") & (
         track["time_s"] + MAX_GAP_S >= complete_before_s
     )
-    events = pd.concat(
-        [
-            track[begins & (track["announced"] == 0)].assign(leaving=False),
-            track[ends & ~may_go_on].assign(leaving=True),
-        ]
-    )
-    kept = pd.concat([track[may_go_on].assign(announced=1), waiting])
-    return events[["vid", *SEGMENT, "entered_s", "time_s", "leaving"]], kept
+    reported = track.assign(move=np.where(begins, ENTER, STAY))[track["logged"] == 0]
+    moves = pd.concat([reported, track[ends & ~may_go_on].assign(move=LEAVE)])
+    kept = pd.concat([track[may_go_on].assign(logged=1), waiting])
+    return moves[[*FIELDS, "entered_s", "move"]], kept
 
 
 def _add_to_accounts(stored: DataFrame, charges: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from tests.support import Report, arrow_table, assert_rows, table
 
 def expected_statements(reports, segments, tariff):
     complete = sorted(r for r in reports if None not in r)
+    points = {(r.vid, r.time_s): r for r in reversed(complete)}
     minutes = defaultdict(lambda: defaultdict(list))
-    for r in complete:
+    for r in points.values():
         if 0 <= r.spd <= 100:
             minutes[r.xway, r.dir, r.seg, r.time_s // 60][r.vid].append(r)
 
@@ -39,7 +40,6 @@ def expected_statements(reports, segments, tariff):
         return tariff.surcharge_cents * excess**2 if congested else 0, waived
 
     visits = []
-    points = {(r.vid, r.time_s): r for r in reversed(complete)}
     for _, r in sorted(points.items()):
         last = visits[-1][-1] if visits else None
         place = (r.vid, r.xway, r.dir, r.seg)
