@@ -1 +1 @@
-"""General DataFrame operators. They know nothing about traffic, and none needs a key to be small."""
+"""General DataFrame operators. None of them relies on a key having few rows."""

@@ -17,7 +17,7 @@ BLOCK = "_block"
 
 @dataclass(frozen=True)
 class Blocks:
-    """Each key's rows, ordered by the integer ``axis`` and then ``ties``, in blocks of ``width``."""
+    """Each key's rows, ordered by the integer ``axis``, then ``ties``, in blocks of ``width``."""
 
     keys: tuple[str, ...]
     axis: str

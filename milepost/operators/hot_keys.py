@@ -27,8 +27,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     block_rows = BLOCK_ROWS.of(rows.sparkSession)
     probes, per_block = _probes(rows, keys, order, block_rows)
-    sizes = probes.groupBy(*keys).agg((F.count("*") * block_rows / per_block).alias("estimated_rows"))
-    return sizes.where(F.col("estimated_rows") > 2 * block_rows)
+    estimate = (F.count("*") * block_rows / per_block).alias("estimated_rows")
+    return probes.groupBy(*keys).agg(estimate).where(F.col("estimated_rows") > 2 * block_rows)
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import difference, floor_div
+from milepost.functions.arithmetic import difference, floor_div, wide
 from milepost.operators.blocks import BLOCK, Blocks
 
 
@@ -19,7 +19,6 @@ def collapse_runs(
     min_rows: int = 1,
     ends: Sequence[str] = (),
     sums: Sequence[str] = (),
-    lows: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each maximal run of at least ``min_rows`` consecutive rows of a key.
 
@@ -29,53 +28,55 @@ def collapse_runs(
 
     ``rows`` must be assigned to ``blocks``, without margins, and hold each key and axis value
     once. The result has the keys, the ``same`` columns, ``run_start``, ``run_end``, ``n_rows``,
-    ``first_x`` and ``last_x`` for ``ends``, ``sum_x`` for ``sums`` and ``min_x`` for ``lows``.
+    ``first_x`` and ``last_x`` for ``ends``, and ``sum_x`` for the non-null integers ``sums``.
 
     Runs are found inside each block first. Only the first and last piece of a block can belong to
     a longer run, so at most two rows per block meet in the second step, however busy the key is.
     """
-    measures = {
-        "run_start": (F.col(since or blocks.axis), F.min),
-        "run_end": (F.col(blocks.axis), F.max),
-        "n_rows": (F.lit(1), F.sum),
-        **{f"first_{name}": (F.col(name), _first) for name in ends},
-        **{f"last_{name}": (F.col(name), _last) for name in ends},
-        **{f"sum_{name}": (F.col(name), F.sum) for name in sums},
-        **{f"min_{name}": (F.col(name), F.min) for name in lows},
-    }
+    firsts = {"run_start": F.col(since or blocks.axis), **{f"first_{x}": F.col(x) for x in ends}}
+    lasts = {"run_end": F.col(blocks.axis), **{f"last_{x}": F.col(x) for x in ends}}
+    totals = {"n_rows": wide(1), **{f"sum_{x}": wide(x) for x in sums}}
+
     in_order = Window.partitionBy(*blocks.keys, BLOCK).orderBy("run_end")
-    previous_end = F.lag("run_end").over(in_order)
-    opens = previous_end.isNull()
-    at_edge = opens | F.lead("run_end").over(in_order).isNull()
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    previous_end, next_end = F.lag("run_end").over(in_order), F.lead("run_end").over(in_order)
+    opens, closes = previous_end.isNull(), next_end.isNull()
+    at_edge = opens | closes
     if max_gap is not None:
         opens |= difference("run_start", previous_end) > max_gap
+        closes |= difference(F.lead("run_start").over(in_order), "run_end") > max_gap
     for name in same:
         opens |= ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
-    run_number = F.count_if("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    combined = [combine(name).alias(name) for name, (_, combine) in measures.items()]
+        closes |= ~F.col(name).eqNullSafe(F.lead(name).over(in_order))
+
+    def at_opening(value: Column) -> Column:
+        return F.when(F.col("_opens"), value).otherwise(F.lag(value).over(in_order))
+
+    running = {f"_{name}": F.sum(name).over(so_far) for name in totals}
+    whole_run = {
+        "_at_edge": F.col("_at_edge") | at_opening(F.col("_at_edge")),
+        **{name: at_opening(F.col(name)) for name in firsts},
+        **{x: F.col(f"_{x}") - at_opening(F.col(f"_{x}") - F.col(x)) for x in totals},
+    }
+    long_enough = F.col("n_rows") >= min_rows
+    may_count = F.col("_at_edge") | long_enough
 
-    def fuse(pieces: DataFrame, opens_run: Column) -> DataFrame:
+    def fuse(pieces: DataFrame, opens: Column, closes: Column) -> DataFrame:
+        """Keep only the rows that open or close a run, and then pair those up."""
         return (
-            pieces.withColumns({"_opens": opens_run, "_at_edge": at_edge})
-            .withColumn("_run", run_number)
-            .groupBy(*blocks.keys, BLOCK, "_run", *same)
-            .agg(F.max("_at_edge").alias("_at_edge"), *combined)
+            pieces.withColumns({"_opens": opens, "_closes": closes, "_at_edge": at_edge, **running})
+            .where((F.col("_opens") != F.col("_closes")) | (F.col("_opens") & may_count))
+            .withColumns(whole_run)
+            .where(F.col("_closes") & may_count)
         )
 
-    long_enough = F.col("n_rows") >= min_rows
-    pieces = fuse(rows.withColumns({name: value for name, (value, _) in measures.items()}), opens)
     # A key's edge pieces meet in the null block. Two pieces of one block are known to be apart.
-    regrouped = pieces.where(F.col("_at_edge") | long_enough).withColumn(
-        BLOCK, F.when(~F.col("_at_edge"), F.col(BLOCK))
+    pieces = fuse(rows.withColumns(firsts | lasts | totals), opens, closes)
+    own_block = floor_div("run_end", blocks.width)
+    runs = fuse(
+        pieces.withColumn(BLOCK, F.when(~F.col("_at_edge"), F.col(BLOCK))),
+        opens | (floor_div(previous_end, blocks.width) == own_block),
+        closes | (floor_div(next_end, blocks.width) == own_block),
     )
-    same_block = floor_div("run_end", blocks.width) == floor_div(previous_end, blocks.width)
-    runs = fuse(regrouped, opens | same_block)
+    measures = dict.fromkeys(["run_start", "run_end", "n_rows", *firsts, *lasts, *totals])
     return runs.where(long_enough).select(*blocks.keys, *same, *measures)
-
-
-def _first(name: str) -> Column:
-    return F.min_by(name, "run_end")
-
-
-def _last(name: str) -> Column:
-    return F.max_by(name, "run_end")

@@ -34,7 +34,8 @@ def run_exit_lane_job(
 ) -> DataFrame:
     """Count exits in the text files at ``input_path``, and write CSV if ``output_path`` is given.
 
-    An unreadable line fails the job, unless there is a ``quarantine_path`` to set it aside in.
+    The job is strict by default: any unreadable line fails it. With a ``quarantine_path`` it is
+    lenient, and sets such lines aside there. An existing output is refused.
     """
     refuse_existing(spark, output_path, quarantine_path)
     reports = read_reports(spark, input_path, NEEDED_FIELDS, is_exit_report(), quarantine_path)

@@ -73,7 +73,8 @@ def run_segment_job(
 ) -> tuple[DataFrame, DataFrame]:
     """Compute both outputs from the text files at ``input_path``; write those that have a path.
 
-    An unreadable line fails the job, unless there is a ``quarantine_path`` to set it aside in.
+    The job is strict by default: any unreadable line fails it. With a ``quarantine_path`` it is
+    lenient, and sets such lines aside there. An existing output is refused.
     """
     refuse_existing(spark, speeds_path, fastest_path, quarantine_path)
     reports = read_reports(spark, input_path, NEEDED_FIELDS, in_segment(segment), quarantine_path)

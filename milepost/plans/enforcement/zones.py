@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
@@ -12,7 +12,7 @@ from milepost.plans.core.averages import can_be_averaged, speed_measures
 from milepost.plans.core.speeding import list_speeders
 from milepost.reports import has, is_eastbound
 from milepost.sources.csv_files import write_csv
-from milepost.sources.files import refuse_existing
+from milepost.sources.files import make_folder, refuse_existing
 from milepost.sources.scratch import output_folder
 from milepost.sources.tables import load, load_reports
 
@@ -54,15 +54,19 @@ def report_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
 def publish_zone_reports(
     reports: DataFrame, zones: DataFrame, output_path: str, problems_path: str
 ) -> DataFrame:
-    """Write one CSV folder per zone with findings, and a CSV of the unusable zones and why."""
-    refuse_existing(reports.sparkSession, output_path, problems_path)
-    problems = Observation()
-    counted = unusable_zones(zones).observe(problems, F.count("*").alias("zones"))
-    counted.write.csv(problems_path, header=True)
-    if problems.get["zones"]:
-        logger.warning("%d zones are unusable; see %s", problems.get["zones"], problems_path)
+    """Write one CSV folder per usable zone, and a CSV of the other zones with their problems."""
+    spark = reports.sparkSession
+    refuse_existing(spark, output_path, problems_path)
+    problems = unusable_zones(zones)
+    problems.write.csv(problems_path, header=True)
+    if not problems.isEmpty():
+        logger.warning("some zones are unusable; see %s", problems_path)
     findings = report_zones(reports, zones).hint("rebalance", "zone_id")
-    return write_csv(findings, output_path, "zone_id")
+    written = write_csv(findings, output_path, "zone_id")
+    # An empty folder tells a zone without speeders from one that was not run.
+    for zone in zones.where(zone_problem().isNull()).select("zone_id").collect():
+        make_folder(spark, f"{output_path}/zone_id={zone.zone_id}")
+    return written
 
 
 def zone_speeding_reports(

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import broadcast_if_small
 from milepost.plans.cells import hour_start
 from milepost.reports import has
+from milepost.session import shuffle_partitions
 from milepost.sources.scratch import checkpointed, output_folder
 from milepost.sources.tables import load_reports, store
 
@@ -54,7 +56,9 @@ def estimate_overlaps(reports: DataFrame) -> DataFrame:
         sketches.select(F.col("xway").alias("xway_a"), expressways.alias("others"))
         .select("xway_a", F.explode("others").alias("xway_b"))
         .where(F.col("xway_a") < F.col("xway_b"))
+        .repartition(shuffle_partitions(reports.sparkSession), "xway_a", "xway_b")
     )
+    sketches = broadcast_if_small(sketches)
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_BITS))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return (

@@ -29,14 +29,16 @@ def find_episodes(
     which is far cheaper than carrying every vehicle id through the search.
     """
     days = Blocks(keys=SEGMENT, axis="slot_start", width=DAY_S)
-    slow = days.assign(slow_cells(reports, slot_s, below_mph))
-    episodes = collapse_runs(slow, days, max_gap=slot_s, min_rows=min_slots, lows=["speed"])
-    episode_slots = episodes.select(
-        *SEGMENT,
-        F.explode(F.sequence("run_start", "run_end", wide(slot_s))).alias("slot_start"),
-        F.col("run_start").alias("start_s"),
-        (F.col("run_end") + slot_s).alias("end_s"),
-        "min_speed",
+    slow = checkpointed(slow_cells(reports, slot_s, below_mph).select(*CELL, "speed"))
+    episode_slots = (
+        collapse_runs(days.assign(slow), days, max_gap=slot_s, min_rows=min_slots)
+        .select(
+            *SEGMENT,
+            F.explode(F.sequence("run_start", "run_end", wide(slot_s))).alias("slot_start"),
+            F.col("run_start").alias("start_s"),
+            (F.col("run_end") + slot_s).alias("end_s"),
+        )
+        .join(slow, list(CELL))
     )
     return (
         reports.where(is_through_traffic())
@@ -46,7 +48,7 @@ def find_episodes(
         .agg(
             F.count("*").alias("n_reports"),
             F.count_distinct("vid").alias("n_vehicles"),
-            F.min("min_speed").alias("lowest_speed"),
+            F.min("speed").alias("lowest_speed"),
         )
     )
 

@@ -3,6 +3,8 @@ SELECT *, avg(mean_speed) OVER (
 ) AS prior_speed
 FROM (
     SELECT xway, dir, seg, minute_start, count(*) AS n_vehicles, avg(own_speed) AS mean_speed
-    FROM (SELECT xway, dir, seg, minute_start, vid, avg(spd) AS own_speed FROM plausible GROUP BY ALL)
+    FROM (
+        SELECT xway, dir, seg, minute_start, vid, avg(spd) AS own_speed FROM plausible GROUP BY ALL
+    )
     GROUP BY ALL
 )

@@ -8,6 +8,7 @@ from milepost.operators.blocks import Blocks
 from milepost.operators.histograms import histogram, percentile
 from milepost.plans.cells import FIVE_MINUTES_S, QUARTER_HOUR_S, traffic_cells
 from milepost.reports import DAY_S, HOUR_S, MINUTE_S, SEGMENT, has, is_plausible, is_through_traffic
+from milepost.session import shuffle_partitions
 from milepost.sources.scratch import checkpointed
 from milepost.sources.tables import load, load_reports
 
@@ -82,7 +83,7 @@ def map_speeds(
     )
     return (
         segments.select("segment_id", "posted_limit")
-        .repartition(segments.sparkSession.sparkContext.defaultParallelism, "segment_id")
+        .repartition(shuffle_partitions(segments.sparkSession), "segment_id")
         .withColumn("calendar", calendar)
         .withColumn("slot_start", F.explode("calendar"))
         .join(known, ["segment_id", "slot_start"], "left")

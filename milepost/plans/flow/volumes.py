@@ -66,7 +66,7 @@ def roll_up_traffic(reports: DataFrame) -> DataFrame:
     Spark counts distinct vehicles by shuffling on the vehicle too, so the total is no bottleneck.
     """
     grain = F.lit(list(GRAINS))[F.bit_count(F.grouping_id())]
-    return (
+    totals = (
         reports.where(is_plausible())
         .select(hour_start(), *SEGMENT, "vid", "lane", "spd")
         .rollup("hour_start", *SEGMENT)
@@ -77,10 +77,8 @@ def roll_up_traffic(reports: DataFrame) -> DataFrame:
             F.count_if(on_exit_lane()).alias("n_exit_reports"),
             (F.sum("spd") / F.count("*")).alias("mean_speed"),
         )
-        .select(
-            "grain", "hour_start", *SEGMENT, "n_reports", "n_vehicles", "n_exit_reports", "mean_speed"
-        )
     )
+    return totals.select("grain", *totals.drop("grain").columns)
 
 
 def ramp_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,9 @@ def ingest_lines(
 ) -> DataFrame:
     """Add numbered lines to the report table, divided by event hour, and return that table.
 
-    An unreadable line fails the load before anything is committed, unless there is a
-    ``quarantine_path`` to keep it in unchanged. Lines that are already stored are skipped, so a
-    load can be repeated or resumed.
+    The load is strict by default: an unreadable line fails it before anything is committed. With a
+    ``quarantine_path`` such lines are kept there unchanged. Lines that are already stored are
+    skipped, so a load can be repeated or resumed.
     """
     reports = typed_reports(lines, "line_id", strict=quarantine_path is None)
     stored = _append_unseen(reports, lines, table_path, "hour_start")

@@ -1,6 +1,8 @@
 WITH RECURSIVE meetings AS (
     SELECT xway, dir, seg, vid, lag(vid) OVER place AS other
-    FROM (SELECT hour_start, xway, dir, seg, vid, min(time_s)::BIGINT AS t FROM complete GROUP BY ALL)
+    FROM (
+        SELECT hour_start, xway, dir, seg, vid, min(time_s)::BIGINT AS t FROM complete GROUP BY ALL
+    )
     WINDOW place AS (PARTITION BY hour_start, xway, dir, seg ORDER BY t, vid)
     QUALIFY t - lag(t) OVER place <= 3
 ),

@@ -19,8 +19,8 @@ PRICED = (*SEGMENT, "minute_start")
 class Tariff:
     """A segment costs its fixed toll, plus a surcharge while it is congested.
 
-    It is congested if its mean speed over the last ``look_back_s`` is below ``congested_below_mph``.
-    With n vehicles in it during the last minute, the surcharge is
+    It is congested if its mean speed over the last ``look_back_s`` is below
+    ``congested_below_mph``. With n vehicles in it during the last minute, the surcharge is
     ``surcharge_cents * (n - free_vehicles) ** 2``. Nothing is due within ``waiver_segments`` before
     an accident of the last minute.
     """
@@ -108,12 +108,14 @@ def price_visits(
     """
     conditions = checkpointed(road_conditions(reports))
     fixed = segments.select(*SEGMENT, "segment_id", F.greatest("toll_cents", F.lit(0)).alias("fee"))
-    specials = surcharges(conditions, tariff).join(waivers(conditions, tariff), list(PRICED), "full")
+    free = waivers(conditions, tariff)
+    specials = surcharges(conditions, tariff).join(free, list(PRICED), "full")
     toll = F.when(F.col("waived"), 0).otherwise(F.col("fee") + F.col("surcharge_cents"))
     return (
         visits.withColumn("minute_start", floor_to("entered_s", MINUTE_S))
         .join(broadcast_if_small(fixed), list(SEGMENT))
         .join(broadcast_if_small(checkpointed(specials)), list(PRICED), "left")
         .fillna({"surcharge_cents": 0, "waived": False})
-        .select(*visits.columns, "segment_id", "surcharge_cents", "waived", toll.alias("toll_cents"))
+        .withColumn("toll_cents", toll)
+        .drop("fee", "minute_start")
     )

@@ -38,7 +38,7 @@ def incident_examples(reports: DataFrame) -> DataFrame:
 
 
 def label_logged(examples: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add ``label``: whether an incident was open in the cell's segment at some time in its slot."""
+    """Add ``label``: whether an incident was open in the cell's segment during its slot."""
     slot_ranges = located_incidents(incidents).withColumns(
         {"first_slot": wide("start_s") - FIVE_MINUTES_S + 1, "last_slot": F.col("end_s") - 1}
     )

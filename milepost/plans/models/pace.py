@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.blocks import BLOCK, Blocks
 from milepost.operators.joins import is_small
-from milepost.plans.cells import CELL, QUARTER_HOUR_S, slot_start
-from milepost.reports import HOUR_S, SEGMENT, is_through_traffic
+from milepost.plans.cells import CELL, QUARTER_HOUR_S, hour_start, slot_start
+from milepost.reports import SEGMENT, is_through_traffic
 from milepost.session import shuffle_partitions
 from milepost.sources.scratch import checkpointed
 from milepost.sources.tables import load_reports
 
-VEHICLE_HOURS = Blocks(keys=("vid",), axis="slot_start", width=HOUR_S)
-VEHICLE_HOUR = ["vid", BLOCK]
+VEHICLE_HOUR = ["vid", "hour_start"]
+PASSES_PER_CHECKPOINT = 3
 
 
 def adjust_speeds(reports: DataFrame, passes: int = 10, prior_reports: int = 5) -> DataFrame:
@@ -27,24 +26,15 @@ def adjust_speeds(reports: DataFrame, passes: int = 10, prior_reports: int = 5)
     """
     if passes < 1:
         raise ValueError(f"passes must be at least 1, not {passes}")
-    per_cell = (
+    visits = (
         reports.where(is_through_traffic())
-        .groupBy("vid", *SEGMENT, slot_start(QUARTER_HOUR_S))
+        .groupBy("vid", hour_start(), *SEGMENT, slot_start(QUARTER_HOUR_S))
         .agg(F.count("*").alias("n"), F.sum("spd").alias("total"))
+        .repartition(shuffle_partitions(reports.sparkSession), *VEHICLE_HOUR)
+        .persist()
     )
-    tasks = shuffle_partitions(reports.sparkSession)
-    visits = VEHICLE_HOURS.assign(per_cell).repartition(tasks, *VEHICLE_HOUR).persist()
     try:
-        overall = visits.agg(F.sum("total") / F.sum("n")).first()[0]
-        levels = checkpointed(_fit_levels(visits.withColumn("offset", F.lit(0.0))))
-        strategy = "broadcast" if is_small(levels) else "merge"
-        for _ in range(passes - 1):
-            offsets = _fit_offsets(visits, levels.hint(strategy), prior_reports)
-            with_offsets = visits.join(offsets.hint("shuffle_hash"), VEHICLE_HOUR)
-            levels = checkpointed(_fit_levels(with_offsets))
-        vehicles = _fit_offsets(visits, levels.hint(strategy), prior_reports).where("first_hour")
-        adjusted = (F.col("offset") + F.lit(overall)).alias("adjusted_speed")
-        return checkpointed(vehicles.select("vid", "n_reports", "mean_speed", adjusted))
+        return checkpointed(_fit_in_turns(visits, passes, prior_reports))
     finally:
         visits.unpersist()
 
@@ -54,25 +44,33 @@ def traffic_adjusted_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_speeds(load_reports(spark, data_dir))
 
 
-def _fit_levels(visits: DataFrame) -> DataFrame:
-    level = F.sum(F.col("total") - F.col("n") * F.col("offset")) / F.sum("n")
-    return visits.groupBy(*CELL).agg(level.alias("level"))
+def _fit_in_turns(visits: DataFrame, passes: int, prior_reports: int) -> DataFrame:
+    n, total, vehicle = F.col("n"), F.col("total"), Window.partitionBy("vid")
+    level = (F.sum(total - n * F.col("offset")) / F.sum(n)).alias("level")
+    hourly_sums = [
+        F.sum(n).alias("n"),
+        F.sum(total).alias("total"),
+        F.sum(total - n * F.col("level")).alias("excess"),
+    ]
+    offset = F.sum("excess").over(vehicle) / (F.sum(n).over(vehicle) + prior_reports)
 
-
-def _fit_offsets(visits: DataFrame, levels: DataFrame, prior_reports: int) -> DataFrame:
-    """One row per vehicle and hour, holding the figures of the vehicle over all its hours."""
-    vehicle = Window.partitionBy("vid")
-    n, total, excess = (F.sum(name).over(vehicle) for name in ("n", "total", "excess"))
-    return (
-        visits.join(levels, list(CELL))
-        .withColumn("excess", F.col("total") - F.col("n") * F.col("level"))
-        .groupBy(*VEHICLE_HOUR)
-        .agg(*(F.sum(name).alias(name) for name in ("n", "total", "excess")))
-        .select(
-            *VEHICLE_HOUR,
-            (excess / (n + prior_reports)).alias("offset"),
-            n.alias("n_reports"),
-            (total / n).alias("mean_speed"),
-            (F.col(BLOCK) == F.min(BLOCK).over(vehicle)).alias("first_hour"),
+    levels = checkpointed(visits.withColumn("offset", F.lit(0.0)).groupBy(*CELL).agg(level))
+    strategy = "broadcast" if is_small(levels) else "merge"
+    for done in range(1, passes + 1):
+        vehicle_hours = (
+            visits.join(levels.hint(strategy), list(CELL))
+            .groupBy(*VEHICLE_HOUR)
+            .agg(*hourly_sums)
+            .withColumn("offset", offset)
         )
+        offsets = vehicle_hours.select(*VEHICLE_HOUR, "offset").hint("shuffle_hash")
+        levels = visits.join(offsets, VEHICLE_HOUR).groupBy(*CELL).agg(level)
+        if done % PASSES_PER_CHECKPOINT == 0 and done < passes:
+            levels = checkpointed(levels)
+
+    overall = visits.agg(F.sum(total) / F.sum(n)).first()[0]
+    return vehicle_hours.groupBy("vid").agg(
+        F.sum(n).alias("n_reports"),
+        (F.sum(total) / F.sum(n)).alias("mean_speed"),
+        (F.max("offset") + F.lit(overall)).alias("adjusted_speed"),
     )

@@ -36,10 +36,10 @@ def trip_examples(reports: DataFrame) -> DataFrame:
     def recent_sum(value: Column) -> Column:
         """Spark adds up a sliding frame afresh for every row, but a growing one only once."""
         until_now, too_old = (
-            F.zeroifnull(F.sum(value).over(days.window.rangeBetween(Window.unboundedPreceding, end)))
+            F.sum(value).over(days.window.rangeBetween(Window.unboundedPreceding, end))
             for end in (-1, -HISTORY_S - 1)
         )
-        return until_now - too_old
+        return until_now - F.zeroifnull(too_old)
 
     own_pace = F.try_divide(recent_sum(actual_s) * FEET_PER_MILE, recent_sum(F.col("distance_ft")))
     trips = cut_trips(reports).where("complete").withColumn("start_s", wide("start_s"))

@@ -49,7 +49,7 @@ ranked_segment_averages AS (
 ),
 winning_corrections AS (
     SELECT * FROM report_corrections WHERE op IN ('put', 'void')
-    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY revision DESC, correction_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY (revision, correction_id) DESC) = 1
 ),
 corrected_reports AS (
     SELECT report_id, time_s, vid, spd, xway, lane, dir, seg, pos, false AS corrected

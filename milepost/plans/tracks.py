@@ -12,7 +12,7 @@ from milepost.functions.arithmetic import difference
 from milepost.operators.blocks import BLOCK, Blocks
 from milepost.operators.hot_keys import find_hot_keys
 from milepost.operators.joins import broadcast_if_small
-from milepost.reports import FIELDS, HOUR_S, is_complete
+from milepost.reports import FIELDS, HOUR_S, has, is_complete
 from milepost.sources.scratch import checkpointed
 
 TRACK = Blocks(keys=("vid",), axis="time_s", width=HOUR_S, ties=("report_id",))
@@ -25,21 +25,22 @@ MAX_GAP_S = 120
 
 def track_points(reports: DataFrame, look_back_s: int = 0, look_ahead_s: int = 0) -> DataFrame:
     """The first complete report to arrive for each vehicle and second, in blocks of ``TRACK``."""
-    complete = _thin_floods(reports.where(is_complete()).select("report_id", *FIELDS))
     resent = F.lag("time_s").over(TRACK.window).eqNullSafe(F.col("time_s"))
-    blocked = TRACK.assign(complete, look_back_s, look_ahead_s)
+    blocked = TRACK.assign(_complete_without_floods(reports), look_back_s, look_ahead_s)
     return blocked.withColumn("resent", resent).where(~F.col("resent")).drop("resent")
 
 
 def points_with_neighbours(reports: DataFrame, following: bool = False) -> DataFrame:
-    """Track points with the previous point's fields as ``prev_x``; if asked, the next's as ``next_x``.
+    """Track points with the fields of the point before as ``prev_x``.
 
-    A neighbour more than ``MAX_GAP_S`` away may be missing.
+    With ``following``, those of the point after are there as ``next_x``. A neighbour more than
+    ``MAX_GAP_S`` away may be missing.
     """
     points = track_points(reports, MAX_GAP_S, MAX_GAP_S if following else 0)
-    neighbours = {f"prev_{field}": F.lag(field).over(TRACK.window) for field in FIELDS}
+    in_order, fields = TRACK.window, ("time_s", *READINGS)
+    neighbours = {f"prev_{field}": F.lag(field).over(in_order) for field in fields}
     if following:
-        neighbours |= {f"next_{field}": F.lead(field).over(TRACK.window) for field in FIELDS}
+        neighbours |= {f"next_{field}": F.lead(field).over(in_order) for field in fields}
     return TRACK.without_margins(points.withColumns(neighbours))
 
 
@@ -57,14 +58,15 @@ def track_steps(reports: DataFrame) -> DataFrame:
     return points_with_neighbours(reports).where(is_step())
 
 
-def _thin_floods(reports: DataFrame) -> DataFrame:
+def _complete_without_floods(reports: DataFrame) -> DataFrame:
     """Reduce each overfull block to one report per second first; other rows skip that shuffle."""
     block = ["vid", BLOCK]
-    blocked = TRACK.assign(reports)
+    blocked = TRACK.assign(reports.where(has(*MOMENT)).select("report_id", *FIELDS))
+    complete = blocked.where(is_complete())
     flooded = checkpointed(find_hot_keys(blocked, block, ["report_id"]))
     if flooded.isEmpty():
-        return reports
+        return complete.drop(BLOCK)
     flooded = broadcast_if_small(flooded)
     firsts = (first_to_arrive(name).alias(name) for name in ("report_id", *READINGS))
-    thinned = blocked.join(flooded, block, "left_semi").groupBy(*MOMENT).agg(*firsts)
-    return blocked.join(flooded, block, "left_anti").drop(BLOCK).unionByName(thinned)
+    thinned = complete.join(flooded, block, "left_semi").groupBy(*MOMENT).agg(*firsts)
+    return complete.join(flooded, block, "left_anti").drop(BLOCK).unionByName(thinned)

@@ -58,28 +58,31 @@ def stream_radar_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports through the live alert for speeds far above the posted limit."""
+    folder = output_folder(spark, output_dir)
     job = partial(
         publish_radar_alerts,
         segments=load(spark, data_dir, "road_segments"),
         vehicles=load(spark, data_dir, "vehicles"),
-        output_path=f"{output_folder(spark, output_dir)}/radar_alerts",
+        output_path=f"{folder}/radar_alerts",
     )
-    return replay_reports(load_reports(spark, data_dir), job)
+    return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
 def stream_stopped_vehicle_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports through the live alert for stopped vehicles."""
-    path = f"{output_folder(spark, output_dir)}/stop_alerts"
-    job = partial(publish_stop_alerts, output_path=path)
-    return replay_reports(load_reports(spark, data_dir), job)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_stop_alerts, output_path=f"{folder}/stop_alerts")
+    return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
 def _find_stops(held: pd.DataFrame, complete_before_s: int) -> tuple[pd.DataFrame, pd.DataFrame]:
     track, waiting = settle(held, complete_before_s)
     stays = track.groupby(differs_from_previous(track, ["vid", *SPOT]).cumsum())
-    counted = track.assign(since_s=stays["since_s"].transform("first"), times=stays["times"].cumsum())
+    counted = track.assign(
+        since_s=stays["since_s"].transform("first"), times=stays["times"].cumsum()
+    )
     # A remembered row that had already reached the count has had its alert.
     reaches_count = (counted["times"] == REPORTS_PER_STOP) & (track["times"] < REPORTS_PER_STOP)
     alerts = counted[reaches_count].rename(columns={"time_s": "alert_s"})

@@ -1,7 +1,7 @@
 """The three core jobs on a feed of text files. Each window is appended to CSV once, as it closes.
 
-They share their transformations with the batch jobs. An unreadable line stops a job, unless there
-is a ``quarantine_path`` to set it aside in.
+They share their transformations with the batch jobs. They are strict by default: an unreadable line
+stops them. With a ``quarantine_path`` they are lenient, and set such lines aside there.
 """
 
 from dataclasses import asdict
@@ -22,8 +22,9 @@ from milepost.streaming.runs import Sink, StreamRun
 def publish_exit_counts(
     feed: TextFeed, run: StreamRun, output_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
-    fields = exit_lane.NEEDED_FIELDS
-    reports = feed.timed_reports(fields, exit_lane.is_exit_report(), quarantine_path is None)
+    """Append each hour's exit-lane count per expressway, and return all that is published."""
+    fields, wanted = exit_lane.NEEDED_FIELDS, exit_lane.is_exit_report()
+    reports = feed.timed_reports(fields, wanted, strict=quarantine_path is None)
     counts = Sink("counts", exit_lane.count_exits(reports), output_path, "csv")
     run.append_all([counts, *quarantine_sinks(feed, fields, quarantine_path)])
     return counts.read()
@@ -36,8 +37,9 @@ def publish_speeding_report(
     output_path: str,
     quarantine_path: str | None = None,
 ) -> DataFrame:
+    """Append each window's speeders per expressway, and return all that is published."""
     fields = speeding.NEEDED_FIELDS
-    reports = feed.timed_reports(fields, rule.applies(), quarantine_path is None)
+    reports = feed.timed_reports(fields, rule.applies(), strict=quarantine_path is None)
     speeders = Sink("speeders", speeding.report_speeding(reports, rule), output_path, "csv")
     run.append_all([speeders, *quarantine_sinks(feed, fields, quarantine_path)], asdict(rule))
     return speeders.read()
@@ -52,8 +54,8 @@ def publish_segment_speeds(
     quarantine_path: str | None = None,
 ) -> list[DataFrame]:
     """Feed the outputs that have a path, and return those. Each resumes from its own progress."""
-    fields = segment_speeds.NEEDED_FIELDS
-    reports = feed.timed_reports(fields, segment_speeds.in_segment(segment), quarantine_path is None)
+    fields, wanted = segment_speeds.NEEDED_FIELDS, segment_speeds.in_segment(segment)
+    reports = feed.timed_reports(fields, wanted, strict=quarantine_path is None)
     averages = segment_speeds.average_in_segment(reports, segment)
     outputs = {
         "speeds": (segment_speeds.speeds_output(averages), speeds_path),
@@ -72,7 +74,7 @@ def stream_exit_lane_counts(
     job = partial(
         publish_exit_counts, output_path=f"{folder}/counts", quarantine_path=f"{folder}/quarantine"
     )
-    return replay_lines(load(spark, data_dir, "report_lines"), job)
+    return replay_lines(load(spark, data_dir, "report_lines"), job, folder)
 
 
 def stream_speeding_report(
@@ -86,7 +88,7 @@ def stream_speeding_report(
         output_path=f"{folder}/speeders",
         quarantine_path=f"{folder}/quarantine",
     )
-    return replay_lines(load(spark, data_dir, "report_lines"), job)
+    return replay_lines(load(spark, data_dir, "report_lines"), job, folder)
 
 
 def stream_segment_speeds_and_fastest(
@@ -101,4 +103,5 @@ def stream_segment_speeds_and_fastest(
         fastest_path=f"{folder}/fastest",
         quarantine_path=f"{folder}/quarantine",
     )
-    return segment_speeds.number_outputs(*replay_lines(load(spark, data_dir, "report_lines"), job))
+    outputs = replay_lines(load(spark, data_dir, "report_lines"), job, folder)
+    return segment_speeds.number_outputs(*outputs)

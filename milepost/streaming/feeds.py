@@ -10,6 +10,7 @@ and those that arrive after their window has closed are dropped.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,6 +33,8 @@ FOREVER_S = 2**33
 class Feed(ABC):
     """A folder of files. Files, or whole subfolders, must appear in it atomically."""
 
+    file_format: ClassVar[str]
+
     spark: SparkSession
     folder: str
     lateness_s: int | None = None
@@ -68,7 +71,7 @@ class Feed(ABC):
         options = {"recursiveFileLookup": "true", "maxFileAge": f"{FOREVER_S}s"}
         if self.files_per_batch is not None:
             options["maxFilesPerTrigger"] = str(self.files_per_batch)
-        return self.spark.readStream.options(**options)
+        return self.spark.readStream.format(self.file_format).options(**options)
 
     def _on_event_time(self, rows_and_marks: DataFrame) -> DataFrame:
         delay_s = FOREVER_S if self.lateness_s is None else self.lateness_s
@@ -87,14 +90,16 @@ class Feed(ABC):
 class TextFeed(Feed):
     """Text files of report lines. Its rows are ``file_name`` and ``raw_line``."""
 
-    def timed_reports(self, fields: Sequence[str], wanted: Column, strict: bool = True) -> DataFrame:
+    file_format = "text"
+
+    def timed_reports(self, fields: Sequence[str], wanted: Column, strict: bool) -> DataFrame:
         """The watermarked ``wanted`` reports. Unreadable lines fail the job if ``strict``."""
         parsed = parse_lines(self._scan(), fields, strict)
         kept = parsed.where(_is_mark() | (F.col(READABLE) & wanted))
         return self._on_event_time(kept.select(*fields, MARK))
 
     def _scan(self) -> DataFrame:
-        return self._reader().text(self.folder).select(*line_columns(), _mark_time())
+        return self._reader().load(self.folder).select(*line_columns(), _mark_time())
 
     def _one_row_file(self) -> bytes:
         return b"0,0,0,0,0,0,0\n"
@@ -103,6 +108,8 @@ class TextFeed(Feed):
 class ReportFeed(Feed):
     """Parquet files with the columns of ``position_reports``."""
 
+    file_format = "parquet"
+
     def timed_reports(
         self, wanted: Column, thin: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
@@ -112,7 +119,7 @@ class ReportFeed(Feed):
 
     def _scan(self) -> DataFrame:
         reader = self._reader().schema(SCHEMAS["position_reports"])
-        return reader.parquet(self.folder).select("*", _mark_time())
+        return reader.load(self.folder).select("*", _mark_time())
 
     def _one_row_file(self) -> bytes:
         content = pa.BufferOutputStream()

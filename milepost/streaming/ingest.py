@@ -65,13 +65,13 @@ def stream_ingest_reports(
         table_path=f"{folder}/reports",
         quarantine_path=f"{folder}/quarantine",
     )
-    return summarise_table(replay_lines(load(spark, data_dir, "report_lines"), job))
+    return summarise_table(replay_lines(load(spark, data_dir, "report_lines"), job, folder))
 
 
 def stream_dedup_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports through the live filter that suppresses resent ones."""
-    path = f"{output_folder(spark, output_dir)}/distinct_reports"
-    job = partial(publish_distinct_reports, output_path=path)
-    return replay_reports(load_reports(spark, data_dir), job)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_distinct_reports, output_path=f"{folder}/distinct_reports")
+    return replay_reports(load_reports(spark, data_dir), job, folder)

@@ -48,8 +48,9 @@ def stream_latest_positions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports into the table of each vehicle's last known position."""
-    job = partial(keep_positions, table_path=f"{output_folder(spark, output_dir)}/positions")
-    return replay_reports(load_reports(spark, data_dir), job)
+    folder = output_folder(spark, output_dir)
+    job = partial(keep_positions, table_path=f"{folder}/positions")
+    return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
 def _keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -58,8 +58,9 @@ def stream_entry_exit_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports through the live match of ramp entries to exits within an hour."""
-    job = partial(publish_ramp_matches, output_path=f"{output_folder(spark, output_dir)}/matches")
-    return replay_reports(load_reports(spark, data_dir), job)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_ramp_matches, output_path=f"{folder}/matches")
+    return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
 def _match_entries(

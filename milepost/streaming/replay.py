@@ -1,12 +1,15 @@
 """Backfill: replay a stored table through a streaming job, unchanged and in full.
 
 The table is written out once and handed to the job's feed in waves. The job catches up and stops
-after each wave, so its state stays small and every wave resumes from the checkpoint.
+after each wave, so its state stays small and every wave resumes from the checkpoint. Waves, feed
+and checkpoint lie in ``<folder>/replay``, so a replay that was stopped goes on where it was when it
+is called again with the same folder.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from math import ceil
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +18,7 @@ from milepost.functions.fields import SEPARATOR, parse_int
 from milepost.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from milepost.sources import files
 from milepost.sources.lines import LINE
-from milepost.sources.scratch import scratch_folder
-from milepost.streaming.feeds import Feed, ReportFeed, TextFeed
+from milepost.streaming.feeds import FOREVER_S, Feed, ReportFeed, TextFeed
 from milepost.streaming.runs import StreamRun
 
 Result = TypeVar("Result")
@@ -28,16 +30,19 @@ MAX_PARTITION_ROWS = 2_000_000
 MIN_WAVES = 2
 
 
-def replay_lines(lines: DataFrame, job: Callable[[TextFeed, StreamRun], Result]) -> Result:
+def replay_lines(
+    lines: DataFrame, job: Callable[[TextFeed, StreamRun], Result], folder: str
+) -> Result:
     """Replay raw lines as text files in time order, and then close the feed."""
-    feed = TextFeed(lines.sparkSession, scratch_folder(lines.sparkSession))
-    time_s = parse_int(F.substring_index(LINE, SEPARATOR, 1))
-    return _replay_in_time_order(lines.select(LINE), time_s, "text", feed, job, close=True)
+    feed = TextFeed(lines.sparkSession, f"{folder}/replay/feed")
+    waves = _in_time_order(lines.select(LINE), parse_int(F.substring_index(LINE, SEPARATOR, 1)))
+    return _replay(waves, feed, job, folder, mark=True, close=True)
 
 
 def replay_reports(
     reports: DataFrame,
     job: Callable[[ReportFeed, StreamRun], Result],
+    folder: str,
     lateness_s: int | None = None,
     close: bool = True,
 ) -> Result:
@@ -45,64 +50,55 @@ def replay_reports(
 
     Without ``lateness_s`` each wave is followed by a mark; with it, only reports move event time.
     """
-    feed = ReportFeed(reports.sparkSession, scratch_folder(reports.sparkSession), lateness_s)
-    return _replay_in_time_order(reports, F.col("time_s"), "parquet", feed, job, close)
+    feed = ReportFeed(reports.sparkSession, f"{folder}/replay/feed", lateness_s)
+    waves = _in_time_order(reports, F.col("time_s"))
+    return _replay(waves, feed, job, folder, mark=lateness_s is None, close=close)
 
 
 def replay_deliveries(
-    reports: DataFrame, job: Callable[[ReportFeed, StreamRun], Result], lateness_s: int | None
+    reports: DataFrame,
+    job: Callable[[ReportFeed, StreamRun], Result],
+    folder: str,
+    lateness_s: int | None = None,
 ) -> Result:
     """Replay typed reports as they arrived, one delivery at a time, and then close the feed."""
-    feed = ReportFeed(reports.sparkSession, scratch_folder(reports.sparkSession), lateness_s)
+    feed = ReportFeed(reports.sparkSession, f"{folder}/replay/feed", lateness_s)
     waves = reports.withColumn("wave", F.col("delivery"))
-    return _replay(waves, reports.count(), "parquet", feed, job, marks={}, close=True)
+    return _replay(waves, feed, job, folder, mark=False, close=True)
 
 
-def _replay_in_time_order(
-    rows: DataFrame, time_s: Column, file_format: str, feed: Feed, job: Callable, close: bool
-):
-    total = rows.count()
-    wave_rows = MAX_PARTITION_ROWS * shuffle_partitions(feed.spark)
-    count = max(MIN_WAVES, ceil(total / wave_rows))
+def _in_time_order(rows: DataFrame, time_s: Column) -> DataFrame:
+    """Cut time into waves of about equal size. A wave is named by the time before which it ends."""
+    wave_rows = MAX_PARTITION_ROWS * shuffle_partitions(rows.sparkSession)
+    count = max(MIN_WAVES, ceil(rows.count() / wave_rows))
     shares = [number / count for number in range(1, count)]
     cuts = sorted(set(rows.agg(F.percentile_approx(time_s, shares, 10 * count)).first()[0] or []))
-    wave = F.coalesce(
-        *(F.when(time_s < cut, number) for number, cut in enumerate(cuts)), F.lit(len(cuts))
-    )
-    marks = dict(enumerate(cuts)) if feed.lateness_s is None else {}
-    return _replay(rows.withColumn("wave", wave), total, file_format, feed, job, marks, close)
+    ends = (F.when(time_s < cut, cut) for cut in cuts)
+    return rows.withColumn("wave", F.coalesce(*ends, F.lit(FOREVER_S)))
 
 
 def _replay(
-    rows: DataFrame,
-    total: int,
-    file_format: str,
-    feed: Feed,
-    job: Callable,
-    marks: Mapping[int, int],
-    close: bool,
-):
-    spark = feed.spark
-    work = scratch_folder(spark)
-    run = StreamRun(f"{work}/checkpoint")
-    rows.write.partitionBy("wave").format(file_format).save(f"{work}/waves")
-    waves = files.list_partitions(spark, f"{work}/waves", "wave")
-
-    def deliver(wave: int) -> None:
-        files.move(spark, f"{work}/waves/wave={wave}", f"{feed.folder}/wave_{wave}")
-        if wave in marks:
-            feed.mark(marks[wave])
-
-    useful = total // (MIN_PARTITION_ROWS * max(len(waves), 1)) + 1
-    partitions = min(useful, shuffle_partitions(spark))
-    with session_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
-        # The next wave follows at once and publishes what this one closes, which saves a batch.
-        with session_settings(spark, {IDLE_BATCHES: "false"}):
-            for wave in waves[:-1]:
-                deliver(wave)
-                job(feed, run)
-        if waves:
-            deliver(waves[-1])
+    rows: DataFrame, feed: Feed, job: Callable[..., Result], folder: str, mark: bool, close: bool
+) -> Result:
+    spark, run = feed.spark, StreamRun(f"{folder}/replay/checkpoint")
+    waiting = f"{folder}/replay/waves"
+    if not files.exists(spark, waiting):
+        draft = f"{waiting}-{uuid4().hex}"
+        rows.write.partitionBy("wave").format(feed.file_format).save(draft)
+        files.make_folder(spark, feed.folder)
+        files.move(spark, draft, waiting)
+    waves = files.list_partitions(spark, waiting, "wave")
+
+    useful = rows.count() // (MIN_PARTITION_ROWS * max(len(waves), 1)) + 1
+    with session_settings(spark, {SHUFFLE_PARTITIONS: min(useful, shuffle_partitions(spark))}):
+        for wave in waves:
+            if files.list_names(spark, feed.folder):
+                # This wave will publish what the one before closes, which saves an idle batch.
+                with session_settings(spark, {IDLE_BATCHES: "false"}):
+                    job(feed, run)
+            files.move(spark, f"{waiting}/wave={wave}", f"{feed.folder}/wave_{wave}")
+            if mark and wave < FOREVER_S:
+                feed.mark(wave)
         if close:
             feed.close()
         with session_settings(spark, {IDLE_BATCHES: "true"}):

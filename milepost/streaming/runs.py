@@ -42,7 +42,7 @@ class Sink:
     partition_by: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
-        """What has been committed so far. Files of a batch that was cut short are not part of it."""
+        """What has been committed so far, without the files of a batch that was cut short."""
         reader = self.rows.sparkSession.read.schema(self.rows.schema.toNullable().toDDL())
         return reader.format(self.file_format).load(self.path).select(*self.rows.columns)
 
@@ -100,7 +100,7 @@ class StreamRun:
                 query.stop()
 
     def cycles(self) -> Iterator["StreamRun"]:
-        """Catch-up runs for a job with several steps: just one, or one every ``poll_s`` for ever."""
+        """Catch-up runs for a job with several steps: just one, or one every ``poll_s``."""
         yield StreamRun(self.checkpoint_dir)
         while self.poll_s is not None:
             time.sleep(self.poll_s)

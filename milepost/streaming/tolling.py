@@ -94,9 +94,9 @@ def collect_tolls(
     books = TollBooks(feed.spark, path)
     reports = track_reports(feed, READINGS, entered_s=F.col("time_s"), logged=F.lit(0))
     moves = advance_state(reports, run, ["vid"], _follow_visits, MOVE_SCHEMA)
+    log = change_log("moves", moves, f"{path}/moves")
     for catch_up in run.cycles():
-        log = catch_up.append(change_log("moves", moves, f"{path}/moves"), parameters=asdict(tariff))
-        books.post(log, segments, tariff)
+        books.post(catch_up.append(log, parameters=asdict(tariff)), segments, tariff)
         books.settle_accounts(run.partitions(feed.spark))
     return books
 
@@ -105,9 +105,10 @@ def stream_congestion_tolling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports through live congestion tolling; return quotes, charges and balances."""
-    path = f"{output_folder(spark, output_dir)}/tolls"
-    job = partial(collect_tolls, segments=load(spark, data_dir, "road_segments"), path=path)
-    return replay_reports(load_reports(spark, data_dir), job).statements()
+    folder = output_folder(spark, output_dir)
+    segments = load(spark, data_dir, "road_segments")
+    job = partial(collect_tolls, segments=segments, path=f"{folder}/tolls")
+    return replay_reports(load_reports(spark, data_dir), job, folder).statements()
 
 
 def _follow_visits(held: pd.DataFrame, complete_before_s: int) -> tuple[pd.DataFrame, pd.DataFrame]:

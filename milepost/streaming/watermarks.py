@@ -52,44 +52,48 @@ def event_time_watermark(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The exit counts that a stream which is still open has published: closed hours only."""
-    job = _exit_counts(spark, output_dir)
-    return replay_reports(load_reports(spark, data_dir), job, lateness_s=0, close=False)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_hourly_counts, output_path=f"{folder}/counts")
+    return replay_reports(load_reports(spark, data_dir), job, folder, lateness_s=0, close=False)
 
 
 def end_of_input_flush(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The exit counts once the feed has been closed, which publishes the last hour as well."""
-    job = _exit_counts(spark, output_dir)
-    return replay_reports(load_reports(spark, data_dir), job, lateness_s=0, close=True)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_hourly_counts, output_path=f"{folder}/counts")
+    return replay_reports(load_reports(spark, data_dir), job, folder, lateness_s=0, close=True)
 
 
 def late_data_drop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The exit counts in order of delivery, without reports whose hour had already closed."""
-    job = _exit_counts(spark, output_dir)
-    return replay_deliveries(load_reports(spark, data_dir), job, lateness_s=0)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_hourly_counts, output_path=f"{folder}/counts")
+    return replay_deliveries(load_reports(spark, data_dir), job, folder, lateness_s=0)
 
 
 def stream_hourly_volumes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports into hourly counts per expressway, over all lanes."""
-    path = f"{output_folder(spark, output_dir)}/volumes"
-    job = partial(publish_hourly_counts, output_path=path, exits_only=False)
-    return replay_reports(load_reports(spark, data_dir), job)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_hourly_counts, output_path=f"{folder}/volumes", exits_only=False)
+    return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
 def stream_stretch_averages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports into the speeding job's averages, in windows of the rule's own length."""
+    folder = output_folder(spark, output_dir)
     job = partial(
         publish_windows,
-        output_path=f"{output_folder(spark, output_dir)}/averages",
+        output_path=f"{folder}/averages",
         wanted=STANDARD_RULE.applies(),
         aggregate=partial(speeding.average_on_stretch, rule=STANDARD_RULE),
     )
-    return replay_reports(load_reports(spark, data_dir), job)
+    return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
 def stream_hourly_fastest(
@@ -101,18 +105,14 @@ def stream_hourly_fastest(
         averages = segment_speeds.average_in_segment(reports, STANDARD_SEGMENT)
         return segment_speeds.fastest_per_expressway(averages)
 
+    folder = output_folder(spark, output_dir)
     job = partial(
         publish_windows,
-        output_path=f"{output_folder(spark, output_dir)}/fastest",
+        output_path=f"{folder}/fastest",
         wanted=segment_speeds.in_segment(STANDARD_SEGMENT),
         aggregate=fastest,
     )
-    return replay_reports(load_reports(spark, data_dir), job)
-
-
-def _exit_counts(spark: SparkSession, output_dir: str | None) -> Callable[..., DataFrame]:
-    path = f"{output_folder(spark, output_dir)}/counts"
-    return partial(publish_hourly_counts, output_path=path)
+    return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
 def _with_start(windowed: DataFrame, name: str) -> DataFrame:

@@ -16,7 +16,9 @@ from milepost.streaming.replay import replay_reports
 from milepost.streaming.runs import Sink, StreamRun
 
 # Join a vehicle's reports into sessions before the shuffle, so that a hot id sends only a few rows.
-MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+MERGE_SESSIONS_EARLY = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def publish_sliding_speeds(
@@ -68,13 +70,15 @@ def stream_sliding_speeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports into each segment's five-minute average speed, published every minute."""
-    job = partial(publish_sliding_speeds, output_path=f"{output_folder(spark, output_dir)}/speeds")
-    return replay_reports(load_reports(spark, data_dir), job)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_sliding_speeds, output_path=f"{folder}/speeds")
+    return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
 def stream_vehicle_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the reports into driving sessions, each closed when its vehicle falls silent."""
-    job = partial(publish_sessions, output_path=f"{output_folder(spark, output_dir)}/sessions")
-    return replay_reports(load_reports(spark, data_dir), job)
+    folder = output_folder(spark, output_dir)
+    job = partial(publish_sessions, output_path=f"{folder}/sessions")
+    return replay_reports(load_reports(spark, data_dir), job, folder)

@@ -161,6 +161,7 @@ def _zones():
         (7, 60, 0, 2, 7),
         (8, None, 900, 0, 10),
         (9, 70, 900, 2, None),
+        (10, 60, 60, 500, 600),
     ]
 
 

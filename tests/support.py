@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from milepost.catalog import SHARED_VIEWS
 from milepost.sources.tables import SCHEMAS
 
-ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
+ARROW_TYPES = {"bigint": "int64", "int": "int32", "string": "string", "boolean": "bool"}
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 Report = namedtuple(
@@ -91,7 +91,7 @@ def write_lines(path, lines):
 
 
 def _order(row):
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _same_row(actual, expected):

@@ -78,6 +78,7 @@ def test_live_jobs_follow_a_feed(spark, milepost, odd_dir, tmp_path, job):
     table(spark, "position_reports", reports).write.parquet(f"{tmp_path}/typed")
     feed = "~/in" if job == "ingest" else "~/typed"
 
-    milepost(f"follow {job} --input {feed} --output ~/out --checkpoint ~/c --data {odd_dir} --close")
+    options = f"--output ~/out --checkpoint ~/progress --data {odd_dir} --close"
+    milepost(f"follow {job} --input {feed} {options}")
 
     assert list((tmp_path / "out").rglob("part-*.parquet"))

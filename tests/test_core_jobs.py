@@ -25,7 +25,8 @@ def speeds_job(spark, source, output, **options):
 
 
 def fastest_job(spark, source, output, **options):
-    return segment_speeds.run_segment_job(spark, source, example.SEGMENT, None, output, **options)[1]
+    both = segment_speeds.run_segment_job(spark, source, example.SEGMENT, None, output, **options)
+    return both[1]
 
 
 EXPECTED = {
@@ -56,7 +57,7 @@ def test_output_is_optional(spark, tmp_path, job):
 def test_a_bad_line_fails_the_job_even_if_it_is_unwanted(spark, tmp_path, job):
     source = write_lines(tmp_path / "in.csv", [*example.LINES, example.BROKEN_LINE])
 
-    with pytest.raises(Exception, match=f"unreadable report line in .*in.csv: '{example.BROKEN_LINE}"):
+    with pytest.raises(Exception, match=f"unreadable .*in.csv: '{example.BROKEN_LINE}'"):
         job(spark, source, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
@@ -142,7 +143,7 @@ reports_strategy = st.lists(
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(reports=reports_strategy, window_s=st.sampled_from([1, 700, INT_MAX]), tasks=st.integers(1, 5))
+@given(reports_strategy, st.sampled_from([1, 700, INT_MAX]), st.integers(1, 5))
 def test_results_match_plain_python_in_any_partitioning(spark, reports, window_s, tasks):
     frame = table(spark, "position_reports", reports).repartition(tasks)
 

@@ -109,7 +109,7 @@ def test_trip_durations_beat_the_training_mean(spark, large_sample_dir):
     assert error < 0.5 * (constant - scored.actual_s).abs().mean()
 
 
-def test_trip_durations_cover_later_trips_and_ignore_later_reports(spark, odd_dir, other_future_dir):
+def test_trip_durations_cover_later_trips_and_ignore_the_future(spark, odd_dir, other_future_dir):
     expected = run_on_views(
         odd_dir,
         "SELECT vid, start_s, end_s - start_s FROM trips WHERE trips.complete AND start_s >= 14400",

@@ -50,7 +50,7 @@ def test_running_values(frame, events, any_limits):
     )
     assert_rows(
         with_highest_before(frame, keys, order, F.when(value == 0, F.col("at")), "last_zero"),
-        [(*row, max((r[1] for r in earlier if not r[2]), default=None)) for row, earlier in scanned],
+        [(*row, max((r[1] for r in past if not r[2]), default=None)) for row, past in scanned],
     )
     assert_rows(
         with_row_before(frame, keys, order, ["value"], "prev").select("at", "prev.value"),
@@ -85,14 +85,14 @@ def test_runs_do_not_depend_on_the_block_width(frame, events, width, max_gap):
             runs.append([])
         runs[-1].append((key, at, value))
     expected = [
-        (run[0][0], run[0][2], ats[0], ats[-1], len(run), -ats[0], -ats[-1], -sum(ats), -ats[-1])
+        (run[0][0], run[0][2], ats[0], ats[-1], len(run), -ats[0], -ats[-1], -sum(ats))
         for run in runs
         if len(ats := [at for _, at, _ in run]) >= 2
     ]
 
     blocks = Blocks(("key",), "at", width)
     rows = blocks.assign(frame.withColumn("x", -F.col("at")))
-    measures = {"ends": ["x"], "sums": ["x"], "lows": ["x"]}
+    measures = {"ends": ["x"], "sums": ["x"]}
     result = collapse_runs(rows, blocks, same=["value"], max_gap=max_gap, min_rows=2, **measures)
 
     assert_rows(result, expected)

@@ -2,16 +2,14 @@
 
 import pytest
 
-from milepost import catalog
+from milepost.catalog import equivalent_sql, jobs
 from tests.support import assert_rows, run_sql
 
-JOBS = [
-    pytest.param(job, id=name) for name, job in catalog.jobs().items() if catalog.equivalent_sql(job)
-]
+JOBS = [pytest.param(job, id=name) for name, job in jobs().items() if equivalent_sql(job)]
 
 
 def assert_matches_sql(spark, job, data_dir):
-    columns, expected = run_sql(data_dir, catalog.equivalent_sql(job))
+    columns, expected = run_sql(data_dir, equivalent_sql(job))
     result = job(spark, data_dir)
     assert expected, "the input does not exercise this job"
     assert result.columns == columns

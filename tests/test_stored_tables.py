@@ -53,7 +53,8 @@ def test_overlapping_loads_add_no_line_twice(spark, tmp_path):
         frame = table(spark, "report_lines", lines)
         stored = ingest_lines(frame, f"{tmp_path}/reports", f"{tmp_path}/bad")
 
-    assert_rows(stored.select("line_id", "time_s", "pos"), [(1, -1, None), (3, 10, 9), (5, 3600, 9)])
+    readable = [(1, -1, None), (3, 10, 9), (5, 3600, 9)]
+    assert_rows(stored.select("line_id", "time_s", "pos"), readable)
     assert_rows(spark.read.parquet(f"{tmp_path}/bad"), [LINES[1], LINES[3]])
     assert files.list_partitions(spark, f"{tmp_path}/reports", "hour_start") == [-3600, 0, 3600]
 
@@ -149,7 +150,7 @@ def test_zone_reports_get_a_folder_each_and_unusable_zones_are_named(spark, odd_
 
     printed = [",".join(map(str, row[1:])) for row in rows_of(result) if row[0] == 3]
     assert sorted(lines_in(tmp_path / "zones" / "zone_id=3")) == sorted(printed)
-    assert files.list_partitions(spark, f"{tmp_path}/zones", "zone_id") == [-5, 1, 2, 3, 4]
+    assert files.list_partitions(spark, f"{tmp_path}/zones", "zone_id") == [-5, 1, 2, 3, 4, 10]
     assert_rows(
         spark.read.csv(f"{tmp_path}/unusable_zones", header=True).select("zone_id", "problem"),
         [

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 from time import monotonic, sleep
+from unittest.mock import DEFAULT, Mock, patch
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -55,10 +56,11 @@ def test_core_jobs_publish_each_window_once_across_restarts(spark, inbox, run, t
     feed = TextFeed(spark, inbox)
     names = ("exits", "speeders", "speeds", "fastest")
     exits, speeders, speeds, fastest = (f"{tmp_path}/{name}" for name in names)
+    exits_run, speeders_run = StreamRun(f"{exits}_progress"), StreamRun(f"{speeders}_progress")
 
     def catch_up():
-        core_jobs.publish_exit_counts(feed, StreamRun(f"{exits}_run"), exits)
-        core_jobs.publish_speeding_report(feed, StreamRun(f"{speeders}_run"), example.RULE, speeders)
+        core_jobs.publish_exit_counts(feed, exits_run, exits)
+        core_jobs.publish_speeding_report(feed, speeders_run, example.RULE, speeders)
         core_jobs.publish_segment_speeds(feed, run, example.SEGMENT, speeds, fastest)
         return [sorted(lines_in(tmp_path / name)) for name in names]
 
@@ -222,6 +224,18 @@ def test_a_polling_job_keeps_running_and_picks_up_new_files(spark, inbox, out, t
     assert running.result().count() == len(example.EXIT_COUNTS)
 
 
+def test_a_stopped_replay_goes_on_where_it_was(spark, odd_dir, tmp_path):
+    expected = run_sql(odd_dir, equivalent_sql(watermarks.late_data_drop))[1]
+    starts = [DEFAULT, DEFAULT, KeyboardInterrupt]
+    job = Mock(wraps=watermarks.publish_hourly_counts, side_effect=starts)
+
+    with patch.object(watermarks, "publish_hourly_counts", job), pytest.raises(KeyboardInterrupt):
+        watermarks.late_data_drop(spark, odd_dir, str(tmp_path))
+
+    for _ in range(2):
+        assert_rows(watermarks.late_data_drop(spark, odd_dir, str(tmp_path)), expected)
+
+
 def test_a_replay_leaves_the_sessions_settings_alone(spark, odd_dir):
     before = spark.conf.getAll
     watermarks.event_time_watermark(spark, odd_dir)
