@@ -5,11 +5,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to, wide
+from milepost.functions.arithmetic import floor_to
+from milepost.operators.blocks import Blocks
 from milepost.operators.joins import broadcast_if_small
 from milepost.parameters import require_integers
 from milepost.plans.cells import CONGESTED_BELOW_MPH, FIVE_MINUTES_S
-from milepost.reports import MINUTE_S, SEGMENT, has, heading, is_plausible, on_ramp
+from milepost.reports import DAY_S, MINUTE_S, SEGMENT, has, heading, is_plausible, on_ramp
 from milepost.sources.scratch import checkpointed
 
 PRICED = (*SEGMENT, "minute_start")
@@ -67,18 +68,22 @@ def surcharges(conditions: DataFrame, tariff: Tariff) -> DataFrame:
 
     The speed is compared at six decimals, so that the order of additions cannot decide a price.
     """
-    age = F.explode(F.sequence(wide(MINUTE_S), wide(tariff.look_back_s), wide(MINUTE_S)))
-    in_last_minute = F.sum(F.when(F.col("age_s") == MINUTE_S, F.col("n_vehicles")))
-    excess = F.col("excess")
+    days = Blocks(keys=SEGMENT, axis="minute_start", width=DAY_S)
+    reach_s = tariff.look_back_s - MINUTE_S
+    recent = days.window.rangeBetween(-reach_s, 0)
+    recent_speed = F.sum("sum_speed").over(recent) / F.sum("n_vehicles").over(recent)
+    minutes = conditions.groupBy(*PRICED).agg(
+        F.sum("n_vehicles").alias("n_vehicles"), F.sum("sum_speed").alias("sum_speed")
+    )
+    excess = F.col("n_vehicles") - tariff.free_vehicles
     return (
-        conditions.withColumn("age_s", age)
-        .groupBy(*SEGMENT, (F.col("minute_start") + F.col("age_s")).alias("minute_start"))
-        .agg(
-            (F.sum("sum_speed") / F.sum("n_vehicles")).alias("recent_speed"),
-            (in_last_minute - tariff.free_vehicles).alias("excess"),
-        )
+        days.without_margins(days.assign(minutes, reach_s).withColumn("recent_speed", recent_speed))
         .where((F.round("recent_speed", 6) < tariff.congested_below_mph) & (excess > 0))
-        .select(*PRICED, (excess * excess * tariff.surcharge_cents).alias("surcharge_cents"))
+        .select(
+            *SEGMENT,
+            (F.col("minute_start") + MINUTE_S).alias("minute_start"),
+            (excess * excess * tariff.surcharge_cents).alias("surcharge_cents"),
+        )
     )
 
 

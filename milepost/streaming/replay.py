@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.fields import SEPARATOR, parse_int
-from milepost.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
+from milepost.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from milepost.sources import files
 from milepost.sources.lines import LINE
 from milepost.streaming.feeds import FOREVER_S, Feed, ReportFeed, TextFeed
@@ -80,8 +80,7 @@ def _in_time_order(rows: DataFrame, time_s: Column) -> DataFrame:
 def _replay(
     rows: DataFrame, feed: Feed, job: Callable[..., Result], folder: str, mark: bool, close: bool
 ) -> Result:
-    spark, run = feed.spark, StreamRun(f"{folder}/replay/checkpoint")
-    waiting = f"{folder}/replay/waves"
+    spark, waiting = feed.spark, f"{folder}/replay/waves"
     if not files.exists(spark, waiting):
         draft = f"{waiting}-{uuid4().hex}"
         rows.write.partitionBy("wave").format(feed.file_format).save(draft)
@@ -90,16 +89,15 @@ def _replay(
     waves = files.list_partitions(spark, waiting, "wave")
 
     useful = rows.count() // (MIN_PARTITION_ROWS * max(len(waves), 1)) + 1
-    with session_settings(spark, {SHUFFLE_PARTITIONS: min(useful, shuffle_partitions(spark))}):
-        for wave in waves:
-            if files.list_names(spark, feed.folder):
-                # This wave will publish what the one before closes, which saves an idle batch.
-                with session_settings(spark, {IDLE_BATCHES: "false"}):
-                    job(feed, run)
-            files.move(spark, f"{waiting}/wave={wave}", f"{feed.folder}/wave_{wave}")
-            if mark and wave < FOREVER_S:
-                feed.mark(wave)
-        if close:
-            feed.close()
-        with session_settings(spark, {IDLE_BATCHES: "true"}):
-            return job(feed, run)
+    settings = {SHUFFLE_PARTITIONS: min(useful, shuffle_partitions(spark)), IDLE_BATCHES: "true"}
+    run = StreamRun(f"{folder}/replay/checkpoint", settings=settings)
+    for wave in waves:
+        if files.list_names(spark, feed.folder):
+            # This wave will publish what the one before closes, which saves an idle batch.
+            job(feed, run.with_settings({IDLE_BATCHES: "false"}))
+        files.move(spark, f"{waiting}/wave={wave}", f"{feed.folder}/wave_{wave}")
+        if mark and wave < FOREVER_S:
+            feed.mark(wave)
+    if close:
+        feed.close()
+    return job(feed, run)

@@ -3,13 +3,14 @@
 import json
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.session import session_settings, shuffle_partitions
+from milepost.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from milepost.sources import files
 
 STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
@@ -30,6 +31,9 @@ MOUNTED_DEFAULTS = {
 }
 FAILURE_CHECK_S = 5
 
+# A stream copies the session's settings as it starts, so only one may be starting at a time.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -52,22 +56,24 @@ class StreamRun:
     """Where a job keeps its progress and state: a folder that all executors share.
 
     By default a job catches up with its feed and returns, to be called again later. With
-    ``poll_s`` it keeps running, and looks for new files that often.
+    ``poll_s`` it keeps running, and looks for new files that often. ``settings`` apply to its
+    streams only.
     """
 
     checkpoint_dir: str
     poll_s: int | None = None
+    settings: Mapping[str, object] = field(default_factory=dict)
+
+    def with_settings(self, settings: Mapping[str, object]) -> "StreamRun":
+        return replace(self, settings={**self.settings, **settings})
 
-    def append(self, sink: Sink, **options: Any) -> DataFrame:
+    def append(self, sink: Sink, parameters: Mapping[str, int] | None = None) -> DataFrame:
         """Run one sink as ``append_all`` does, and return all that it holds."""
-        self.append_all([sink], **options)
+        self.append_all([sink], parameters)
         return sink.read()
 
     def append_all(
-        self,
-        sinks: Sequence[Sink],
-        parameters: Mapping[str, int] | None = None,
-        settings: Mapping[str, str] | None = None,
+        self, sinks: Sequence[Sink], parameters: Mapping[str, int] | None = None
     ) -> None:
         """Run the sinks side by side. If one fails, the others are stopped.
 
@@ -76,39 +82,50 @@ class StreamRun:
         if not sinks:
             raise ValueError("a streaming job needs at least one output")
         spark = sinks[0].rows.sparkSession
-        for sink in sinks:
-            # Spark would take another run's batch numbers for its own, and silently skip them.
-            if not files.exists(spark, f"{self.checkpoint_dir}/{sink.name}"):
-                files.refuse_existing(spark, sink.path)
-                files.make_folder(spark, f"{self.checkpoint_dir}/{sink.name}")
+        self._claim_outputs(spark, sinks)
         if parameters and (first := self._pin(spark, "parameters", parameters)) != parameters:
             raise ValueError(f"{self.checkpoint_dir} belongs to a run with {first}")
 
-        defaults = STATE_DEFAULTS.copy()
-        if files.is_mounted(spark, self.checkpoint_dir):
-            defaults |= MOUNTED_DEFAULTS
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         queries: list[StreamingQuery] = []
         try:
-            with session_settings(spark, {**unset, **(settings or {})}):
+            with _starting, session_settings(spark, self._stream_settings(spark)):
                 for sink in sinks:
                     queries.append(self._start(sink))
-            while not all([query.awaitTermination(FAILURE_CHECK_S) for query in queries]):
-                continue
+            running = queries
+            while running:
+                running = [one for one in running if not one.awaitTermination(FAILURE_CHECK_S)]
         finally:
             for query in queries:
                 query.stop()
 
     def cycles(self) -> Iterator["StreamRun"]:
         """Catch-up runs for a job with several steps: just one, or one every ``poll_s``."""
-        yield StreamRun(self.checkpoint_dir)
+        catch_up = replace(self, poll_s=None)
+        yield catch_up
         while self.poll_s is not None:
             time.sleep(self.poll_s)
-            yield StreamRun(self.checkpoint_dir)
+            yield catch_up
 
     def partitions(self, spark: SparkSession) -> int:
         """The shuffle partitions at the job's first start, by which its state is laid out."""
-        return self._pin(spark, "partitions", shuffle_partitions(spark))
+        current = int(self.settings.get(SHUFFLE_PARTITIONS, shuffle_partitions(spark)))
+        return self._pin(spark, "partitions", current)
+
+    def _claim_outputs(self, spark: SparkSession, sinks: Sequence[Sink]) -> None:
+        """Refuse another run's output: Spark would take its batches for ours, and skip them."""
+        new = [sink for sink in sinks if not files.exists(spark, self._progress(sink))]
+        files.refuse_existing(spark, *(sink.path for sink in new))
+        for sink in new:
+            files.make_folder(spark, self._progress(sink))
+
+    def _progress(self, sink: Sink) -> str:
+        return f"{self.checkpoint_dir}/{sink.name}"
+
+    def _stream_settings(self, spark: SparkSession) -> dict[str, object]:
+        mounted = MOUNTED_DEFAULTS if files.is_mounted(spark, self.checkpoint_dir) else {}
+        defaults = (STATE_DEFAULTS | mounted).items()
+        unset = {key: value for key, value in defaults if spark.conf.get(key, None) is None}
+        return {**unset, **self.settings}
 
     def _pin(self, spark: SparkSession, name: str, value: Any) -> Any:
         """Record ``value`` on the job's first start, and return the recorded one ever after."""
@@ -122,7 +139,7 @@ class StreamRun:
         writer = (
             sink.rows.writeStream.format(sink.file_format)
             .outputMode("append")
-            .option("checkpointLocation", f"{self.checkpoint_dir}/{sink.name}")
+            .option("checkpointLocation", self._progress(sink))
             .partitionBy(*sink.partition_by)
         )
         if self.poll_s is None:

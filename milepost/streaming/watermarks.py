@@ -33,7 +33,7 @@ def publish_hourly_counts(
     wanted = is_exit_report() if exits_only else has("time_s", "xway")
     counts = count_per_window(feed.timed_reports(wanted), HOUR_S, "xway")
     sink = Sink("counts", _with_start(counts, "hour_start"), output_path)
-    return run.append(sink, settings=EXACT_LATENESS)
+    return run.with_settings(EXACT_LATENESS).append(sink)
 
 
 def publish_windows(

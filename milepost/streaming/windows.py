@@ -63,7 +63,7 @@ def publish_sessions(
         .drop("session_window")
     )
     sink = Sink("sessions", sessions, output_path)
-    return run.append(sink, parameters={"max_gap_s": max_gap_s}, settings=MERGE_SESSIONS_EARLY)
+    return run.with_settings(MERGE_SESSIONS_EARLY).append(sink, {"max_gap_s": max_gap_s})
 
 
 def stream_sliding_speeds(
