@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import unit_hash
+from milepost.functions.evaluation import computed_once
 from milepost.operators.blocks import BLOCK
 from milepost.operators.joins import broadcast_if_small
 from milepost.session import BLOCK_ROWS
@@ -48,7 +49,8 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         further = F.col(BLOCK) + 2**bit
         passed = F.try_element_at("_cuts", further) < F.struct(*order)
         blocked = blocked.withColumn(BLOCK, F.when(passed, further).otherwise(F.col(BLOCK)))
-    return blocked.withColumn(BLOCK, F.when(F.col("_cuts").isNotNull(), F.col(BLOCK))).drop("_cuts")
+    block = F.when(F.col("_cuts").isNotNull(), F.col(BLOCK))
+    return blocked.withColumn(BLOCK, computed_once(block)).drop("_cuts")
 
 
 def _probes(

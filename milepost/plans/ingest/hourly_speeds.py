@@ -39,7 +39,8 @@ class HourlySpeedTable:
         singles = new.select("*", hour_start()).withColumns(
             {"n_reports": F.lit(1), "sum_spd": F.col("spd"), "last_delivery": F.col("delivery")}
         )
-        staged = store(_add_up(singles, "delivery"), f"{scratch_folder(spark)}/staged", "delivery")
+        totals = _add_up(singles, "delivery").hint("rebalance", "delivery")
+        staged = store(totals, f"{scratch_folder(spark)}/staged", "delivery")
         hours_by_delivery = staged.groupBy("delivery").agg(F.collect_set("hour_start"))
         for delivery, hours in sorted(hours_by_delivery.collect()):
             changes = staged.where(F.col("delivery") == delivery).drop("delivery")

@@ -31,6 +31,7 @@ def adjust_speeds(reports: DataFrame, passes: int = 10, prior_reports: int = 5)
         .groupBy("vid", hour_start(), *SEGMENT, slot_start(QUARTER_HOUR_S))
         .agg(F.count("*").alias("n"), F.sum("spd").alias("total"))
         .repartition(shuffle_partitions(reports.sparkSession), *VEHICLE_HOUR)
+        .sortWithinPartitions(*VEHICLE_HOUR)
         .persist()
     )
     try:
@@ -63,7 +64,7 @@ def _fit_in_turns(visits: DataFrame, passes: int, prior_reports: int) -> DataFra
             .agg(*hourly_sums)
             .withColumn("offset", offset)
         )
-        offsets = vehicle_hours.select(*VEHICLE_HOUR, "offset").hint("shuffle_hash")
+        offsets = vehicle_hours.select(*VEHICLE_HOUR, "offset").hint("merge")
         levels = visits.join(offsets, VEHICLE_HOUR).groupBy(*CELL).agg(level)
         if done % PASSES_PER_CHECKPOINT == 0 and done < passes:
             levels = checkpointed(levels)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.evaluation import computed_once
 from milepost.functions.fields import is_readable, unchecked_int
 from milepost.sources.scratch import checkpointed, scratch_folder
 from milepost.sources.tables import load
@@ -46,9 +47,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], strict: bool = True) ->
     if strict:
         complaint = F.format_string("unreadable report line in %s: '%s'", "file_name", line)
         readable = F.when(readable, True).otherwise(F.raise_error(complaint))
-    # Spark copies a projected expression into each filter that uses it, and may skip it
-    # altogether. The output of a generator is computed exactly once for every line.
-    checked = lines.withColumn(READABLE, F.explode(F.array(readable)))
+    checked = lines.withColumn(READABLE, computed_once(readable))
     return checked.withColumns(
         {field: F.when(F.col(READABLE), unchecked_int(line, field)) for field in fields}
     )

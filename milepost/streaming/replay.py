@@ -7,13 +7,15 @@ is called again with the same folder.
 """
 
 from collections.abc import Callable
-from math import ceil
+from math import ceil, inf
 from typing import TypeVar
 from uuid import uuid4
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.arithmetic import wide
 from milepost.functions.fields import SEPARATOR, parse_int
 from milepost.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from milepost.sources import files
@@ -26,17 +28,17 @@ Result = TypeVar("Result")
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 # Rows of one wave per state partition: fewer are not worth a partition, more call for more waves.
 MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 2_000_000
+MAX_PARTITION_ROWS = 1_000_000
 MIN_WAVES = 2
 
 
 def replay_lines(
     lines: DataFrame, job: Callable[[TextFeed, StreamRun], Result], folder: str
 ) -> Result:
-    """Replay raw lines as text files in time order, and then close the feed."""
-    feed = TextFeed(lines.sparkSession, f"{folder}/replay/feed")
+    """Replay raw lines as text files in time order, so that none is late; then close the feed."""
+    feed = TextFeed(lines.sparkSession, f"{folder}/replay/feed", lateness_s=0)
     waves = _in_time_order(lines.select(LINE), parse_int(F.substring_index(LINE, SEPARATOR, 1)))
-    return _replay(waves, feed, job, folder, mark=True, close=True)
+    return _replay(waves, feed, job, folder, mark=False, close=True)
 
 
 def replay_reports(
@@ -72,9 +74,11 @@ def _in_time_order(rows: DataFrame, time_s: Column) -> DataFrame:
     wave_rows = MAX_PARTITION_ROWS * shuffle_partitions(rows.sparkSession)
     count = max(MIN_WAVES, ceil(rows.count() / wave_rows))
     shares = [number / count for number in range(1, count)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(time_s, shares, 10 * count)).first()[0] or []))
-    ends = (F.when(time_s < cut, cut) for cut in cuts)
-    return rows.withColumn("wave", F.coalesce(*ends, F.lit(FOREVER_S)))
+    cuts = sorted(set(rows.agg(F.percentile_approx(time_s, shares, 10 * count)).first()[0] or [0]))
+    numbered = Bucketizer(splits=[-inf, *cuts, inf], inputCol="at", outputCol="wave").transform(
+        rows.withColumn("at", F.zeroifnull(time_s))
+    )
+    return numbered.withColumn("wave", F.lit([*cuts, FOREVER_S])[wide("wave")]).drop("at")
 
 
 def _replay(

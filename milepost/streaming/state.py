@@ -19,7 +19,7 @@ from milepost.reports import is_complete
 from milepost.streaming.feeds import MARK, ReportFeed
 from milepost.streaming.runs import StreamRun
 
-SHARDS_PER_PARTITION = 4
+SHARDS_PER_PARTITION = 8
 
 Step = Callable[[pd.DataFrame, int], tuple[pd.DataFrame, pd.DataFrame]]
 

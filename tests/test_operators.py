@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.blocks import BLOCK, Blocks
 from milepost.operators.components import connected_components
-from milepost.operators.hot_keys import split_hot_keys
+from milepost.operators.hot_keys import MAX_BLOCKS, split_hot_keys
 from milepost.operators.joins import broadcast_if_small, join_ranges
 from milepost.operators.preceding import with_highest_before, with_row_before, with_running_total
 from milepost.operators.runs import collapse_runs
@@ -76,6 +76,14 @@ def test_a_hot_key_is_cut_into_even_ordered_blocks(spark):
     assert all(earlier.high < later.low for earlier, later in zip(blocks, blocks[1:]))
 
 
+def test_a_key_can_be_cut_into_the_largest_number_of_blocks(spark):
+    rows = spark.range(4 * MAX_BLOCKS).withColumn("key", F.col("id") < 0)
+
+    with session_settings(spark, {BLOCK_ROWS.setting: 1}):
+        counted = with_running_total(rows, ["key"], ["id"], F.lit(1), "position")
+        assert counted.where(F.col("position") == F.col("id") + 1).count() == 4 * MAX_BLOCKS
+
+
 @pytest.mark.parametrize(("width", "max_gap"), [(1, None), (7, None), (7, 3), (10_000, 2)])
 def test_runs_do_not_depend_on_the_block_width(frame, events, width, max_gap):
     runs = []
