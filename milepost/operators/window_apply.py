@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from milepost.functions.arithmetic import wide
 from milepost.functions.event_time import tumbling_window
 from milepost.operators.blocks import BLOCK
 from milepost.operators.hot_keys import split_hot_keys
 
+ROW_ORDER = ("time_s", "report_id")
 OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -56,7 +58,7 @@ def apply_per_window(
     keys: Sequence[str],
     window_s: int,
     function: WindowFunction,
-    order: Sequence[str] = ("time_s", "report_id"),
+    order: Sequence[str] = ROW_ORDER,
 ) -> DataFrame:
     """One row per tumbling window of ``time_s`` and key: ``window_start``, keys and results.
 
@@ -66,17 +68,17 @@ def apply_per_window(
     group = ["window_start", *keys]
     needed = dict.fromkeys([*keys, *order, *function.columns])
     windowed = rows.select(tumbling_window(rows, window_s).alias("window_start"), *needed)
-    result_type = _extended(windowed.select(*group).schema, function.result_schema)
-    result_schema = to_arrow_schema(result_type)
+    output_type = result_type(rows, keys, function)
+    output_schema = to_arrow_schema(output_type)
 
     def results(summaries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         whole = _combine_adjacent(summaries, function)
-        return _to_batches(((*key, *function.finish(s)) for key, s in whole), result_schema)
+        return _to_batches(((*key, *function.finish(s)) for key, s in whole), output_schema)
 
     blocked = split_hot_keys(windowed, group, order)
     if blocked is None:
         return _in_order(windowed, group, order).mapInArrow(
-            lambda batches: results(_summarise(batches, group, function)), result_type
+            lambda batches: results(_summarise(batches, group, function)), output_type
         )
 
     piece = [*group, BLOCK]
@@ -93,10 +95,16 @@ def apply_per_window(
 
     summaries = _in_order(blocked, piece, order).mapInArrow(pack, summary_type)
     return _in_order(summaries, group, [BLOCK]).mapInArrow(
-        lambda batches: results(unpack(batches)), result_type
+        lambda batches: results(unpack(batches)), output_type
     )
 
 
+def result_type(rows: DataFrame, keys: Sequence[str], function: WindowFunction) -> StructType:
+    """The schema that ``apply_per_window`` returns."""
+    group = rows.select(wide(0).alias("window_start"), *keys)
+    return _extended(group.schema, function.result_schema)
+
+
 def _extended(schema: StructType, columns: str) -> StructType:
     return StructType([*schema, *StructType.fromDDL(columns)]).toNullable()
 

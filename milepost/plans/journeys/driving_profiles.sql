@@ -1,10 +1 @@
-SELECT hour_start, vid, count(*) AS n_reports,
-    list(spd ORDER BY spd)[(count(*) + 1) // 2] AS median_speed,
-    sum(weight * spd) / sum(weight) AS weighted_speed, greatest(max(fall), 0) AS max_drop
-FROM (
-    SELECT *, least(coalesce(lead(time_s) OVER hourly - time_s::BIGINT, 30), 30) AS weight,
-        coalesce(spd::BIGINT - lead(spd) OVER hourly, 0) AS fall
-    FROM timed WHERE time_s IS NOT NULL AND vid IS NOT NULL AND spd IS NOT NULL
-    WINDOW hourly AS (PARTITION BY hour_start, vid ORDER BY time_s, report_id)
-)
-GROUP BY hour_start, vid
+SELECT * FROM driving_profiles

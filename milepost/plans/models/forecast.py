@@ -33,7 +33,7 @@ def forecast_examples(reports: DataFrame, segments: DataFrame) -> DataFrame:
     days = Blocks(keys=SEGMENT, axis="slot_start", width=DAY_S)
     limits = broadcast_if_small(segments.select(*SEGMENT, "posted_limit"))
     cells = with_surroundings(traffic_cells(reports, QUARTER_HOUR_S), QUARTER_HOUR_S, RECENT_CELLS)
-    limit = F.coalesce("posted_limit", F.lit(TYPICAL_LIMIT_MPH))
+    limit = clamp(F.coalesce("posted_limit", F.lit(TYPICAL_LIMIT_MPH)), 0, TOP_SPEED_MPH)
 
     def past_sum(value: Column, span_s: int) -> Column:
         return F.zeroifnull(F.sum(value).over(days.window.rangeBetween(-span_s, -1)))
@@ -63,6 +63,7 @@ def forecast_examples(reports: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def forecast_speeds(examples: DataFrame, model_path: str) -> DataFrame:
+    """Each cell's actual speed, beside the one that the stored model forecasts."""
     predicted = clamp(F.col("baseline") + F.col("prediction"), 0.0, TOP_SPEED_MPH)
     return regress(examples, model_path).select(
         *CELL, "actual_speed", predicted.alias("predicted_speed")

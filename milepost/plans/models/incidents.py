@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import wide
-from milepost.operators.joins import join_ranges
 from milepost.plans.cells import (
     CELL,
     CONGESTED_BELOW_MPH,
@@ -13,8 +11,8 @@ from milepost.plans.cells import (
     with_surroundings,
 )
 from milepost.plans.models.learning import TRAIN_BEFORE_S, classify, features, fit_classifier
-from milepost.plans.safety.incidents import located_incidents
-from milepost.reports import SEGMENT, has
+from milepost.plans.safety.incidents import cells_during_incidents
+from milepost.reports import has
 from milepost.sources.scratch import checkpointed, output_folder
 from milepost.sources.tables import load, load_reports
 
@@ -39,17 +37,7 @@ def incident_examples(reports: DataFrame) -> DataFrame:
 
 def label_logged(examples: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add ``label``: whether an incident was open in the cell's segment during its slot."""
-    slot_ranges = located_incidents(incidents).withColumns(
-        {"first_slot": wide("start_s") - FIVE_MINUTES_S + 1, "last_slot": F.col("end_s") - 1}
-    )
-    logged = join_ranges(
-        examples.select(*CELL),
-        slot_ranges,
-        keys=SEGMENT,
-        at="slot_start",
-        between=("first_slot", "last_slot"),
-        bin_width=FIVE_MINUTES_S,
-    )
+    logged = cells_during_incidents(examples.select(*CELL), incidents, FIVE_MINUTES_S)
     labels = logged.select(*CELL).distinct().withColumn("label", F.lit(True))
     return examples.join(labels, list(CELL), "left").withColumn("label", has("label"))
 

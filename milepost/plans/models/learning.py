@@ -28,6 +28,7 @@ def features(*values: Column) -> Column:
 
 
 def fit_regression(examples: DataFrame, model_path: str) -> None:
+    """Fit a ridge regression in one pass, and store it at a new path."""
     estimator = LinearRegression(solver="normal", regParam=REGULARISATION, weightCol="weight")
     estimator.fit(_with_prior(examples, classes=1)).save(model_path)
 
@@ -38,6 +39,7 @@ def regress(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def fit_classifier(examples: DataFrame, classes: int, model_path: str) -> None:
+    """Fit a logistic regression for labels 0 to ``classes - 1``, and store it at a new path."""
     estimator = LogisticRegression(
         maxIter=CLASSIFIER_ITERATIONS, regParam=REGULARISATION, weightCol="weight"
     )

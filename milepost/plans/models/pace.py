@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import is_small
 from milepost.plans.cells import CELL, QUARTER_HOUR_S, hour_start, slot_start
 from milepost.reports import SEGMENT, is_through_traffic
-from milepost.session import shuffle_partitions
+from milepost.session import useful_partitions
 from milepost.sources.scratch import checkpointed
 from milepost.sources.tables import load_reports
 
@@ -30,7 +30,7 @@ def adjust_speeds(reports: DataFrame, passes: int = 10, prior_reports: int = 5)
         reports.where(is_through_traffic())
         .groupBy("vid", hour_start(), *SEGMENT, slot_start(QUARTER_HOUR_S))
         .agg(F.count("*").alias("n"), F.sum("spd").alias("total"))
-        .repartition(shuffle_partitions(reports.sparkSession), *VEHICLE_HOUR)
+        .repartition(useful_partitions(reports.sparkSession, reports.count()), *VEHICLE_HOUR)
         .sortWithinPartitions(*VEHICLE_HOUR)
         .persist()
     )

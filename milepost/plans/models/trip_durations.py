@@ -16,6 +16,8 @@ from milepost.sources.tables import load_reports
 TYPICAL_PACE = 60.0
 PACE_RANGE = (36.0, 360.0)
 HISTORY_S = 6 * HOUR_S
+# A greater distance can only come from a wrong position.
+LONGEST_TRIP_MILES = 200
 
 
 def trip_examples(reports: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def trip_examples(reports: DataFrame) -> DataFrame:
         .groupBy("xway", "dir", (slot_start(QUARTER_HOUR_S) + QUARTER_HOUR_S).alias("known_from"))
         .agg(F.try_divide(F.lit(HOUR_S), F.avg("spd")).alias("road_pace"))
     )
-    miles = F.col("distance_ft") / FEET_PER_MILE
+    miles = F.least(F.col("distance_ft") / FEET_PER_MILE, F.lit(LONGEST_TRIP_MILES))
     actual_s = difference("end_s", "start_s")
     days = Blocks(keys=("vid",), axis="start_s", width=DAY_S)
 
@@ -59,7 +61,14 @@ def trip_examples(reports: DataFrame) -> DataFrame:
     )
 
 
+def learn_durations(examples: DataFrame, model_path: str) -> None:
+    """Fit and store the model, without the trips that no vehicle could have made so quickly."""
+    possible = F.col("actual_s") * TYPICAL_PACE >= F.col("baseline") * min(PACE_RANGE)
+    fit_regression(examples.where(possible), model_path)
+
+
 def predict_durations(examples: DataFrame, model_path: str) -> DataFrame:
+    """Each trip's actual duration, beside the one that the stored model predicts."""
     predicted_s = F.greatest(F.col("baseline") + F.col("prediction"), F.lit(1.0))
     return regress(examples, model_path).select(
         "vid", "start_s", "actual_s", predicted_s.alias("predicted_s")
@@ -72,7 +81,7 @@ def trip_duration_model(
     """Learn and store a model of trip durations, and apply it to the trips of the later hours."""
     model_path = f"{output_folder(spark, output_dir)}/trip_durations"
     examples = checkpointed(trip_examples(load_reports(spark, data_dir)))
-    fit_regression(examples.where(F.col("end_s") < TRAIN_BEFORE_S), model_path)
+    learn_durations(examples.where(F.col("end_s") < TRAIN_BEFORE_S), model_path)
     return predict_durations(examples.where(F.col("start_s") >= TRAIN_BEFORE_S), model_path)
 
 

@@ -49,6 +49,7 @@ def label_known(examples: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def predict_classes(examples: DataFrame, model_path: str) -> DataFrame:
+    """Add the ``predicted_class`` that the stored model finds most likely."""
     name = F.lit(list(CLASSES))[F.col("prediction").cast("int")]
     return classify(examples, model_path).withColumn("predicted_class", name)
 

@@ -1,4 +1,4 @@
-"""The operators' incident log, and the vehicles that should be warned."""
+"""The operators' incident log: whom to warn, and whether the traffic bears its entries out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.aggregates import pair_order
 from milepost.functions.arithmetic import wide
 from milepost.operators.joins import join_ranges
+from milepost.plans.cells import CONGESTED_BELOW_MPH, FIVE_MINUTES_S, traffic_cells
 from milepost.reports import HOUR_S, SEGMENT, has, heading, is_complete, on_exit_lane
 from milepost.sources.tables import load, load_reports
 
@@ -47,6 +48,52 @@ def alert_upstream(reports: DataFrame, incidents: DataFrame, segments: int = 4)
     )
 
 
+def cells_during_incidents(cells: DataFrame, incidents: DataFrame, slot_s: int) -> DataFrame:
+    """Join each cell to the incidents that were open in its segment at some time in its slot."""
+    slot_ranges = located_incidents(incidents).withColumns(
+        {"first_slot": wide("start_s") - slot_s + 1, "last_slot": F.col("end_s") - 1}
+    )
+    return join_ranges(
+        cells,
+        slot_ranges,
+        keys=SEGMENT,
+        at="slot_start",
+        between=("first_slot", "last_slot"),
+        bin_width=HOUR_S,
+    )
+
+
+def audit_log(
+    reports: DataFrame,
+    incidents: DataFrame,
+    slot_s: int = FIVE_MINUTES_S,
+    below_mph: int = CONGESTED_BELOW_MPH,
+) -> DataFrame:
+    """Per log entry: the slots with traffic while it was open, the slow ones, and a ``finding``.
+
+    An entry is "confirmed" by a slow slot, "doubtful" if traffic flowed freely throughout, and
+    "unobserved" if there was none or its place is unknown.
+    """
+    is_slow = F.col("speed") < below_mph
+    evidence = (
+        cells_during_incidents(traffic_cells(reports, slot_s), incidents, slot_s)
+        .groupBy("incident_id")
+        .agg(
+            F.count("*").alias("n_slots"),
+            F.count_if(is_slow).alias("n_slow"),
+            F.min("speed").alias("lowest_speed"),
+            F.when(F.bool_or(is_slow), "confirmed").otherwise("doubtful").alias("finding"),
+        )
+    )
+    audited = incidents.select("incident_id").join(evidence, "incident_id", "left")
+    return audited.fillna({"n_slots": 0, "n_slow": 0, "finding": "unobserved"})
+
+
 def incident_upstream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vehicles that approached each logged incident while it was open."""
     return alert_upstream(load_reports(spark, data_dir), load(spark, data_dir, "incident_log"))
+
+
+def incident_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each logged incident against the traffic, to find false entries."""
+    return audit_log(load_reports(spark, data_dir), load(spark, data_dir, "incident_log"))

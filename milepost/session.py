@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_PARTITION_ROWS = 50_000
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -51,6 +52,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def useful_partitions(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, or fewer if ``rows`` would not fill them.
+
+    It is for the few shuffles whose width adaptive execution cannot reduce by itself.
+    """
+    return min(shuffle_partitions(spark), rows // MIN_PARTITION_ROWS + 1)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings inside the ``with`` block, then put the caller's values back."""

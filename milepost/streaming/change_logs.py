@@ -22,8 +22,13 @@ def change_log(name: str, changes: DataFrame, path: str) -> Sink:
     return Sink(name, labelled, path, partition_by=(BATCH,))
 
 
+def pending_partitions(log: DataFrame, column: str, table: UpsertTable) -> list[int]:
+    """The values of a stored log's partition column that are not among the table's batches."""
+    logged = {int(re.findall(f"/{column}=(-?[0-9]+)/", path)[-1]) for path in log.inputFiles()}
+    return sorted(logged - set(table.last_commit().batches))
+
+
 def pending_changes(log: DataFrame, table: UpsertTable) -> tuple[DataFrame, list[int]]:
     """The rows of a stored log that ``table`` does not include yet, and their batches."""
-    logged = {int(re.findall(f"/{BATCH}=([0-9]+)/", path)[-1]) for path in log.inputFiles()}
-    batches = sorted(logged - set(table.last_commit().batches))
+    batches = pending_partitions(log, BATCH, table)
     return log.where(F.col(BATCH).isin(batches)), batches

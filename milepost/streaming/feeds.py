@@ -7,6 +7,7 @@ stream meets in order. With ``lateness_s``, the reports that a job wants move th
 and those that arrive after their window has closed are dropped.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from milepost.sources.tables import SCHEMAS
 
 MARK = "complete_before_s"
 MARK_PREFIX = "complete-before_"
+MARK_NAME = f"{MARK_PREFIX}(-?[0-9]+){re.escape(MARK_SUFFIX)}"
 # Longer than any distance between two 32-bit times, and later than the end of any window.
 FOREVER_S = 2**33
 
@@ -54,6 +56,11 @@ class Feed(ABC):
         """Declare the end of input, which closes every window. Later reports would all be late."""
         self.mark(FOREVER_S)
 
+    def complete_before_s(self) -> int:
+        """The highest mark so far, or a time before all others if there is none."""
+        marks = map(re.compile(MARK_NAME).fullmatch, files.list_names(self.spark, self.folder))
+        return max((int(mark[1]) for mark in marks if mark), default=-FOREVER_S)
+
     def rows(self) -> DataFrame:
         """The stream of all rows, for jobs that need no event time."""
         return self._scan().where(~_is_mark()).drop(MARK)
@@ -128,7 +135,7 @@ class ReportFeed(Feed):
 
 
 def _mark_time() -> Column:
-    digits = F.regexp_extract("_metadata.file_name", f"^{MARK_PREFIX}(-?[0-9]+)", 1)
+    digits = F.regexp_extract("_metadata.file_name", MARK_NAME, 1)
     return F.when(from_mark_file(), digits.cast("long")).alias(MARK)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import wide
 from milepost.functions.fields import SEPARATOR, parse_int
-from milepost.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from milepost.session import SHUFFLE_PARTITIONS, shuffle_partitions, useful_partitions
 from milepost.sources import files
 from milepost.sources.lines import LINE
 from milepost.streaming.feeds import FOREVER_S, Feed, ReportFeed, TextFeed
@@ -26,8 +26,7 @@ from milepost.streaming.runs import StreamRun
 Result = TypeVar("Result")
 
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-# Rows of one wave per state partition: fewer are not worth a partition, more call for more waves.
-MIN_PARTITION_ROWS = 50_000
+# More rows than this per state partition call for another wave.
 MAX_PARTITION_ROWS = 1_000_000
 MIN_WAVES = 2
 
@@ -92,8 +91,8 @@ def _replay(
         files.move(spark, draft, waiting)
     waves = files.list_partitions(spark, waiting, "wave")
 
-    useful = rows.count() // (MIN_PARTITION_ROWS * max(len(waves), 1)) + 1
-    settings = {SHUFFLE_PARTITIONS: min(useful, shuffle_partitions(spark)), IDLE_BATCHES: "true"}
+    partitions = useful_partitions(spark, rows.count() // max(len(waves), 1))
+    settings = {SHUFFLE_PARTITIONS: partitions, IDLE_BATCHES: "true"}
     run = StreamRun(f"{folder}/replay/checkpoint", settings=settings)
     for wave in waves:
         if files.list_names(spark, feed.folder):

@@ -14,11 +14,17 @@ from milepost.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+SETTINGS = {
+    SHUFFLE_PARTITIONS: "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {SHUFFLE_PARTITIONS: "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
         session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))

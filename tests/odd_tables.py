@@ -201,4 +201,6 @@ def _incidents(random):
         place = (random.choice(EXPRESSWAYS), random.choice((0, 0, 1, 2, None)))
         seg = random.choice((3, 5, 8, None, INT_MAX, INT_MIN))
         incidents.append((number, *place, seg, start_s, end_s, "crash", None))
-    return [*incidents, (60, 1, 0, 6, INT_MIN, INT_MAX, None, None)]
+    endless = (60, 1, 0, 6, INT_MIN, INT_MAX, None, None)
+    logged_twice = [(number, 0, 0, 5, 2000, 7000, "crash", None) for number in (61, 62)]
+    return [*incidents, endless, *logged_twice, (63, 0, 0, 5, 5000, None, "debris", None)]

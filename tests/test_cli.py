@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from milepost import catalog
@@ -72,6 +74,13 @@ def test_ready_made_jobs_are_listed_and_run(spark, milepost, capsys, odd_dir, tm
     assert spark.read.parquet(f"{tmp_path}/out").count() == kept.count() > 0
 
 
+def test_every_ready_made_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+
+    for name, job in catalog.jobs().items():
+        assert f"| `{name}` | {catalog.summary(job)} |" in page
+
+
 @pytest.mark.parametrize("job", LIVE_JOBS)
 def test_live_jobs_follow_a_feed(spark, milepost, odd_dir, tmp_path, job):
     reports = [Report(n, 30 * n, spd=99, lane=lane) for n, lane in enumerate((0, 1, 1, 1, 1, 4))]

@@ -14,8 +14,11 @@ import pytest
 from milepost.catalog import equivalent_sql
 from milepost.plans.core.exit_lane import run_exit_lane_job
 from milepost.plans.core.speeding import SpeedingRule
+from milepost.plans.journeys.profiles import DrivingProfile
+from milepost.reports import has
 from milepost.session import SHUFFLE_PARTITIONS, session_settings
 from milepost.streaming import alerts, core_jobs, ingest, positions, ramps, watermarks, windows
+from milepost.streaming.custom_windows import publish_per_window
 from milepost.streaming.feeds import ReportFeed, TextFeed
 from milepost.streaming.runs import StreamRun
 from tests import worked_example as example
@@ -151,6 +154,18 @@ def test_a_stop_is_announced_once_as_soon_as_its_fourth_report_is_final(spark, i
     assert_rows(deliver(90, 120, 150, 180), [(0, 61)])
 
 
+def test_a_report_that_breaks_a_mark_is_dropped_and_does_not_disturb_a_stop(spark, inbox, run, out):
+    feed = ReportFeed(spark, inbox)
+    send(feed, [Report(1, 0), Report(2, 30), Report(3, 60)])
+    feed.mark(90)
+    alerts.publish_stop_alerts(feed, run, out)
+
+    send(feed, [Report(4, 89, pos=1), Report(5, 90)])
+    feed.close()
+
+    assert_rows(alerts.publish_stop_alerts(feed, run, out).select("since_s", "alert_s"), [(0, 90)])
+
+
 def test_an_entry_waits_exactly_an_hour_for_its_exit(spark, inbox, run, out):
     feed = ReportFeed(spark, inbox)
 
@@ -166,6 +181,26 @@ def test_an_entry_waits_exactly_an_hour_for_its_exit(spark, inbox, run, out):
     assert_rows(outcomes(), [(1, None), (2, 3600)])
 
 
+def test_a_custom_window_is_published_once_when_a_mark_closes_it(spark, inbox, run, out):
+    feed = ReportFeed(spark, inbox)
+
+    def profiles():
+        table = publish_per_window(feed, run, out, has("spd"), ["vid"], 100, DrivingProfile())
+        return table.select("window_start", "n_reports", "max_drop")
+
+    send(feed, [Report(1, 99, spd=20), Report(2, 100)])
+    feed.mark(99)
+    assert profiles().isEmpty()
+
+    send(feed, [Report(3, 99, spd=5)])
+    feed.mark(100)
+    assert_rows(profiles(), [(0, 2, 15)])
+
+    send(feed, [Report(4, 0, spd=90)])
+    feed.close()
+    assert_rows(profiles(), [(0, 2, 15), (100, 1, 0)])
+
+
 @pytest.mark.parametrize(
     ("job", "replayed"),
     [
