@@ -7,7 +7,7 @@ import pytest
 from milepost import catalog
 from milepost.plans.core.exit_lane import count_exits
 from milepost.sources.tables import load_reports
-from tests.support import plan_of, write_tables
+from tests.support import assert_rows, plan_of, write_tables
 
 MOST_SHUFFLES = {
     "segment_vehicle_speeds": 1,
@@ -60,8 +60,9 @@ def no_traffic_dir(odd, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", catalog.jobs())
-def test_empty_input_gives_no_rows_and_no_plan_pairs_everything(spark, no_traffic_dir, name):
+def test_jobs_cope_without_traffic_and_no_plan_pairs_everything(spark, odd, no_traffic_dir, name):
     result = catalog.jobs()[name](spark, no_traffic_dir)
 
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
-    assert result.collect() == []
+    unobserved = [(entry[0], 0, 0, None, "unobserved") for entry in odd["incident_log"]]
+    assert_rows(result, unobserved if name == "incident_log_audit" else [])
