@@ -1,15 +1,16 @@
 """Export stored reports as time-ordered text files that the core jobs can read again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.functions.fields import format_line
-from milepost.operators.line_numbers import number_lines
+from milepost.operators.joins import broadcast_if_small
 from milepost.plans.cells import hour_start
 from milepost.reports import FIELDS, REQUIRED_FIELDS, has
 from milepost.session import shuffle_partitions
 from milepost.sources.files import list_partitions, refuse_existing
-from milepost.sources.lines import LINE
-from milepost.sources.scratch import output_folder
+from milepost.sources.lines import LINE, id_to_line_number, with_read_positions
+from milepost.sources.scratch import checkpointed, output_folder
 from milepost.sources.tables import load_reports
 
 FOLDER = ("xway", "hour_start")
@@ -44,7 +45,15 @@ def read_replay_files(spark: SparkSession, path: str) -> DataFrame:
     if not list_partitions(spark, path, FOLDER[0]):
         return spark.createDataFrame([], f"{FOLDER_SCHEMA}, line_no bigint, {LINE} string")
     text = spark.read.schema(f"{LINE} string, {FOLDER_SCHEMA}").text(path)
-    return number_lines(text, FOLDER).select(*FOLDER, "line_no", LINE)
+    lines = checkpointed(with_read_positions(text))
+    shifts = checkpointed(
+        lines.groupBy(*FOLDER, "split")
+        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
+        .select(*FOLDER, "split", id_to_line_number(*FOLDER).alias("shift"))
+    )
+    return lines.join(broadcast_if_small(shifts), [*FOLDER, "split"]).select(
+        *FOLDER, (F.col("line_id") + F.col("shift")).alias("line_no"), LINE
+    )
 
 
 def export_replay_files(

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.fields import defect, field_text, is_readable
-from milepost.operators.line_numbers import number_lines
 from milepost.plans.core import exit_lane, segment_speeds, speeding
 from milepost.reports import REQUIRED_FIELDS
-from milepost.sources.lines import LINE, read_lines, unreadable_lines
+from milepost.sources.lines import (
+    LINE,
+    id_to_line_number,
+    read_lines,
+    unreadable_lines,
+    with_read_positions,
+)
 from milepost.sources.scratch import output_folder
 from milepost.sources.tables import load, store
 
@@ -20,32 +25,24 @@ FIELDS_BY_JOB = {
 
 def check_files(lines: DataFrame) -> DataFrame:
     """Per file and core job: its lines, those that would stop the job, and the first of them."""
-    line = F.col(LINE)
-    # Most lines pass one test of all required fields, and need no test per job.
-    flagged = lines.withColumn("suspect", ~is_readable(line, REQUIRED_FIELDS)).withColumns(
-        {
-            job: F.when(F.col("suspect") & ~is_readable(line, fields), F.col("line_id"))
-            for job, fields in FIELDS_BY_JOB.items()
-        }
-    )
-    outcomes = [
-        F.struct(
-            F.lit(job).alias("job"),
-            F.count("*").alias("n_lines"),
-            F.count(job).alias("n_bad"),
-            F.min(job).alias("first_bad_line_id"),
-            (F.count(job) == 0).alias("runnable"),
-        )
-        for job in FIELDS_BY_JOB
-    ]
-    per_file = flagged.groupBy("file_name").agg(F.array(*outcomes).alias("outcomes"))
-    return per_file.select("file_name", F.inline("outcomes"))
+    tallies = _tally(lines, "file_name").drop("first_line_id")
+    return tallies.withColumn("runnable", F.col("n_bad") == 0)
 
 
 def check_text_files(spark: SparkSession, input_path: str) -> DataFrame:
     """``check_files`` for the text files at a path. Lines are numbered from 1 in each file."""
-    lines = number_lines(read_lines(spark, input_path), ["file_name"])
-    return check_files(lines.withColumnRenamed("line_no", "line_id"))
+    per_split = _tally(with_read_positions(read_lines(spark, input_path)), "file_name", "split")
+    first_bad = F.col("first_bad_line_id") + id_to_line_number("file_name", "job")
+    return (
+        per_split.withColumn("first_bad", first_bad)
+        .groupBy("file_name", "job")
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_bad").alias("n_bad"),
+            F.min("first_bad").alias("first_bad_line_id"),
+            (F.sum("n_bad") == 0).alias("runnable"),
+        )
+    )
 
 
 def diagnose_lines(lines: DataFrame) -> DataFrame:
@@ -68,3 +65,26 @@ def quarantine_bad_lines(
     """Store every unreadable line intact, with its first broken field and the reason."""
     lines = load(spark, data_dir, "report_lines").select("line_id", "file_name", LINE)
     return store(diagnose_lines(lines), f"{output_folder(spark, output_dir)}/quarantine")
+
+
+def _tally(lines: DataFrame, *keys: str) -> DataFrame:
+    line = F.col(LINE)
+    # Most lines pass one test of all required fields, and need no test per job.
+    flagged = lines.withColumn("suspect", ~is_readable(line, REQUIRED_FIELDS)).withColumns(
+        {
+            job: F.when(F.col("suspect") & ~is_readable(line, fields), F.col("line_id"))
+            for job, fields in FIELDS_BY_JOB.items()
+        }
+    )
+    tallies = [
+        F.struct(
+            F.lit(job).alias("job"),
+            F.min("line_id").alias("first_line_id"),
+            F.count("*").alias("n_lines"),
+            F.count(job).alias("n_bad"),
+            F.min(job).alias("first_bad_line_id"),
+        )
+        for job in FIELDS_BY_JOB
+    ]
+    per_key = flagged.groupBy(*keys).agg(F.array(*tallies).alias("tallies"))
+    return per_key.select(*keys, F.inline("tallies"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.evaluation import computed_once
@@ -30,6 +30,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where(~from_mark_file()).select(*line_columns())
 
 
+def with_read_positions(text: DataFrame) -> DataFrame:
+    """Add the file ``split`` that holds each line, and a ``line_id`` that is consecutive within it.
+
+    Splits sort in reading order. Spark sizes them by the executors that it has at the moment, so
+    positions from two scans must never be combined.
+    """
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    return text.withColumns({"split": split, "line_id": F.monotonically_increasing_id()})
+
+
+def id_to_line_number(*keys: str) -> Column:
+    """What to add to a ``line_id`` to count lines from 1 through all the splits of a key.
+
+    It applies to one row per split, with that split's ``n_lines`` and ``first_line_id``.
+    """
+    through_split = F.sum("n_lines").over(Window.partitionBy(*keys).orderBy("split"))
+    return through_split - F.col("n_lines") - F.col("first_line_id") + 1
+
+
 def restore_text_files(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archive ``report_lines`` into text files in scratch space; return their folder."""
     folder = f"{scratch_folder(spark)}/lines"

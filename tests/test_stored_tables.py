@@ -14,6 +14,7 @@ from milepost.plans.ingest.hourly_speeds import HourlySpeedTable
 from milepost.plans.ingest.parsing import ingest_lines, typed_reports
 from milepost.plans.ingest.replay_files import read_replay_files, write_replay_files
 from milepost.reports import FIELDS
+from milepost.session import session_settings
 from milepost.sources import files
 from milepost.sources.lines import read_lines
 from milepost.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
@@ -139,7 +140,9 @@ def test_a_busy_hour_is_exported_to_several_files_in_order_that_parse_back(spark
     in_order = sorted(reports, key=lambda report: (report.time_s, report.report_id))
     assert [int(line.split(",")[1]) for line in lines_in(folder)] == [r.vid for r in in_order]
     numbered = [(0, 0, number, line) for number, line in enumerate(lines_in(folder), 1)]
-    assert_rows(read_replay_files(spark, path), numbered)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        read_in_small_splits = read_replay_files(spark, path)
+    assert_rows(read_in_small_splits, numbered)
     assert_rows(typed_reports(read_lines(spark, path)).select(*FIELDS), [r[1:9] for r in reports])
     with pytest.raises(FileExistsError):
         write_replay_files(frame, path)
