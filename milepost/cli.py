@@ -1,8 +1,10 @@
 """Road-traffic analytics over vehicle position reports."""
 
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost import catalog
@@ -12,6 +14,7 @@ from milepost.plans.core.speeding import SpeedingRule, run_speeding_job
 from milepost.plans.ingest.validation import check_text_files
 from milepost.session import build_session
 from milepost.sources.files import refuse_existing
+from milepost.sources.lines import UNREADABLE
 from milepost.sources.tables import load
 from milepost.streaming import alerts, core_jobs, ingest, positions, ramps, tolling, windows
 from milepost.streaming.feeds import Feed, ReportFeed, TextFeed
@@ -44,6 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+    except PySparkException as failure:
+        if complaint := re.search(f"{UNREADABLE}.*'", str(failure)):
+            parser.exit(1, f"{complaint[0]}\nUse --quarantine to set such lines aside.\n")
+        raise
     except (ValueError, FileExistsError) as problem:
         parser.error(str(problem))
 

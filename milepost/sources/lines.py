@@ -12,6 +12,7 @@ from milepost.sources.tables import load
 
 LINE = "raw_line"
 READABLE = "readable"
+UNREADABLE = "unreadable report line"
 # Files with this ending are a live feed's progress marks, and hold no reports.
 MARK_SUFFIX = ".mark"
 
@@ -64,7 +65,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], strict: bool = True) ->
     line = F.col(LINE)
     readable = is_readable(line, fields)
     if strict:
-        complaint = F.format_string("unreadable report line in %s: '%s'", "file_name", line)
+        complaint = F.format_string(f"{UNREADABLE} in %s: '%s'", "file_name", line)
         readable = F.when(readable, True).otherwise(F.raise_error(complaint))
     checked = lines.withColumn(READABLE, computed_once(readable))
     return checked.withColumns(

@@ -1,10 +1,10 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.session import is_local
 from milepost.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="milepost-")
     if context.getCheckpointDir() is None:

@@ -22,10 +22,15 @@ def change_log(name: str, changes: DataFrame, path: str) -> Sink:
     return Sink(name, labelled, path, partition_by=(BATCH,))
 
 
+def logged_partitions(log: DataFrame, column: str) -> set[int]:
+    """The values of a stored log's integer partition column, from its list of files alone."""
+    matches = (re.findall(f"/{column}=(-?[0-9]+)/", path) for path in log.inputFiles())
+    return {int(values[-1]) for values in matches if values}
+
+
 def pending_partitions(log: DataFrame, column: str, table: UpsertTable) -> list[int]:
-    """The values of a stored log's partition column that are not among the table's batches."""
-    logged = {int(re.findall(f"/{column}=(-?[0-9]+)/", path)[-1]) for path in log.inputFiles()}
-    return sorted(logged - set(table.last_commit().batches))
+    """Those values that are not yet among the batches of ``table``."""
+    return sorted(logged_partitions(log, column) - set(table.last_commit().batches))
 
 
 def pending_changes(log: DataFrame, table: UpsertTable) -> tuple[DataFrame, list[int]]:

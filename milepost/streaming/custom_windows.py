@@ -18,8 +18,8 @@ from milepost.reports import HOUR_S, has
 from milepost.sources.scratch import output_folder
 from milepost.sources.tables import load_reports
 from milepost.sources.upserts import UpsertTable
-from milepost.streaming.change_logs import pending_partitions
-from milepost.streaming.feeds import ReportFeed
+from milepost.streaming.change_logs import logged_partitions, pending_partitions
+from milepost.streaming.feeds import FOREVER_S, MARK, ReportFeed
 from milepost.streaming.replay import replay_reports
 from milepost.streaming.runs import Sink, StreamRun
 
@@ -38,15 +38,16 @@ def publish_per_window(
         raise ValueError("custom windows close on marks only, so the feed must have no lateness")
     needed = dict.fromkeys([*keys, *ROW_ORDER, *function.columns])
     start = floor_to("time_s", window_s).alias("window_start")
-    rows = feed.rows().where(wanted & has("time_s")).select(*needed, start)
-    filed = Sink("rows", rows, f"{table_path}/rows", partition_by=("window_start",))
+    kept = has(MARK) | (wanted & has("time_s"))
+    rows = feed.rows_and_marks().where(kept).select(*needed, start, MARK)
+    filed = Sink("rows", rows, f"{table_path}/rows", partition_by=("window_start", MARK))
     schema = result_type(rows, keys, function).toDDL()
     table = UpsertTable(feed.spark, table_path, schema, "window_start")
 
     for catch_up in run.cycles():
-        # Read the mark first, so that the run below sees everything that it promises.
-        last_closed = feed.complete_before_s() - window_s
         stored = catch_up.append(filed, {"window_s": window_s})
+        # Marks are filed too, so one counts only when the rows before it have been committed.
+        last_closed = max(logged_partitions(stored, MARK), default=-FOREVER_S) - window_s
         due = [s for s in pending_partitions(stored, "window_start", table) if s <= last_closed]
         if due:
             closed = stored.where(F.col("window_start").isin(due))

@@ -7,7 +7,6 @@ stream meets in order. With ``lateness_s``, the reports that a job wants move th
 and those that arrive after their window has closed are dropped.
 """
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -26,7 +25,6 @@ from milepost.sources.tables import SCHEMAS
 
 MARK = "complete_before_s"
 MARK_PREFIX = "complete-before_"
-MARK_NAME = f"{MARK_PREFIX}(-?[0-9]+){re.escape(MARK_SUFFIX)}"
 # Longer than any distance between two 32-bit times, and later than the end of any window.
 FOREVER_S = 2**33
 
@@ -56,17 +54,12 @@ class Feed(ABC):
         """Declare the end of input, which closes every window. Later reports would all be late."""
         self.mark(FOREVER_S)
 
-    def complete_before_s(self) -> int:
-        """The highest mark so far, or a time before all others if there is none."""
-        marks = map(re.compile(MARK_NAME).fullmatch, files.list_names(self.spark, self.folder))
-        return max((int(mark[1]) for mark in marks if mark), default=-FOREVER_S)
-
     def rows(self) -> DataFrame:
         """The stream of all rows, for jobs that need no event time."""
-        return self._scan().where(~_is_mark()).drop(MARK)
+        return self.rows_and_marks().where(~_is_mark()).drop(MARK)
 
     @abstractmethod
-    def _scan(self) -> DataFrame:
+    def rows_and_marks(self) -> DataFrame:
         """All rows and marks. ``MARK`` is null except on a mark."""
 
     @abstractmethod
@@ -101,11 +94,11 @@ class TextFeed(Feed):
 
     def timed_reports(self, fields: Sequence[str], wanted: Column, strict: bool) -> DataFrame:
         """The watermarked ``wanted`` reports. Unreadable lines fail the job if ``strict``."""
-        parsed = parse_lines(self._scan(), fields, strict)
+        parsed = parse_lines(self.rows_and_marks(), fields, strict)
         kept = parsed.where(_is_mark() | (F.col(READABLE) & wanted))
         return self._on_event_time(kept.select(*fields, MARK))
 
-    def _scan(self) -> DataFrame:
+    def rows_and_marks(self) -> DataFrame:
         return self._reader().load(self.folder).select(*line_columns(), _mark_time())
 
     def _one_row_file(self) -> bytes:
@@ -121,10 +114,10 @@ class ReportFeed(Feed):
         self, wanted: Column, thin: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The watermarked ``wanted`` reports. ``thin`` may reduce them first, keeping each mark."""
-        kept = self._scan().where(_is_mark() | wanted)
+        kept = self.rows_and_marks().where(_is_mark() | wanted)
         return self._on_event_time(thin(kept) if thin else kept)
 
-    def _scan(self) -> DataFrame:
+    def rows_and_marks(self) -> DataFrame:
         reader = self._reader().schema(SCHEMAS["position_reports"])
         return reader.load(self.folder).select("*", _mark_time())
 
@@ -135,7 +128,7 @@ class ReportFeed(Feed):
 
 
 def _mark_time() -> Column:
-    digits = F.regexp_extract("_metadata.file_name", MARK_NAME, 1)
+    digits = F.regexp_extract("_metadata.file_name", f"^{MARK_PREFIX}(-?[0-9]+)", 1)
     return F.when(from_mark_file(), digits.cast("long")).alias(MARK)
 
 

@@ -60,6 +60,15 @@ def test_mistakes_are_explained(milepost, capsys, command, complaint):
     assert complaint in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("mode", ["", "--checkpoint ~/progress"], ids=["batch", "stream"])
+def test_an_unreadable_line_is_named(milepost, capsys, tmp_path, mode):
+    write_lines(tmp_path / "in" / "broken.csv", [example.BROKEN_LINE])
+
+    with pytest.raises(SystemExit):
+        milepost(f"exit-lane --input ~/in --output ~/out {mode}")
+    assert f"broken.csv: '{example.BROKEN_LINE}'\nUse --quarantine" in capsys.readouterr().err
+
+
 def test_without_an_output_the_result_is_shown(milepost, capsys):
     milepost("validate --input ~/in")
     assert "first_bad_line_id" in capsys.readouterr().out
