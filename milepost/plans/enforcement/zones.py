@@ -63,7 +63,8 @@ def publish_zone_reports(
         logger.warning("some zones are unusable; see %s", problems_path)
     findings = report_zones(reports, zones).hint("rebalance", "zone_id")
     written = write_csv(findings, output_path, "zone_id")
-    # An empty folder tells a zone without speeders from one that was not run.
+    # An empty folder tells a zone without speeders from one that was not run. Zones are
+    # hand-kept configuration, so this list does not grow with traffic.
     for zone in zones.where(zone_problem().isNull()).select("zone_id").collect():
         make_folder(spark, f"{output_path}/zone_id={zone.zone_id}")
     return written
