@@ -1,8 +1,8 @@
 """Fit a Spark ML model, store it, and predict with the stored copy.
 
-Examples have a column made by ``features``; those for training also have a ``label``. Every fit
-includes an almost weightless prior example per class, so that a young feed, with no history or with
-a class not seen yet, still gives a usable model.
+Examples have a column made by ``features``; those for training also have a ``label``, and may have
+a ``weight``. Every fit includes an almost weightless prior example per class, so that a young feed,
+with no history or with a class not seen yet, still gives a usable model.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -63,7 +63,8 @@ def as_vectors(examples: DataFrame) -> DataFrame:
 def _with_prior(examples: DataFrame, classes: int) -> DataFrame:
     width = examples.schema["features"].metadata["width"]
     label = F.col("label").cast("double")
-    observed = examples.select("features", label, F.lit(1.0).alias("weight"))
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
+    observed = examples.select("features", label, weight.alias("weight"))
     prior = examples.sparkSession.range(classes, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), width), F.col("id").cast("double"), F.lit(PRIOR_WEIGHT)
     )

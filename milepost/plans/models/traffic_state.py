@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.plans.cells import FIVE_MINUTES_S, traffic_cells
 from milepost.plans.models.learning import clamp
+from milepost.plans.tracks import track_points
 from milepost.reports import REPORT_INTERVAL_S, SEGMENT, TOP_SPEED_MPH
 from milepost.sources.scratch import checkpointed
 from milepost.sources.tables import load, load_reports
@@ -21,6 +22,8 @@ PRIOR_LEVEL_CELLS = 5
 PRIOR_SLOPE_CELLS = 30
 # A segment's slope stays within this factor of the network's, so that its curve always falls.
 SLOPE_SPREAD = 4
+# No segment has more say in the network's curve than the one at this rank of leverage.
+LEVERAGE_QUANTILE = 0.95
 # Textbook values, used only where the whole feed cannot tell.
 DEFAULT_FREE_SPEED_MPH = 65
 DEFAULT_CRITICAL_DENSITY = 100
@@ -29,9 +32,12 @@ QUEUE_SPEED_MPH = 5
 
 
 def density_cells(reports: DataFrame, slot_s: int = FIVE_MINUTES_S) -> DataFrame:
-    """Traffic cells with their ``density``: time spent in the mile over the length of the slot."""
+    """Traffic cells with their ``density``: time spent in the mile over the length of the slot.
+
+    A resent report stands for no further time, so each vehicle and second counts once.
+    """
     density = F.col("n_reports") * REPORT_INTERVAL_S / slot_s
-    return traffic_cells(reports, slot_s).withColumn("density", density)
+    return traffic_cells(track_points(reports), slot_s).withColumn("density", density)
 
 
 def fit_curves(cells: DataFrame, segments: DataFrame) -> DataFrame:
@@ -111,12 +117,18 @@ def _log_limit() -> Column:
 
 
 def _network_curve(sums: DataFrame) -> Row:
-    """The curve that all segments share. Its slope comes from variation within segments only."""
-    n, k, y, kk, ky = map(F.col, ("n", "k", "y", "kk", "ky"))
+    """The curve that all segments share. Its slope comes from variation within segments only.
+
+    Least squares would let one cell of absurd density decide for everyone, so the segments with
+    the highest leverage are weighted down.
+    """
+    seen = sums.where(F.col("n") > 0)
+    usual = seen.agg(F.percentile_approx("kk", LEVERAGE_QUANTILE)).first()[0] or 0.0
+    weight = F.least(usual / F.col("kk"), F.lit(1.0))
+    n, k, y, kk, ky = (weight * F.col(name) for name in ("n", "k", "y", "kk", "ky"))
     limited_n = F.when(_log_limit().isNotNull(), n)
     pooled = (
-        sums.where(n > 0)
-        .agg(
+        seen.agg(
             (F.sum(kk - k * k / n) / F.sum(n)).alias("variance"),
             (F.sum(ky - k * y / n) / F.sum(n)).alias("covariance"),
             (F.sum(k) / F.sum(n)).alias("mean_k"),

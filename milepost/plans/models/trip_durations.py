@@ -16,8 +16,9 @@ from milepost.sources.tables import load_reports
 TYPICAL_PACE = 60.0
 PACE_RANGE = (36.0, 360.0)
 HISTORY_S = 6 * HOUR_S
-# A greater distance can only come from a wrong position.
-LONGEST_TRIP_MILES = 200
+# Beyond about this distance, a trip's error counts per mile. So a wrong position, which makes a
+# trip absurdly long, has no more pull on the fit than any other long trip.
+LONG_TRIP_MILES = 20
 
 
 def trip_examples(reports: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def trip_examples(reports: DataFrame) -> DataFrame:
         .groupBy("xway", "dir", (slot_start(QUARTER_HOUR_S) + QUARTER_HOUR_S).alias("known_from"))
         .agg(F.try_divide(F.lit(HOUR_S), F.avg("spd")).alias("road_pace"))
     )
-    miles = F.least(F.col("distance_ft") / FEET_PER_MILE, F.lit(LONGEST_TRIP_MILES))
+    miles = F.col("distance_ft") / FEET_PER_MILE
     actual_s = difference("end_s", "start_s")
     days = Blocks(keys=("vid",), axis="start_s", width=DAY_S)
 
@@ -56,17 +57,12 @@ def trip_examples(reports: DataFrame) -> DataFrame:
             actual_s.alias("actual_s"),
             (miles * TYPICAL_PACE).alias("baseline"),
             (actual_s - miles * TYPICAL_PACE).alias("label"),
+            (1 / (1 + (miles / LONG_TRIP_MILES) ** 2)).alias("weight"),
             features(miles, miles * _extra_pace("road_pace"), miles * _extra_pace("own_pace")),
         )
     )
 
 
-def learn_durations(examples: DataFrame, model_path: str) -> None:
-    """Fit and store the model, without the trips that no vehicle could have made so quickly."""
-    possible = F.col("actual_s") * TYPICAL_PACE >= F.col("baseline") * min(PACE_RANGE)
-    fit_regression(examples.where(possible), model_path)
-
-
 def predict_durations(examples: DataFrame, model_path: str) -> DataFrame:
     """Each trip's actual duration, beside the one that the stored model predicts."""
     predicted_s = F.greatest(F.col("baseline") + F.col("prediction"), F.lit(1.0))
@@ -81,7 +77,7 @@ def trip_duration_model(
     """Learn and store a model of trip durations, and apply it to the trips of the later hours."""
     model_path = f"{output_folder(spark, output_dir)}/trip_durations"
     examples = checkpointed(trip_examples(load_reports(spark, data_dir)))
-    learn_durations(examples.where(F.col("end_s") < TRAIN_BEFORE_S), model_path)
+    fit_regression(examples.where(F.col("end_s") < TRAIN_BEFORE_S), model_path)
     return predict_durations(examples.where(F.col("start_s") >= TRAIN_BEFORE_S), model_path)
 
 

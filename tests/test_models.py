@@ -109,6 +109,23 @@ def test_trip_durations_beat_the_training_mean(spark, large_sample_dir):
     assert error < 0.5 * (constant - scored.actual_s).abs().mean()
 
 
+def test_trip_durations_are_learned_from_every_trip_and_for_any_distance(spark, tmp_path):
+    def trip(vid, start_s, miles, seconds):
+        legs = [(0, 0, 0), *((at, 7, 0) for at in range(99, seconds, 99)), (seconds, 4, miles)]
+        return [
+            Report(1000 * vid + at, start_s + at, vid, lane=lane, pos=mile * 5280)
+            for at, lane, mile in legs
+        ]
+
+    # Every training trip runs at 120 mph, but for one with a wrong position.
+    trips = [trip(vid, vid, 1 + vid % 20, 30 * (1 + vid % 20)) for vid in range(4000)]
+    trips += [trip(4000, 0, 400_000, 60), trip(4001, 20_000, 3, 90), trip(4002, 20_000, 300, 90)]
+    data_dir = write_tables(tmp_path, {"position_reports": [r for each in trips for r in each]})
+
+    predicted = trip_durations.trip_duration_model(spark, data_dir).select("vid", "predicted_s")
+    assert dict(predicted.collect()) == pytest.approx({4001: 90, 4002: 9000}, rel=0.05)
+
+
 def test_trip_durations_cover_later_trips_and_ignore_the_future(spark, odd_dir, other_future_dir):
     expected = run_on_views(
         odd_dir,
@@ -210,7 +227,8 @@ def test_a_known_speed_density_curve_is_recovered_and_lent_to_an_empty_segment(s
         for seg, critical in ((1, 8), (2, 12)):
             n = random.randrange(1, 120)
             speed = round(70 * math.exp(-n / 10 / critical))
-            reports += [Report(len(reports) + i, 300 * slot, i, speed, seg=seg) for i in range(n)]
+            ids = range(len(reports), len(reports) + n)
+            reports += [Report(number, 300 * slot, number, speed, seg=seg) for number in ids]
     segments = [(seg, 0, 0, seg, limit, 0, False) for seg, limit in ((1, 70), (2, 70), (3, 35))]
 
     cells = traffic_state.density_cells(table(spark, "position_reports", reports))
@@ -241,6 +259,26 @@ def test_fitted_curves_predict_later_speeds(spark, large_sample_dir):
     assert error < 0.8 * variance
 
 
+def test_traffic_state_withstands_resent_reports_and_an_absurd_cell(spark, large_sample_dir):
+    reports = load_reports(spark, large_sample_dir)
+    segments = load(spark, large_sample_dir, "road_segments")
+    ordinary = reports.dropna().where("xway = 3 AND seg = 5 AND lane = 2 AND spd = 50")
+    model = Report(*ordinary.first())
+
+    def state(extra):
+        cells = traffic_state.density_cells(reports.union(table(spark, "position_reports", extra)))
+        return traffic_state.derive_state(traffic_state.fit_curves(cells, segments))
+
+    def capacities(curves):
+        return curves.where("xway != 3").toPandas().set_index("segment_id").capacity_vph
+
+    usual = state([])
+    copies = [model._replace(report_id=2**60 + n) for n in range(10_000)]
+    assert_rows(state(copies), rows_of(usual))
+    crowd = [copy._replace(vid=copy.report_id) for copy in copies]
+    assert (capacities(state(crowd)) / capacities(usual) - 1).abs().max() < 0.05
+
+
 def test_traffic_state_is_sane_for_every_odd_segment(spark, odd, odd_dir):
     state = traffic_state.traffic_state_estimation(spark, odd_dir).toPandas()
 
