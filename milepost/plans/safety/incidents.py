@@ -72,11 +72,13 @@ def audit_log(
     """Per log entry: the slots with traffic while it was open, the slow ones, and a ``finding``.
 
     An entry is "confirmed" by a slow slot, "doubtful" if traffic flowed freely throughout, and
-    "unobserved" if there was none or its place is unknown.
+    "unobserved" if there was none or its place is unknown. One that does not end after its start
+    is "never_open", and has no slots.
     """
+    never_open = F.coalesce(F.col("end_s") <= F.col("start_s"), F.lit(False))
     is_slow = F.col("speed") < below_mph
     evidence = (
-        cells_during_incidents(traffic_cells(reports, slot_s), incidents, slot_s)
+        cells_during_incidents(traffic_cells(reports, slot_s), incidents.where(~never_open), slot_s)
         .groupBy("incident_id")
         .agg(
             F.count("*").alias("n_slots"),
@@ -85,8 +87,13 @@ def audit_log(
             F.when(F.bool_or(is_slow), "confirmed").otherwise("doubtful").alias("finding"),
         )
     )
-    audited = incidents.select("incident_id").join(evidence, "incident_id", "left")
-    return audited.fillna({"n_slots": 0, "n_slow": 0, "finding": "unobserved"})
+    without_evidence = F.when(never_open, "never_open").otherwise("unobserved")
+    return (
+        incidents.join(evidence, "incident_id", "left")
+        .withColumn("finding", F.coalesce("finding", without_evidence))
+        .select(*evidence.columns)
+        .fillna({"n_slots": 0, "n_slow": 0})
+    )
 
 
 def incident_upstream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,5 +64,8 @@ def test_jobs_cope_without_traffic_and_no_plan_pairs_everything(spark, odd, no_t
     result = catalog.jobs()[name](spark, no_traffic_dir)
 
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
-    unobserved = [(entry[0], 0, 0, None, "unobserved") for entry in odd["incident_log"]]
-    assert_rows(result, unobserved if name == "incident_log_audit" else [])
+    unseen = [
+        (entry_id, 0, 0, None, "unobserved" if end_s is None or end_s > start_s else "never_open")
+        for entry_id, _, _, _, start_s, end_s, *_ in odd["incident_log"]
+    ]
+    assert_rows(result, unseen if name == "incident_log_audit" else [])
