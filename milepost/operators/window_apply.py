@@ -2,11 +2,11 @@
 
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,14 @@ ROW_ORDER = ("time_s", "report_id")
 OUTPUT_BATCH_ROWS = 10_000
 
 
+class KeyedWindow(NamedTuple):
+    """The values of the key columns, and the window ``[start_s, end_s)``."""
+
+    key: tuple
+    start_s: int
+    end_s: int
+
+
 class WindowFunction(ABC):
     """A function of a window's ordered rows, stated in three steps.
 
@@ -35,11 +43,11 @@ class WindowFunction(ABC):
     """The input columns that ``summarise`` reads."""
 
     result_schema: str
-    """The columns that ``finish`` returns, such as ``"n bigint, top int"``."""
+    """The columns of the rows that ``finish`` gives, such as ``"n bigint, top int"``."""
 
     @abstractmethod
-    def summarise(self, rows: Mapping[str, np.ndarray]) -> Any:
-        """Reduce one or more consecutive rows, given as an array per column, to a summary.
+    def summarise(self, window: KeyedWindow, rows: pa.RecordBatch) -> Any:
+        """Reduce one or more consecutive rows, with values and nulls unchanged, to a summary.
 
         A summary is made of built-in types and numpy values.
         """
@@ -49,8 +57,8 @@ class WindowFunction(ABC):
         """Join the summaries of two adjacent stretches."""
 
     @abstractmethod
-    def finish(self, summary: Any) -> tuple:
-        """Turn the summary of a whole window into its result columns."""
+    def finish(self, window: KeyedWindow, summary: Any) -> Iterable[tuple]:
+        """Turn the summary of a whole window into any number of result rows."""
 
 
 def apply_per_window(
@@ -60,7 +68,7 @@ def apply_per_window(
     function: WindowFunction,
     order: Sequence[str] = ROW_ORDER,
 ) -> DataFrame:
-    """One row per tumbling window of ``time_s`` and key: ``window_start``, keys and results.
+    """The function's rows for each tumbling window and key, after ``window_start`` and the keys.
 
     ``order`` must be non-null and tell a window's rows apart. The stretches of a hot window are
     summarised by different tasks, and only their summaries meet.
@@ -71,14 +79,25 @@ def apply_per_window(
     output_type = result_type(rows, keys, function)
     output_schema = to_arrow_schema(output_type)
 
+    def window_of(values: tuple) -> KeyedWindow:
+        return KeyedWindow(values[1 : len(group)], values[0], values[0] + window_s)
+
+    def summarise(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple]:
+        for values, stretch in _stretches(batches, by, function.columns):
+            yield values, function.summarise(window_of(values), stretch)
+
     def results(summaries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-        whole = _combine_adjacent(summaries, function)
-        return _to_batches(((*key, *function.finish(s)) for key, s in whole), output_schema)
+        emitted = (
+            (*values, *row)
+            for values, summary in _combine_adjacent(summaries, function)
+            for row in function.finish(window_of(values), summary)
+        )
+        return _to_batches(emitted, output_schema)
 
     blocked = split_hot_keys(windowed, group, order)
     if blocked is None:
         return _in_order(windowed, group, order).mapInArrow(
-            lambda batches: results(_summarise(batches, group, function)), output_type
+            lambda batches: results(summarise(batches, group)), output_type
         )
 
     piece = [*group, BLOCK]
@@ -86,7 +105,7 @@ def apply_per_window(
     summary_schema = to_arrow_schema(summary_type)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = _combine_adjacent(_summarise(batches, piece, function), function)
+        summaries = _combine_adjacent(summarise(batches, piece), function)
         return _to_batches(((*key, pickle.dumps(s)) for key, s in summaries), summary_schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -113,17 +132,16 @@ def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
     return rows.repartition(*group).sortWithinPartitions(*group, *order)
 
 
-def _summarise(
-    batches: Iterator[pa.RecordBatch], group: Sequence[str], function: WindowFunction
-) -> Iterator[tuple]:
-    """Yield ``(key, summary)`` for each stretch of equal keys in sorted batches."""
+def _stretches(
+    batches: Iterator[pa.RecordBatch], group: Sequence[str], columns: Sequence[str]
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The group's values and the rows, for each stretch of one group in sorted batches."""
     for batch in filter(len, batches):
         codes = [pc.dictionary_encode(batch[name], "encode").indices.to_numpy() for name in group]
         starts = [0, *(np.flatnonzero(np.diff(codes).any(axis=0)) + 1).tolist()]
-        arrays = {name: batch[name].to_numpy(zero_copy_only=False) for name in function.columns}
-        stretches = pairwise([*starts, len(batch)])
-        for key, (start, end) in zip(_tuples(batch.take(starts), group), stretches):
-            yield key, function.summarise({name: a[start:end] for name, a in arrays.items()})
+        rows, bounds = batch.select(columns), pairwise([*starts, len(batch)])
+        for values, (start, end) in zip(_tuples(batch.take(starts), group), bounds):
+            yield values, rows.slice(start, end - start)
 
 
 def _combine_adjacent(summaries: Iterable[tuple], function: WindowFunction) -> Iterator[tuple]:

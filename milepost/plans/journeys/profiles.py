@@ -1,13 +1,14 @@
 """A driving profile per vehicle and hour, written as a custom window function."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators.window_apply import WindowFunction, apply_per_window
+from milepost.operators.window_apply import KeyedWindow, WindowFunction, apply_per_window
 from milepost.reports import HOUR_S, REPORT_INTERVAL_S, has
 from milepost.sources.tables import load_reports
 
@@ -22,8 +23,8 @@ class DrivingProfile(WindowFunction):
     columns = ("time_s", "spd")
     result_schema = "n_reports bigint, median_speed int, weighted_speed double, max_drop bigint"
 
-    def summarise(self, rows: Mapping[str, np.ndarray]) -> dict:
-        times, speeds = rows["time_s"].astype(np.int64), rows["spd"].astype(np.int64)
+    def summarise(self, window: KeyedWindow, rows: pa.RecordBatch) -> dict:
+        times, speeds = (column.to_numpy().astype(np.int64) for column in rows.columns)
         weights = np.minimum(times[1:] - times[:-1], REPORT_INTERVAL_S)
         return {
             "speeds": Counter(speeds.tolist()),
@@ -46,14 +47,14 @@ class DrivingProfile(WindowFunction):
             "max_drop": max(earlier["max_drop"], speed - next_speed, later["max_drop"]),
         }
 
-    def finish(self, summary: dict) -> tuple:
+    def finish(self, window: KeyedWindow, summary: dict) -> Iterator[tuple]:
         speeds, counts = zip(*sorted(summary["speeds"].items()))
         n_reports = sum(counts)
         median = next(s for s, up_to in zip(speeds, accumulate(counts)) if 2 * up_to >= n_reports)
         _, last_speed = summary["last"]
         weighted = summary["weighted"] + REPORT_INTERVAL_S * last_speed
         weight = summary["weight"] + REPORT_INTERVAL_S
-        return n_reports, median, weighted / weight, summary["max_drop"]
+        yield n_reports, median, weighted / weight, summary["max_drop"]
 
 
 def profile_driving(reports: DataFrame) -> DataFrame:

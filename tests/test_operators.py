@@ -186,26 +186,32 @@ def test_patrol_routes_match_repeated_relaxation(spark, odd, odd_dir, any_limits
     assert_rows(depot_response_times(spark, odd_dir), expected)
 
 
-def test_a_window_function_sees_all_rows_in_order(spark, frame, events, any_limits):
-    class Trace(WindowFunction):
-        columns = ("time_s",)
-        result_schema = "times array<int>"
+def test_a_window_function_sees_its_key_window_and_exact_rows(spark, frame, events, any_limits):
+    class Echo(WindowFunction):
+        columns = ("time_s", "huge")
+        result_schema = "seen_key bigint, end_s bigint, number int, time_s int, huge bigint"
 
-        def summarise(self, rows):
-            return rows["time_s"].tolist()
+        def summarise(self, window, rows):
+            return [(*window.key, *row.values()) for row in rows.to_pylist()]
 
         def combine(self, earlier, later):
             return earlier + later
 
-        def finish(self, summary):
-            return (summary,)
+        def finish(self, window, summary):
+            for number, (key, *row) in enumerate(summary[1:]):
+                yield key, window.end_s, number, *row
 
-    timed = frame.withColumnRenamed("at", "time_s")
-    windows = groupby(events, key=lambda row: (row[1] // 500 * 500, row[0]))
+    # A float could not hold this value, and nulls must not turn it into one.
+    huge = 2**53 + 1
+    timed = frame.withColumns({"time_s": frame.at, "huge": F.when(frame.value < 0, huge)})
+    expected = [
+        (start_s, key, key, start_s + 500, number, at, huge if value < 0 else None)
+        for (start_s, key), rows in groupby(events, key=lambda row: (row[1] // 500 * 500, row[0]))
+        for number, (_, at, value) in enumerate(list(rows)[1:])
+    ]
 
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
-        result = apply_per_window(timed, ["key"], 500, Trace(), order=["time_s"])
-        assert_rows(result, [(*window, [row[1] for row in rows]) for window, rows in windows])
+        assert_rows(apply_per_window(timed, ["key"], 500, Echo(), order=["time_s"]), expected)
 
 
 def test_thinning_twice_keeps_the_extreme_row_and_the_count(frame, events):
