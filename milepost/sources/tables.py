@@ -24,6 +24,10 @@ SCHEMAS = {
         "incident_id bigint, xway bigint, dir int, seg int, start_s int, end_s int, kind string, "
         "note string"
     ),
+    "detector_counts": (
+        "reading_id bigint, detector_id bigint, segment_id bigint, start_s int, n_vehicles int, "
+        "mean_spd int"
+    ),
 }
 
 

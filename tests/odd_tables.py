@@ -44,6 +44,7 @@ def odd_tables(seed):
         "road_links": _links(random, segments),
         "limit_changes": _limit_changes(random),
         "incident_log": _incidents(random),
+        "detector_counts": _detector_counts(random, segments),
     }
 
 
@@ -204,3 +205,13 @@ def _incidents(random):
     endless = (60, 1, 0, 6, INT_MIN, INT_MAX, None, None)
     logged_twice = [(number, 0, 0, 5, 2000, 7000, "crash", None) for number in (61, 62)]
     return [*incidents, endless, *logged_twice, (63, 0, 0, 5, 5000, None, "debris", None)]
+
+
+def _detector_counts(random, segments):
+    places = (*(segment[0] for segment in segments[::2]), None, -1)
+    counts = (*range(1, 12), 1000, 1001, 0, -1, None, INT_MAX)
+    starts = (*(_moment(random) // 300 * 300 + 300 for _ in range(20)), INT_MIN, 3301, None)
+    return [
+        (number, random.randrange(90), *map(random.choice, (places, starts, counts)), 55)
+        for number in random.sample(range(9000), 3000)
+    ]
