@@ -15,7 +15,7 @@ from milepost.plans.ingest.validation import check_text_files
 from milepost.session import build_session
 from milepost.sources.files import refuse_existing
 from milepost.sources.lines import UNREADABLE
-from milepost.sources.tables import load
+from milepost.sources.tables import load, store
 from milepost.streaming import alerts, core_jobs, ingest, positions, ramps, tolling, windows
 from milepost.streaming.feeds import Feed, ReportFeed, TextFeed
 from milepost.streaming.runs import StreamRun
@@ -119,7 +119,8 @@ def _with_stream_options(parser: ArgumentParser, required: bool) -> ArgumentPars
     stream.add_argument(
         "--lateness", type=int, metavar="SECONDS", help="let reports close windows, with this delay"
     )
-    stream.add_argument("--close", action="store_true", help="the input is complete: close all")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="bound each micro-batch")
+    stream.add_argument("--close", action="store_true", help="end this job: close all its windows")
     return parser
 
 
@@ -153,9 +154,22 @@ def _segment(spark: SparkSession, args: Namespace) -> None:
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Check which text files would stop which core job, and at which line."""
+    """Name every text file that would stop a core job, and fail if there is one."""
     refuse_existing(spark, args.output)
-    _deliver(check_text_files(spark, args.input).orderBy("runnable", "file_name"), args.output)
+    checked = check_text_files(spark, args.input)
+    if args.output:
+        checked = store(checked, args.output)
+    failures = checked.where(~checked.runnable).orderBy("file_name", "job")
+    has_failed = False
+    for failure in failures.toLocalIterator():
+        has_failed = True
+        print(
+            f"{failure.file_name}:{failure.first_bad_line_id}: stops {failure.job}; "
+            f"{failure.n_bad} of {failure.n_lines} lines are unreadable"
+        )
+    if has_failed:
+        raise SystemExit(1)
+    print("Every file is readable for every job.")
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -165,7 +179,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     if args.store and not catalog.stores_output(job):
         raise ValueError(f"{args.job} keeps nothing besides its result, so it takes no --store")
     options = {"output_dir": args.store} if args.store else {}
-    _deliver(job(spark, args.data, **options), args.output)
+    result = job(spark, args.data, **options)
+    if args.output:
+        result.write.parquet(args.output)
+    _preview(result, args.output)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -187,8 +204,8 @@ def _mark(spark: SparkSession, args: Namespace) -> None:
 
 def _is_streaming(args: Namespace, *outputs: str | None) -> bool:
     if args.checkpoint is None:
-        if args.close or args.poll is not None or args.lateness is not None:
-            raise ValueError("--poll, --lateness and --close need --checkpoint")
+        if args.close or {args.poll, args.lateness, args.files_per_batch} != {None}:
+            raise ValueError("--poll, --lateness, --files-per-batch and --close need --checkpoint")
         return False
     if not any(outputs):
         raise ValueError("a streaming job needs an output")
@@ -198,16 +215,8 @@ def _is_streaming(args: Namespace, *outputs: str | None) -> bool:
 def _stream(
     spark: SparkSession, args: Namespace, feed_type: type[Feed] = TextFeed
 ) -> tuple[Feed, StreamRun]:
-    feed = feed_type(spark, args.input, args.lateness)
-    if args.close:
-        feed.close()
-    return feed, StreamRun(args.checkpoint, args.poll)
-
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    _preview(result, output)
+    feed = feed_type(spark, args.input, args.lateness, args.files_per_batch)
+    return feed, StreamRun(args.checkpoint, args.poll, args.close)
 
 
 def _preview(result: DataFrame, *outputs: str | None) -> None:

@@ -1,7 +1,7 @@
 """Pre-aggregation for streams.
 
-Spark shuffles every row to streaming deduplication and to custom state. This is the combining step
-that they lack: a hot key shrinks to one row per chunk before the shuffle.
+On a stream, Spark's own aggregates always keep state. This one keeps none and needs no shuffle:
+each key merely shrinks to one row per chunk of input.
 """
 
 from collections.abc import Iterator, Sequence

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -81,6 +82,19 @@ def publish(spark: SparkSession, folder: str, name: str, content: bytes) -> None
     move(spark, draft, f"{folder}/{name}")
 
 
+def publish_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a hidden draft, and rename it so that readers see all or nothing."""
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    write(draft)
+    move(spark, draft, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Call it only for one that the caller itself has made, in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def make_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder that is removed again when the application ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

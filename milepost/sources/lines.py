@@ -13,8 +13,9 @@ from milepost.sources.tables import load
 LINE = "raw_line"
 READABLE = "readable"
 UNREADABLE = "unreadable report line"
-# Files with this ending are a live feed's progress marks, and hold no reports.
-MARK_SUFFIX = ".mark"
+# Batch jobs, streams and checks all see the same files: those at any depth, but for names that
+# begin with a dot or an underscore.
+LISTING = {"recursiveFileLookup": "true"}
 
 
 def line_columns() -> list[Column]:
@@ -22,13 +23,9 @@ def line_columns() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file_name"), F.col("value").alias(LINE)]
 
 
-def from_mark_file() -> Column:
-    return F.col("_metadata.file_name").endswith(MARK_SUFFIX)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the file, folder or glob at ``path``, blank ones included."""
-    return spark.read.text(path).where(~from_mark_file()).select(*line_columns())
+    return spark.read.options(**LISTING).text(path).select(*line_columns())
 
 
 def with_read_positions(text: DataFrame) -> DataFrame:
@@ -57,13 +54,17 @@ def restore_text_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str], strict: bool = True) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, fields: Sequence[str], strict: bool = True, readable: Column | None = None
+) -> DataFrame:
     """Add ``readable`` and one integer column for each of ``fields``, null on unreadable lines.
 
     If ``strict``, an unreadable line fails the job, even one that a later filter would discard.
+    Unless ``readable`` says otherwise, a line is readable if all of ``fields`` are.
     """
     line = F.col(LINE)
-    readable = is_readable(line, fields)
+    if readable is None:
+        readable = is_readable(line, fields)
     if strict:
         complaint = F.format_string(f"{UNREADABLE} in %s: '%s'", "file_name", line)
         readable = F.when(readable, True).otherwise(F.raise_error(complaint))

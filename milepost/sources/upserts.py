@@ -6,7 +6,6 @@ half-way leaves the table as it was, and readers never see part of an upsert. A
 writer at a time.
 """
 
-import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.sources import files
+from milepost.sources.journal import Journal
 
 FOLDER_COLUMN = "part"
 
@@ -39,11 +39,7 @@ class UpsertTable:
     partition_by: str
 
     def last_commit(self) -> Commit:
-        folder = f"{self.path}/commits"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        return Commit(**self._commits().last(default={}))
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
@@ -77,8 +73,7 @@ class UpsertTable:
             batches=sorted({*last.batches, *batches}),
             properties=last.properties | (properties or {}),
         )
-        content = json.dumps(asdict(commit), sort_keys=True).encode()
-        files.publish(self.spark, f"{self.path}/commits", f"{commit.version:010d}.json", content)
+        self._commits().append(asdict(commit), commit.version)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped runs, for a retention job to remove."""
@@ -90,6 +85,9 @@ class UpsertTable:
         in_use = set(self.last_commit().folders.values())
         return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
 
+    def _commits(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/commits")
+
     def _partitions_of(self, changes: DataFrame) -> list[int]:
         return changes.agg(F.collect_set(self.partition_by)).first()[0]
 

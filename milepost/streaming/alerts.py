@@ -1,22 +1,28 @@
 """Live alerts: vehicles far above the limit, and vehicles that have stopped."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import broadcast_if_small
 from milepost.plans.safety.accidents import REPORTS_PER_STOP
-from milepost.reports import SEGMENT, SPOT, is_plausible
-from milepost.sources.scratch import output_folder
+from milepost.plans.tracks import TRACK, track_points
+from milepost.reports import FIELDS, SEGMENT, SPOT, has, is_complete, is_plausible
+from milepost.sources.scratch import checkpointed, output_folder
+from milepost.sources.step_tables import KeyedTable, StepTable
 from milepost.sources.tables import load, load_reports
 from milepost.streaming.feeds import ReportFeed
+from milepost.streaming.intake import Intake
 from milepost.streaming.replay import replay_reports
 from milepost.streaming.runs import Sink, StreamRun
-from milepost.streaming.state import advance_state, differs_from_previous, settle, track_reports
 
 STOP_ALERT_SCHEMA = "vid bigint, since_s int, alert_s int, xway bigint, dir int, lane int, pos int"
+# A vehicle's last points, the newest first.
+TRAIL_SCHEMA = (
+    "vid bigint, trail array<struct<time_s: int, xway: bigint, dir: int, lane: int, pos: int>>"
+)
 
 
 def publish_radar_alerts(
@@ -40,18 +46,28 @@ def publish_radar_alerts(
         .join(broadcast_if_small(vehicles.select("vid", "plate")), "vid", "left")
         .select("report_id", "time_s", "vid", "spd", "segment_id", "posted_limit", "plate")
     )
-    return run.append(Sink("alerts", alerts, output_path))
+    sink = Sink("alerts", alerts, output_path)
+    run.follow(feed, sink)
+    return sink.read()
 
 
 def publish_stop_alerts(feed: ReportFeed, run: StreamRun, output_path: str) -> DataFrame:
     """Append one alert per stop, when a vehicle has reported the same spot four times in a row.
 
     Reports wait until event time has passed them, so their order of arrival does not matter.
-    Beyond those, the state is one row per vehicle: its last spot, since when, and how many times.
+    Beyond those, the job remembers one row per vehicle, with its last four points.
     """
-    reports = track_reports(feed, SPOT, since_s=F.col("time_s"), times=F.lit(1))
-    alerts = advance_state(reports, run, ["vid"], _find_stops, STOP_ALERT_SCHEMA)
-    return run.append(Sink("alerts", alerts, output_path))
+    spark = feed.spark
+    run.claim(spark, {"alerts": output_path})
+    alerts = StepTable(spark, output_path, STOP_ALERT_SCHEMA)
+    trails = KeyedTable(spark, f"{run.checkpoint_dir}/trails", TRAIL_SCHEMA, _latest_trails)
+    reports = feed.rows().where(is_complete()).select("report_id", *FIELDS)
+    intake = Intake(feed, run, reports, window_s=1)
+    for span in intake.spans():
+        stops, moved = _find_stops(intake.final_rows(span), trails.read(span.number - 1))
+        alerts.put(span.number, stops)
+        trails.upsert(span.number, moved)
+    return alerts.read()
 
 
 def stream_radar_alerts(
@@ -77,14 +93,44 @@ def stream_stopped_vehicle_alerts(
     return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
-def _find_stops(held: pd.DataFrame, complete_before_s: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    track, waiting = settle(held, complete_before_s)
-    stays = track.groupby(differs_from_previous(track, ["vid", *SPOT]).cumsum())
-    counted = track.assign(
-        since_s=stays["since_s"].transform("first"), times=stays["times"].cumsum()
+def _find_stops(reports: DataFrame, trails: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The alerts that ``reports`` raise, and the new trails of their vehicles.
+
+    Whether a point raises an alert depends on the four before it. Most points find those in their
+    own block of the track. Only the points at a block's ends meet the rest of their vehicle's.
+    """
+    is_head = F.row_number().over(TRACK.window) <= REPORTS_PER_STOP
+    is_tail = F.lead("time_s", REPORTS_PER_STOP).over(TRACK.window).isNull()
+    since_s = F.when(~is_head, _stopped_since(TRACK.window))
+    notable = checkpointed(
+        track_points(reports)
+        .withColumns({"is_head": is_head, "at_end": is_head | is_tail, "since_s": since_s})
+        .where(F.col("at_end") | has("since_s"))
+        .select("vid", "time_s", *SPOT, "is_head", "at_end", "since_s")
+    )
+    reporting = notable.select("vid").distinct()
+    remembered = trails.join(reporting, "vid").select("vid", F.inline("trail"))
+    by_vehicle = Window.partitionBy("vid").orderBy("time_s")
+    ends = checkpointed(
+        notable.where("at_end")
+        .unionByName(remembered, allowMissingColumns=True)
+        .withColumn("since_s", F.when(F.col("is_head"), _stopped_since(by_vehicle)))
+        .withColumn("at_end", F.lead("time_s", REPORTS_PER_STOP).over(by_vehicle).isNull())
+    )
+    stops = notable.unionByName(ends).where(has("since_s")).withColumnRenamed("time_s", "alert_s")
+    trail = F.sort_array(F.collect_list(F.struct("time_s", *SPOT)), asc=False)
+    return stops, ends.where("at_end").groupBy("vid").agg(trail.alias("trail"))
+
+
+def _stopped_since(in_order: WindowSpec) -> Column:
+    """For exactly the fourth point in a row on one spot, the time of the first; else null."""
+    spot = F.struct(*SPOT)
+    *recent, before = (
+        spot.eqNullSafe(F.lag(spot, back).over(in_order)) for back in range(1, REPORTS_PER_STOP + 1)
     )
-    # A remembered row that had already reached the count has had its alert.
-    reaches_count = (counted["times"] == REPORTS_PER_STOP) & (track["times"] < REPORTS_PER_STOP)
-    alerts = counted[reaches_count].rename(columns={"time_s": "alert_s"})
-    remembered = counted.drop_duplicates("vid", keep="last")
-    return alerts[["vid", "since_s", "alert_s", *SPOT]], pd.concat([remembered, waiting])
+    first_s = F.lag("time_s", REPORTS_PER_STOP - 1).over(in_order)
+    return F.when(reduce(and_, recent) & ~before, first_s)
+
+
+def _latest_trails(trails: DataFrame) -> DataFrame:
+    return trails.groupBy("vid").agg(F.max("trail").alias("trail"))

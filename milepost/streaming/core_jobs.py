@@ -1,33 +1,155 @@
 """The three core jobs on a feed of text files. Each window is appended to CSV once, as it closes.
 
-They share their transformations with the batch jobs. They are strict by default: an unreadable line
-stops them. With a ``quarantine_path`` they are lenient, and set such lines aside there.
+They share their transformations with the batch jobs, and every line is read and parsed once,
+however many jobs and outputs there are. They are strict by default: an unreadable line stops them.
+With a ``quarantine_path`` they are lenient, and set unreadable and late lines aside there.
 """
 
-from dataclasses import asdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from milepost.functions.fields import is_readable
 from milepost.plans.core import exit_lane, segment_speeds, speeding
 from milepost.plans.core.speeding import SpeedingRule
-from milepost.sources.scratch import output_folder
+from milepost.reports import FIELDS, HOUR_S
+from milepost.sources.lines import LINE, READABLE, parse_lines
+from milepost.sources.scratch import checkpointed, output_folder
+from milepost.sources.step_tables import StepTable
 from milepost.sources.tables import load
 from milepost.streaming.feeds import TextFeed
-from milepost.streaming.ingest import quarantine_sinks
-from milepost.streaming.replay import replay_lines
-from milepost.streaming.runs import Sink, StreamRun
+from milepost.streaming.intake import BAD, FILTERED, LATE, OUTCOMES, Intake, Step
+from milepost.streaming.replay import replay_line_deliveries, replay_lines
+from milepost.streaming.runs import StreamRun
+
+SPEED_SCHEMA = "vid int, xway int, avg_speed int"
+QUARANTINE_SCHEMA = f"file_name string, {LINE} string, job string, outcome string"
+ACCOUNT_SCHEMA = "delivery int, job string, " + ", ".join(f"n_{name} bigint" for name in OUTCOMES)
+
+
+@dataclass(frozen=True)
+class Output:
+    path: str
+    schema: str
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def table(self, spark: SparkSession) -> StepTable:
+        return StepTable(spark, self.path, self.schema, "csv")
+
+
+@dataclass(frozen=True)
+class LineJob:
+    """A job reads ``fields``, aggregates the ``wanted`` reports once, and derives its outputs."""
+
+    name: str
+    fields: Sequence[str]
+    wanted: Column
+    window_s: int
+    aggregate: Callable[[DataFrame], DataFrame]
+    outputs: Mapping[str, Output]
+    parameters: Mapping[str, int] = field(default_factory=dict)
+
+
+def exit_lane_job(output_path: str) -> LineJob:
+    """Each hour's exit-lane count per expressway."""
+    return LineJob(
+        "exit_lane",
+        exit_lane.NEEDED_FIELDS,
+        exit_lane.is_exit_report(),
+        HOUR_S,
+        exit_lane.count_exits,
+        {"counts": Output(output_path, "time_s int, xway int, lane int, n_reports bigint")},
+    )
+
+
+def speeding_job(rule: SpeedingRule, output_path: str) -> LineJob:
+    """Each window's speeders per expressway."""
+    return LineJob(
+        "speeding",
+        speeding.NEEDED_FIELDS,
+        rule.applies(),
+        rule.window_s,
+        partial(speeding.report_speeding, rule=rule),
+        {"speeders": Output(output_path, "time_s int, xway int, n_vehicles bigint, vids string")},
+        asdict(rule),
+    )
+
+
+def segment_job(segment: int, speeds_path: str | None, fastest_path: str | None) -> LineJob:
+    """Hourly vehicle averages in a segment, and each expressway's fastest; each is optional."""
+    outputs = {
+        "speeds": Output(speeds_path, SPEED_SCHEMA, segment_speeds.speeds_output),
+        "fastest": Output(fastest_path, SPEED_SCHEMA, segment_speeds.fastest_output),
+    }
+    return LineJob(
+        "segment",
+        segment_speeds.NEEDED_FIELDS,
+        segment_speeds.in_segment(segment),
+        HOUR_S,
+        partial(segment_speeds.average_in_segment, segment=segment),
+        {name: output for name, output in outputs.items() if output.path},
+        {"segment": segment},
+    )
+
+
+def publish_jobs(
+    feed: TextFeed,
+    run: StreamRun,
+    jobs: Sequence[LineJob],
+    quarantine_path: str | None = None,
+    accounts_path: str | None = None,
+) -> list[DataFrame]:
+    """Run ``jobs`` together on one read of the feed, and return all that their outputs hold.
+
+    With an ``accounts_path``, what became of every line is counted there; see ``read_accounts``.
+    """
+    spark = feed.spark
+    outputs = {name: output for job in jobs for name, output in job.outputs.items()}
+    if not outputs:
+        raise ValueError("a streaming job needs at least one output")
+    paths = {name: output.path for name, output in outputs.items()}
+    run.claim(
+        spark,
+        {**paths, "quarantine": quarantine_path, "accounts": accounts_path},
+        {job.name: {**job.parameters, "outputs": sorted(job.outputs)} for job in jobs},
+    )
+    lines = _judged_lines(feed, jobs, strict=quarantine_path is None)
+    if accounts_path is None:
+        lines = lines.where(~F.col("outcome").eqNullSafe(FILTERED))
+    windows = {job.name: job.window_s for job in jobs}
+    intake = Intake(feed, run, lines, windows, evidence=("file_name", LINE))
+
+    for step in intake.steps():
+        if quarantine_path and step.arrived.keys() & {BAD, LATE}:
+            set_aside = intake.arrivals(step).where(F.col("outcome").isin(BAD, LATE))
+            StepTable(spark, quarantine_path, QUARANTINE_SCHEMA).put(step.number, set_aside)
+        if accounts_path and step.arrived:
+            accounts = _count_outcomes(intake.arrivals(step))
+            StepTable(spark, accounts_path, ACCOUNT_SCHEMA).put(step.number, accounts)
+        for job in jobs:
+            if job.name in step.advanced:
+                _publish_closed_windows(job, intake, step)
+    return [output.table(spark).read() for output in outputs.values()]
+
+
+def read_accounts(spark: SparkSession, accounts_path: str) -> DataFrame:
+    """Per delivery and job, how many lines were unreadable, filtered out, late and counted.
+
+    A delivery is a subfolder of the feed whose name ends in its number, such as ``delivery_7``.
+    """
+    totals = (F.sum(f"n_{name}").alias(f"n_{name}") for name in OUTCOMES)
+    recorded = StepTable(spark, accounts_path, ACCOUNT_SCHEMA).read()
+    return recorded.groupBy("delivery", "job").agg(*totals)
 
 
 def publish_exit_counts(
     feed: TextFeed, run: StreamRun, output_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
     """Append each hour's exit-lane count per expressway, and return all that is published."""
-    fields, wanted = exit_lane.NEEDED_FIELDS, exit_lane.is_exit_report()
-    reports = feed.timed_reports(fields, wanted, strict=quarantine_path is None)
-    counts = Sink("counts", exit_lane.count_exits(reports), output_path, "csv")
-    run.append_all([counts, *quarantine_sinks(feed, fields, quarantine_path)])
-    return counts.read()
+    return publish_jobs(feed, run, [exit_lane_job(output_path)], quarantine_path)[0]
 
 
 def publish_speeding_report(
@@ -38,11 +160,7 @@ def publish_speeding_report(
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Append each window's speeders per expressway, and return all that is published."""
-    fields = speeding.NEEDED_FIELDS
-    reports = feed.timed_reports(fields, rule.applies(), strict=quarantine_path is None)
-    speeders = Sink("speeders", speeding.report_speeding(reports, rule), output_path, "csv")
-    run.append_all([speeders, *quarantine_sinks(feed, fields, quarantine_path)], asdict(rule))
-    return speeders.read()
+    return publish_jobs(feed, run, [speeding_job(rule, output_path)], quarantine_path)[0]
 
 
 def publish_segment_speeds(
@@ -53,17 +171,9 @@ def publish_segment_speeds(
     fastest_path: str | None = None,
     quarantine_path: str | None = None,
 ) -> list[DataFrame]:
-    """Feed the outputs that have a path, and return those. Each resumes from its own progress."""
-    fields, wanted = segment_speeds.NEEDED_FIELDS, segment_speeds.in_segment(segment)
-    reports = feed.timed_reports(fields, wanted, strict=quarantine_path is None)
-    averages = segment_speeds.average_in_segment(reports, segment)
-    outputs = {
-        "speeds": (segment_speeds.speeds_output(averages), speeds_path),
-        "fastest": (segment_speeds.fastest_output(averages), fastest_path),
-    }
-    sinks = [Sink(name, rows, path, "csv") for name, (rows, path) in outputs.items() if path]
-    run.append_all(sinks + quarantine_sinks(feed, fields, quarantine_path), {"segment": segment})
-    return [sink.read() for sink in sinks]
+    """Feed the outputs that have a path from one computation of the averages, and return those."""
+    job = segment_job(segment, speeds_path, fastest_path)
+    return publish_jobs(feed, run, [job], quarantine_path)
 
 
 def stream_exit_lane_counts(
@@ -105,3 +215,49 @@ def stream_segment_speeds_and_fastest(
     )
     outputs = replay_lines(load(spark, data_dir, "report_lines"), job, folder)
     return segment_speeds.number_outputs(*outputs)
+
+
+def stream_jobs_accounting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the deliveries of raw lines through all three jobs, and account for every line."""
+    folder = output_folder(spark, output_dir)
+    jobs = [
+        exit_lane_job(f"{folder}/counts"),
+        speeding_job(speeding.STANDARD_RULE, f"{folder}/speeders"),
+        segment_job(segment_speeds.STANDARD_SEGMENT, f"{folder}/speeds", f"{folder}/fastest"),
+    ]
+    paths = {"quarantine_path": f"{folder}/quarantine", "accounts_path": f"{folder}/accounts"}
+    job = partial(publish_jobs, jobs=jobs, **paths)
+    replay_line_deliveries(load(spark, data_dir, "report_lines"), job, folder, lateness_s=0)
+    return read_accounts(spark, paths["accounts_path"])
+
+
+def _judged_lines(feed: TextFeed, jobs: Sequence[LineJob], strict: bool) -> DataFrame:
+    """A row per line and job. Its ``outcome`` is null if the job can read the line and wants it."""
+
+    def by_job(condition: Callable[[LineJob], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("job") == job.name, condition(job)) for job in jobs))
+
+    fields = [name for name in FIELDS if any(name in job.fields for job in jobs)]
+    folder_name = F.substring_index(F.substring_index("file_name", "/", -2), "/", 1)
+    delivery = F.substring_index(folder_name, "_", -1).try_cast("int").alias("delivery")
+    lines = feed.rows().withColumn("job", F.explode(F.lit([job.name for job in jobs])))
+    readable = by_job(lambda job: is_readable(F.col(LINE), job.fields))
+    outcome = F.when(~F.col(READABLE), BAD).when(~by_job(lambda job: job.wanted), FILTERED)
+    return parse_lines(lines, fields, strict, readable).select(
+        "file_name", LINE, delivery, "job", outcome.alias("outcome"), *fields
+    )
+
+
+def _count_outcomes(arrivals: DataFrame) -> DataFrame:
+    counts = (F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES)
+    return arrivals.groupBy("delivery", "job").agg(*counts)
+
+
+def _publish_closed_windows(job: LineJob, intake: Intake, step: Step) -> None:
+    windows = job.aggregate(intake.final_rows(step.span(job.name), job=job.name))
+    if len(job.outputs) > 1:
+        windows = checkpointed(windows)
+    for output in job.outputs.values():
+        output.table(windows.sparkSession).put(step.number, output.derive(windows))

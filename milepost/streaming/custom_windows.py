@@ -1,27 +1,25 @@
 """A caller's own window function on the live feed.
 
 Holding a window's rows in streaming state would put all rows of a hot key in one task. Here the
-stream only files them by window. Once a mark has closed a window, the batch operator works through
-its rows, hot keys split, and the result is committed together with the window's start.
+stream only files them. Once a window has closed, the batch operator works through its rows, with
+hot keys split.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to
 from milepost.operators.window_apply import ROW_ORDER, WindowFunction, apply_per_window, result_type
 from milepost.plans.journeys.profiles import DrivingProfile
 from milepost.reports import HOUR_S, has
 from milepost.sources.scratch import output_folder
+from milepost.sources.step_tables import StepTable
 from milepost.sources.tables import load_reports
-from milepost.sources.upserts import UpsertTable
-from milepost.streaming.change_logs import logged_partitions, pending_partitions
-from milepost.streaming.feeds import FOREVER_S, MARK, ReportFeed
+from milepost.streaming.feeds import ReportFeed
+from milepost.streaming.intake import Intake
 from milepost.streaming.replay import replay_reports
-from milepost.streaming.runs import Sink, StreamRun
+from milepost.streaming.runs import StreamRun
 
 
 def publish_per_window(
@@ -34,25 +32,13 @@ def publish_per_window(
     function: WindowFunction,
 ) -> DataFrame:
     """Add ``function``'s result for each key and closed window to a table, once; return it."""
-    if feed.lateness_s is not None:
-        raise ValueError("custom windows close on marks only, so the feed must have no lateness")
     needed = dict.fromkeys([*keys, *ROW_ORDER, *function.columns])
-    start = floor_to("time_s", window_s).alias("window_start")
-    kept = has(MARK) | (wanted & has("time_s"))
-    rows = feed.rows_and_marks().where(kept).select(*needed, start, MARK)
-    filed = Sink("rows", rows, f"{table_path}/rows", partition_by=("window_start", MARK))
-    schema = result_type(rows, keys, function).toDDL()
-    table = UpsertTable(feed.spark, table_path, schema, "window_start")
-
-    for catch_up in run.cycles():
-        stored = catch_up.append(filed, {"window_s": window_s})
-        # Marks are filed too, so one counts only when the rows before it have been committed.
-        last_closed = max(logged_partitions(stored, MARK), default=-FOREVER_S) - window_s
-        due = [s for s in pending_partitions(stored, "window_start", table) if s <= last_closed]
-        if due:
-            closed = stored.where(F.col("window_start").isin(due))
-            results = apply_per_window(closed, keys, window_s, function)
-            table.upsert(results, DataFrame.unionByName, due, touches=due)
+    rows = feed.rows().where(wanted & has("time_s")).select(*needed)
+    run.claim(feed.spark, {"results": table_path}, {"window_s": window_s, "keys": list(keys)})
+    table = StepTable(feed.spark, table_path, result_type(rows, keys, function).toDDL())
+    intake = Intake(feed, run, rows, window_s)
+    for span in intake.spans():
+        table.put(span.number, apply_per_window(intake.final_rows(span), keys, window_s, function))
     return table.read()
 
 

@@ -1,37 +1,33 @@
 """Feeds: folders into which report files keep arriving, and how their event time advances.
 
 A wrong clock or a straggler makes any guess about lateness lose data. So by default reports never
-move the watermark. Whoever fills the folder calls ``mark`` once everything before some time has
-been delivered, and ``close`` at the end of input. Each drops a tiny file among the data, which the
-stream meets in order. With ``lateness_s``, the reports that a job wants move the watermark as well,
-and those that arrive after their window has closed are dropped.
+move event time. Whoever fills the folder calls ``mark`` once everything before some time has been
+delivered. A job reads the mark first, then takes in every file that is there, and only then acts on
+the mark, which therefore cannot overtake its data. Jobs never write to a feed.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from milepost.functions.event_time import MID_SECOND_MS, STREAM_TIME, to_stream_time
-from milepost.sources import files
-from milepost.sources.lines import MARK_SUFFIX, READABLE, from_mark_file, line_columns, parse_lines
+from milepost.sources.journal import Journal
+from milepost.sources.lines import LISTING, line_columns
 from milepost.sources.tables import SCHEMAS
 
-MARK = "complete_before_s"
-MARK_PREFIX = "complete-before_"
 # Longer than any distance between two 32-bit times, and later than the end of any window.
 FOREVER_S = 2**33
 
 
 @dataclass(frozen=True)
 class Feed(ABC):
-    """A folder of files. Files, or whole subfolders, must appear in it atomically."""
+    """A folder of files. Files, or whole subfolders, must appear in it atomically.
+
+    With ``lateness_s``, the reports that a job wants move its event time as well, with that delay.
+    ``files_per_batch`` bounds a micro-batch.
+    """
 
     file_format: ClassVar[str]
 
@@ -43,66 +39,44 @@ class Feed(ABC):
     def __post_init__(self) -> None:
         if self.lateness_s is not None and self.lateness_s < 0:
             raise ValueError(f"lateness_s must not be negative, not {self.lateness_s}")
+        if self.files_per_batch is not None and self.files_per_batch < 1:
+            raise ValueError(f"files_per_batch must be at least 1, not {self.files_per_batch}")
 
     def mark(self, complete_before_s: int) -> None:
         """Promise that no report with an earlier time will be added. Repeating it is harmless."""
-        name = f"{MARK_PREFIX}{complete_before_s}{MARK_SUFFIX}"
-        if not files.exists(self.spark, f"{self.folder}/{name}"):
-            files.publish(self.spark, self.folder, name, self._one_row_file())
+        if complete_before_s > self.complete_before_s():
+            self._marks().append(min(complete_before_s, FOREVER_S))
 
     def close(self) -> None:
-        """Declare the end of input, which closes every window. Later reports would all be late."""
+        """Declare the end of input to all jobs. To end just one, give its run ``close``."""
         self.mark(FOREVER_S)
 
-    def rows(self) -> DataFrame:
-        """The stream of all rows, for jobs that need no event time."""
-        return self.rows_and_marks().where(~_is_mark()).drop(MARK)
+    def complete_before_s(self) -> int:
+        return self._marks().last(default=-FOREVER_S)
 
     @abstractmethod
-    def rows_and_marks(self) -> DataFrame:
-        """All rows and marks. ``MARK`` is null except on a mark."""
+    def rows(self) -> DataFrame:
+        """The stream of all rows."""
 
-    @abstractmethod
-    def _one_row_file(self) -> bytes:
-        """The content of a mark file. Only its name matters, but a stream sees rows, not files."""
+    def _marks(self) -> Journal:
+        # Spark's readers skip names that begin with an underscore.
+        return Journal(self.spark, f"{self.folder}/_marks")
 
     def _reader(self) -> DataStreamReader:
         # By default Spark ignores files that are a week older than the newest it has seen.
-        options = {"recursiveFileLookup": "true", "maxFileAge": f"{FOREVER_S}s"}
+        options = {**LISTING, "maxFileAge": f"{FOREVER_S}s"}
         if self.files_per_batch is not None:
             options["maxFilesPerTrigger"] = str(self.files_per_batch)
         return self.spark.readStream.format(self.file_format).options(**options)
 
-    def _on_event_time(self, rows_and_marks: DataFrame) -> DataFrame:
-        delay_s = FOREVER_S if self.lateness_s is None else self.lateness_s
-        time_s = F.coalesce(F.col(MARK) + delay_s, "time_s")
-        # The observation shows marks in the query's progress. Spark moves no filter past it, which
-        # also keeps later filters from dropping a mark before the watermark has seen it.
-        return (
-            rows_and_marks.withColumn(STREAM_TIME, to_stream_time(time_s))
-            .withWatermark(STREAM_TIME, f"{delay_s * 1000 + MID_SECOND_MS} milliseconds")
-            .observe("feed", F.max(MARK).alias(MARK))
-            .where(~_is_mark())
-            .drop(MARK)
-        )
-
 
 class TextFeed(Feed):
     """Text files of report lines. Its rows are ``file_name`` and ``raw_line``."""
 
     file_format = "text"
 
-    def timed_reports(self, fields: Sequence[str], wanted: Column, strict: bool) -> DataFrame:
-        """The watermarked ``wanted`` reports. Unreadable lines fail the job if ``strict``."""
-        parsed = parse_lines(self.rows_and_marks(), fields, strict)
-        kept = parsed.where(_is_mark() | (F.col(READABLE) & wanted))
-        return self._on_event_time(kept.select(*fields, MARK))
-
-    def rows_and_marks(self) -> DataFrame:
-        return self._reader().load(self.folder).select(*line_columns(), _mark_time())
-
-    def _one_row_file(self) -> bytes:
-        return b"0,0,0,0,0,0,0\n"
+    def rows(self) -> DataFrame:
+        return self._reader().load(self.folder).select(*line_columns())
 
 
 class ReportFeed(Feed):
@@ -110,27 +84,5 @@ class ReportFeed(Feed):
 
     file_format = "parquet"
 
-    def timed_reports(
-        self, wanted: Column, thin: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The watermarked ``wanted`` reports. ``thin`` may reduce them first, keeping each mark."""
-        kept = self.rows_and_marks().where(_is_mark() | wanted)
-        return self._on_event_time(thin(kept) if thin else kept)
-
-    def rows_and_marks(self) -> DataFrame:
-        reader = self._reader().schema(SCHEMAS["position_reports"])
-        return reader.load(self.folder).select("*", _mark_time())
-
-    def _one_row_file(self) -> bytes:
-        content = pa.BufferOutputStream()
-        pq.write_table(pa.table({"report_id": pa.nulls(1, pa.int64())}), content)
-        return content.getvalue().to_pybytes()
-
-
-def _mark_time() -> Column:
-    digits = F.regexp_extract("_metadata.file_name", f"^{MARK_PREFIX}(-?[0-9]+)", 1)
-    return F.when(from_mark_file(), digits.cast("long")).alias(MARK)
-
-
-def _is_mark() -> Column:
-    return F.col(MARK).isNotNull()
+    def rows(self) -> DataFrame:
+        return self._reader().schema(SCHEMAS["position_reports"]).load(self.folder)

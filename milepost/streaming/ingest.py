@@ -1,27 +1,23 @@
 """Load a live feed into stored tables: text into typed reports, and reports without resends."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.thinning import thin_locally
+from milepost.operators.joins import broadcast_if_small
 from milepost.plans.ingest.parsing import typed_reports
 from milepost.reports import FIELDS, REQUIRED_FIELDS, has
 from milepost.sources.lines import unreadable_lines
 from milepost.sources.scratch import output_folder
-from milepost.sources.tables import load, load_reports
+from milepost.sources.step_tables import StepTable
+from milepost.sources.tables import REPORT_COLUMNS, load, load_reports
 from milepost.streaming.feeds import ReportFeed, TextFeed
+from milepost.streaming.intake import Intake
 from milepost.streaming.replay import replay_lines, replay_reports
 from milepost.streaming.runs import Sink, StreamRun
 
 
-def quarantine_sinks(feed: TextFeed, fields: Sequence[str], path: str | None) -> list[Sink]:
-    """The sink for lines on which one of ``fields`` is unreadable; none without a path."""
-    return [Sink("quarantine", unreadable_lines(feed.rows(), fields), path)] if path else []
-
-
 def publish_typed_reports(
     feed: TextFeed, run: StreamRun, table_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -31,7 +27,8 @@ def publish_typed_reports(
     """
     reports = typed_reports(feed.rows(), strict=quarantine_path is None)
     table = Sink("reports", reports, table_path, partition_by=("hour_start",))
-    run.append_all([table, *quarantine_sinks(feed, REQUIRED_FIELDS, quarantine_path)])
+    refused = Sink("quarantine", unreadable_lines(feed.rows(), REQUIRED_FIELDS), quarantine_path)
+    run.follow(feed, *([table, refused] if quarantine_path else [table]))
     return table.read()
 
 
@@ -47,12 +44,24 @@ def summarise_table(reports: DataFrame) -> DataFrame:
 def publish_distinct_reports(feed: ReportFeed, run: StreamRun, output_path: str) -> DataFrame:
     """Append each distinct combination of the eight fields once.
 
-    A copy may come at any distance from its original, so nothing is ever forgotten: the state
-    grows with the feed, and is kept on disk.
+    A copy may come at any distance from its original, so nothing is ever forgotten. But it has the
+    same time, so new reports are compared only with the filed ones of the hours that they touch.
     """
-    reports = feed.rows().where(has("time_s", "vid")).select(*FIELDS)
-    distinct = thin_locally(reports, FIELDS, ["time_s"]).select(*FIELDS).dropDuplicates()
-    return run.append(Sink("distinct", distinct, output_path))
+    run.claim(feed.spark, {"distinct": output_path})
+    table = StepTable(feed.spark, output_path, REPORT_COLUMNS)
+    intake = Intake(feed, run, feed.rows().where(has("time_s", "vid")).select(*FIELDS))
+    for step in intake.steps():
+        new = intake.arrivals(step)
+        hours = new.agg(F.collect_set("hour")).first()[0]
+        earlier = intake.filed().where(F.col("hour").isin(hours) & (F.col("step") < step.number))
+        seconds = broadcast_if_small(new.select("time_s").distinct())
+        first_seen = (
+            new.unionByName(earlier.join(seconds, "time_s", "left_semi"))
+            .groupBy(*FIELDS)
+            .agg(F.min("step").alias("step"))
+        )
+        table.put(step.number, first_seen.where(F.col("step") == step.number))
+    return table.read()
 
 
 def stream_ingest_reports(

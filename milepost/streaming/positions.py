@@ -5,43 +5,39 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import hash_bucket
 from milepost.operators.thinning import WEIGHT, thin_locally
 from milepost.plans.tracks import READINGS
 from milepost.reports import has
 from milepost.sources.scratch import output_folder
+from milepost.sources.step_tables import KeyedTable
 from milepost.sources.tables import REPORT_COLUMNS, load_reports
-from milepost.sources.upserts import UpsertTable
-from milepost.streaming.change_logs import BATCH, change_log, pending_changes
 from milepost.streaming.feeds import ReportFeed
+from milepost.streaming.intake import LABELS, Intake
 from milepost.streaming.replay import replay_reports
 from milepost.streaming.runs import StreamRun
 
 RECENCY = ("time_s", "report_id")
-STORED_SCHEMA = f"report_id bigint, {REPORT_COLUMNS}, n_reports bigint, bucket bigint"
+STORED_SCHEMA = f"report_id bigint, {REPORT_COLUMNS}, n_reports bigint"
 
 
 def keep_positions(feed: ReportFeed, run: StreamRun, table_path: str) -> DataFrame:
     """Upsert the vehicles that have reported into the table, and return the table.
 
-    The table is the job's only state. The stream reduces each batch to the newest report and the
-    report count of every vehicle in it, and those are merged in. A late report is counted but
-    never displaces a newer one.
+    The stream reduces each batch to the newest report and the report count of every vehicle in it,
+    and only those rows are written. A late report is counted but never displaces a newer one.
     """
-    table = UpsertTable(feed.spark, table_path, STORED_SCHEMA, "bucket")
+    run.claim(feed.spark, {"positions": table_path})
+    table = position_table(feed.spark, table_path)
     newest = partial(thin_locally, keys=["vid"], order=RECENCY, highest=True)
     reports = feed.rows().where(has("vid", "time_s")).select("vid", *RECENCY, *READINGS)
-    changed = (
-        newest(newest(reports).repartition("vid"))
-        .withColumnRenamed(WEIGHT, "n_reports")
-        .withColumn("bucket", hash_bucket(run.partitions(feed.spark), "vid"))
-    )
-    for catch_up in run.cycles():
-        log = catch_up.append(change_log("changes", changed, f"{table_path}/changes"))
-        changes, batches = pending_changes(log, table)
-        if batches:
-            table.upsert(changes.drop(BATCH), _keep_newest, batches)
-    return table.read().select("vid", "report_id", "time_s", *READINGS, "n_reports")
+    intake = Intake(feed, run, newest(reports).withColumnRenamed(WEIGHT, "n_reports"))
+    for step in intake.steps():
+        table.upsert(step.number, intake.arrivals(step).drop(*LABELS))
+    return table.read()
+
+
+def position_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, STORED_SCHEMA, _keep_newest)
 
 
 def stream_latest_positions(
@@ -53,14 +49,8 @@ def stream_latest_positions(
     return replay_reports(load_reports(spark, data_dir), job, folder)
 
 
-def _keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(changes)
-        .repartition("bucket")
-        .groupBy("bucket", "vid")
-        .agg(
-            F.max(F.struct(*RECENCY, *READINGS)).alias("newest"),
-            F.sum("n_reports").alias("n_reports"),
-        )
-        .select("bucket", "vid", "newest.*", "n_reports")
-    )
+def _keep_newest(versions: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(*RECENCY, *READINGS)).alias("newest")
+    merged = versions.groupBy("vid").agg(newest, F.sum("n_reports").alias("n_reports"))
+    fields = (f"newest.{name}" for name in ("report_id", "time_s", *READINGS))
+    return merged.select("vid", *fields, "n_reports")

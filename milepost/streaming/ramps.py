@@ -2,20 +2,19 @@
 
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import hash_bucket, wide
-from milepost.functions.event_time import STREAM_TIME
-from milepost.operators.thinning import thin_locally
-from milepost.reports import EXIT_LANE, HOUR_S, is_complete, on_exit_lane, on_ramp
+from milepost.functions.arithmetic import wide
+from milepost.operators.preceding import with_highest_before
+from milepost.reports import HOUR_S, is_complete, on_exit_lane, on_ramp
 from milepost.sources.scratch import output_folder
+from milepost.sources.step_tables import StepTable
 from milepost.sources.tables import load_reports
-from milepost.streaming.feeds import MARK, ReportFeed
+from milepost.streaming.feeds import ReportFeed
+from milepost.streaming.intake import Intake
 from milepost.streaming.replay import replay_reports
-from milepost.streaming.runs import Sink, StreamRun
-from milepost.streaming.state import advance_state
+from milepost.streaming.runs import StreamRun
 
 JOURNEY = ["vid", "xway", "dir"]
 RAMP_FIELDS = [*JOURNEY, "time_s", "report_id", "lane", "seg"]
@@ -25,33 +24,44 @@ MATCH_SCHEMA = (
 
 
 def publish_ramp_matches(
-    feed: ReportFeed, run: StreamRun, output_path: str, within_s: int = HOUR_S, salts: int = 4
+    feed: ReportFeed, run: StreamRun, output_path: str, within_s: int = HOUR_S
 ) -> DataFrame:
     """Append each entry once its outcome is final: its first exit ``within_s``, or nulls.
 
-    A stream-stream join would pair every entry of a shared id with every one of its exits. This is
-    an as-of match instead, which is linear. Entries are spread over ``salts`` shards per vehicle
-    and carriageway, and exits, thinned to one per second, are shown to all of them.
+    Nothing is carried from step to step. The entries that may still be open are read again from
+    the last ``within_s`` of filed ramp reports.
     """
+    run.claim(feed.spark, {"matches": output_path}, {"within_s": within_s})
+    table = StepTable(feed.spark, output_path, MATCH_SCHEMA)
+    reports = feed.rows().where(is_complete() & on_ramp()).select(*RAMP_FIELDS)
+    intake = Intake(feed, run, reports, window_s=1)
+    for span in intake.spans():
+        decided_s = F.coalesce("exit_s", wide("entry_s") + within_s)
+        matches = match_entries(intake.final_rows(span, look_back_s=within_s), within_s)
+        table.put(span.number, matches.where(decided_s.between(span.since_s, span.until_s - 1)))
+    return table.read()
 
-    def without_resent_exits(rows: DataFrame) -> DataFrame:
-        entry_id = F.when(~on_exit_lane(), F.col("report_id")).alias("entry_id")
-        keys = [*JOURNEY, "time_s", "entry_id", MARK]
-        return thin_locally(rows.select(*RAMP_FIELDS, entry_id, MARK), keys, ["report_id"])
 
-    every_salt = F.sequence(wide(0), wide(salts - 1))
-    own_salt = F.array(hash_bucket(salts, "report_id"))
-    salt = F.explode(F.when(on_exit_lane(), every_salt).otherwise(own_salt)).alias("salt")
-    reports = feed.timed_reports(is_complete() & on_ramp(), without_resent_exits)
-    matches = advance_state(
-        reports.select(*RAMP_FIELDS, STREAM_TIME, salt),
-        run,
-        [*JOURNEY, "salt"],
-        partial(_match_entries, within_s=within_s),
-        MATCH_SCHEMA,
+def match_entries(ramp_reports: DataFrame, within_s: int) -> DataFrame:
+    """Each entry with its journey's next exit, if that comes ``within_s``.
+
+    A join would pair every entry of a shared id with every one of its exits. This is one pass
+    backwards in time instead, in which an entry comes before the exits of its own second.
+    """
+    rows = ramp_reports.withColumns({"ago_s": -wide("time_s"), "is_exit": on_exit_lane()})
+    soonest = F.struct("ago_s", F.bitwise_not("report_id").alias("precedence"), "time_s", "seg")
+    order = ["ago_s", "is_exit", "report_id"]
+    scanned = with_highest_before(rows, JOURNEY, order, F.when(F.col("is_exit"), soonest), "exit")
+    in_time = F.col("exit.time_s") <= wide("time_s") + within_s
+    return scanned.where(~F.col("is_exit")).select(
+        F.col("report_id").alias("entry_id"),
+        "vid",
+        "xway",
+        F.col("time_s").alias("entry_s"),
+        F.col("seg").alias("entry_seg"),
+        F.when(in_time, F.col("exit.time_s")).alias("exit_s"),
+        F.when(in_time, F.col("exit.seg")).alias("exit_seg"),
     )
-    parameters = {"within_s": within_s, "salts": salts}
-    return run.append(Sink("matches", matches, output_path), parameters=parameters)
 
 
 def stream_entry_exit_match(
@@ -61,26 +71,3 @@ def stream_entry_exit_match(
     folder = output_folder(spark, output_dir)
     job = partial(publish_ramp_matches, output_path=f"{folder}/matches")
     return replay_reports(load_reports(spark, data_dir), job, folder)
-
-
-def _match_entries(
-    held: pd.DataFrame, complete_before_s: int, within_s: int
-) -> tuple[pd.DataFrame, pd.DataFrame]:
-    held = held.sort_values(["time_s", "report_id"])
-    entries = held[held["lane"] != EXIT_LANE]
-    exits = held[held["lane"] == EXIT_LANE].drop_duplicates([*JOURNEY, "time_s"])
-    is_final = exits["time_s"] < complete_before_s
-    matched = pd.merge_asof(
-        entries.rename(columns={"report_id": "entry_id", "time_s": "entry_s", "seg": "entry_seg"}),
-        exits[is_final].rename(columns={"time_s": "exit_s", "seg": "exit_seg"}),
-        left_on="entry_s",
-        right_on="exit_s",
-        by=JOURNEY,
-        direction="forward",
-        tolerance=within_s,
-        allow_exact_matches=False,
-    ).astype({"exit_s": "Int32", "exit_seg": "Int32"})
-    decided = matched["exit_s"].notna() | (matched["entry_s"] + within_s < complete_before_s)
-    shown = ["entry_id", "vid", "xway", "entry_s", "entry_seg", "exit_s", "exit_seg"]
-    # A final exit can be forgotten: every entry that is still to come is later than it.
-    return matched.loc[decided, shown], pd.concat([entries[~decided.to_numpy()], exits[~is_final]])

@@ -7,9 +7,9 @@ is called again with the same folder.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from math import ceil, inf
 from typing import TypeVar
-from uuid import uuid4
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -34,9 +34,21 @@ MIN_WAVES = 2
 def replay_lines(
     lines: DataFrame, job: Callable[[TextFeed, StreamRun], Result], folder: str
 ) -> Result:
-    """Replay raw lines as text files in time order, so that none is late; then close the feed."""
-    feed = TextFeed(lines.sparkSession, f"{folder}/replay/feed", lateness_s=0)
+    """Replay raw lines as text files in time order, so that none is late, to their end."""
+    feed = TextFeed(lines.sparkSession, f"{folder}/replay/feed")
     waves = _in_time_order(lines.select(LINE), parse_int(F.substring_index(LINE, SEPARATOR, 1)))
+    return _replay(waves, feed, job, folder, mark=True, close=True)
+
+
+def replay_line_deliveries(
+    lines: DataFrame,
+    job: Callable[[TextFeed, StreamRun], Result],
+    folder: str,
+    lateness_s: int | None = None,
+) -> Result:
+    """Replay raw lines as they arrived, one delivery at a time, to the end of the input."""
+    feed = TextFeed(lines.sparkSession, f"{folder}/replay/feed", lateness_s)
+    waves = lines.select(LINE, F.col("delivery").alias("wave"))
     return _replay(waves, feed, job, folder, mark=False, close=True)
 
 
@@ -62,7 +74,7 @@ def replay_deliveries(
     folder: str,
     lateness_s: int | None = None,
 ) -> Result:
-    """Replay typed reports as they arrived, one delivery at a time, and then close the feed."""
+    """Replay typed reports as they arrived, one delivery at a time, to the end of the input."""
     feed = ReportFeed(reports.sparkSession, f"{folder}/replay/feed", lateness_s)
     waves = reports.withColumn("wave", F.col("delivery"))
     return _replay(waves, feed, job, folder, mark=False, close=True)
@@ -85,10 +97,9 @@ def _replay(
 ) -> Result:
     spark, waiting = feed.spark, f"{folder}/replay/waves"
     if not files.exists(spark, waiting):
-        draft = f"{waiting}-{uuid4().hex}"
-        rows.write.partitionBy("wave").format(feed.file_format).save(draft)
         files.make_folder(spark, feed.folder)
-        files.move(spark, draft, waiting)
+        writer = rows.write.partitionBy("wave").format(feed.file_format)
+        files.publish_folder(spark, waiting, writer.save)
     waves = files.list_partitions(spark, waiting, "wave")
 
     partitions = useful_partitions(spark, rows.count() // max(len(waves), 1))
@@ -101,6 +112,4 @@ def _replay(
         files.move(spark, f"{waiting}/wave={wave}", f"{feed.folder}/wave_{wave}")
         if mark and wave < FOREVER_S:
             feed.mark(wave)
-    if close:
-        feed.close()
-    return job(feed, run)
+    return job(feed, replace(run, close=close))

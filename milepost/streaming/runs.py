@@ -1,17 +1,18 @@
 """Run streams into file outputs exactly once, across stops and restarts."""
 
-import json
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from threading import Lock
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from milepost.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
+from milepost.session import session_settings
 from milepost.sources import files
+from milepost.sources.journal import Journal
+from milepost.streaming.feeds import FOREVER_S, Feed
 
 STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 # State lives off the heap, and only its changes are uploaded with each batch.
@@ -29,6 +30,7 @@ MOUNTED_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+KEEP_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1}
 FAILURE_CHECK_S = 5
 
 # A stream copies the session's settings as it starts, so only one may be starting at a time.
@@ -37,18 +39,17 @@ _starting = Lock()
 
 @dataclass(frozen=True)
 class Sink:
-    """A stream and the folder to which it is appended. ``name`` identifies its progress."""
+    """A stream and the Parquet table to which it is appended. ``name`` identifies its progress."""
 
     name: str
     rows: DataFrame
     path: str
-    file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         """What has been committed so far, without the files of a batch that was cut short."""
         reader = self.rows.sparkSession.read.schema(self.rows.schema.toNullable().toDDL())
-        return reader.format(self.file_format).load(self.path).select(*self.rows.columns)
+        return reader.parquet(self.path).select(*self.rows.columns)
 
 
 @dataclass(frozen=True)
@@ -56,36 +57,61 @@ class StreamRun:
     """Where a job keeps its progress and state: a folder that all executors share.
 
     By default a job catches up with its feed and returns, to be called again later. With
-    ``poll_s`` it keeps running, and looks for new files that often. ``settings`` apply to its
-    streams only.
+    ``poll_s`` it catches up that often, until the feed is closed. With ``close`` the input ends
+    here for this job alone, which closes all its windows. ``settings`` apply to its streams only.
     """
 
     checkpoint_dir: str
     poll_s: int | None = None
+    close: bool = False
     settings: Mapping[str, object] = field(default_factory=dict)
 
     def with_settings(self, settings: Mapping[str, object]) -> "StreamRun":
         return replace(self, settings={**self.settings, **settings})
 
-    def append(self, sink: Sink, parameters: Mapping[str, int] | None = None) -> DataFrame:
-        """Run one sink as ``append_all`` does, and return all that it holds."""
-        self.append_all([sink], parameters)
-        return sink.read()
-
-    def append_all(
-        self, sinks: Sequence[Sink], parameters: Mapping[str, int] | None = None
+    def claim(
+        self,
+        spark: SparkSession,
+        outputs: Mapping[str, str | None],
+        parameters: Mapping[str, object] | None = None,
     ) -> None:
-        """Run the sinks side by side. If one fails, the others are stopped.
+        """Record the job's outputs and parameters, or refuse them before anything has changed.
 
-        ``parameters`` give the state its meaning, so resuming with other values is refused.
+        Parameters give the state its meaning, so a job cannot resume with others. Nor can it move
+        an output, or take over one that exists.
         """
-        if not sinks:
-            raise ValueError("a streaming job needs at least one output")
-        spark = sinks[0].rows.sparkSession
-        self._claim_outputs(spark, sinks)
-        if parameters and (first := self._pin(spark, "parameters", parameters)) != parameters:
-            raise ValueError(f"{self.checkpoint_dir} belongs to a run with {first}")
+        journal = Journal(spark, f"{self.checkpoint_dir}/claims")
+        first = {"outputs": {}, "parameters": dict(parameters or {})}
+        claimed = journal.last(default=first)
+        if claimed["parameters"] != first["parameters"]:
+            raise ValueError(f"{self.checkpoint_dir} belongs to a run with {claimed['parameters']}")
+        given = {name: path.rstrip("/") for name, path in outputs.items() if path is not None}
+        if any(given.get(name, path) != path for name, path in claimed["outputs"].items()):
+            raise ValueError(f"{self.checkpoint_dir} belongs to a run with {claimed['outputs']}")
+        if new := {name: path for name, path in given.items() if name not in claimed["outputs"]}:
+            files.refuse_existing(spark, *new.values())
+            journal.append(claimed | {"outputs": claimed["outputs"] | new})
+        for path in given.values():
+            files.make_folder(spark, path)
+
+    def cycles(self, feed: Feed) -> Iterator[int]:
+        """Before each catch-up, the time before which the files now in the feed are complete."""
+        while True:
+            complete_before_s = FOREVER_S if self.close else feed.complete_before_s()
+            yield complete_before_s
+            if self.poll_s is None or complete_before_s == FOREVER_S:
+                return
+            time.sleep(self.poll_s)
 
+    def follow(self, feed: Feed, *sinks: Sink) -> None:
+        """Run a job that consists of nothing but these sinks, and needs no event time."""
+        self.claim(feed.spark, {sink.name: sink.path for sink in sinks})
+        for _ in self.cycles(feed):
+            self.catch_up(*sinks)
+
+    def catch_up(self, *sinks: Sink) -> list[StreamingQueryProgress]:
+        """Run sinks side by side over all that has arrived. If one fails, the others stop."""
+        spark = sinks[0].rows.sparkSession
         queries: list[StreamingQuery] = []
         try:
             with _starting, session_settings(spark, self._stream_settings(spark)):
@@ -97,51 +123,20 @@ class StreamRun:
         finally:
             for query in queries:
                 query.stop()
-
-    def cycles(self) -> Iterator["StreamRun"]:
-        """Catch-up runs for a job with several steps: just one, or one every ``poll_s``."""
-        catch_up = replace(self, poll_s=None)
-        yield catch_up
-        while self.poll_s is not None:
-            time.sleep(self.poll_s)
-            yield catch_up
-
-    def partitions(self, spark: SparkSession) -> int:
-        """The shuffle partitions at the job's first start, by which its state is laid out."""
-        current = int(self.settings.get(SHUFFLE_PARTITIONS, shuffle_partitions(spark)))
-        return self._pin(spark, "partitions", current)
-
-    def _claim_outputs(self, spark: SparkSession, sinks: Sequence[Sink]) -> None:
-        """Refuse another run's output: Spark would take its batches for ours, and skip them."""
-        new = [sink for sink in sinks if not files.exists(spark, self._progress(sink))]
-        files.refuse_existing(spark, *(sink.path for sink in new))
-        for sink in new:
-            files.make_folder(spark, self._progress(sink))
-
-    def _progress(self, sink: Sink) -> str:
-        return f"{self.checkpoint_dir}/{sink.name}"
+        return [batch for query in queries for batch in query.recentProgress]
 
     def _stream_settings(self, spark: SparkSession) -> dict[str, object]:
         mounted = MOUNTED_DEFAULTS if files.is_mounted(spark, self.checkpoint_dir) else {}
         defaults = (STATE_DEFAULTS | mounted).items()
         unset = {key: value for key, value in defaults if spark.conf.get(key, None) is None}
-        return {**unset, **self.settings}
-
-    def _pin(self, spark: SparkSession, name: str, value: Any) -> Any:
-        """Record ``value`` on the job's first start, and return the recorded one ever after."""
-        path = f"{self.checkpoint_dir}/{name}.json"
-        if files.exists(spark, path):
-            return json.loads(files.read_text(spark, path))
-        files.publish(spark, self.checkpoint_dir, f"{name}.json", json.dumps(value).encode())
-        return value
+        return {**unset, **KEEP_ALL_PROGRESS, **self.settings}
 
     def _start(self, sink: Sink) -> StreamingQuery:
-        writer = (
-            sink.rows.writeStream.format(sink.file_format)
+        return (
+            sink.rows.writeStream.format("parquet")
             .outputMode("append")
-            .option("checkpointLocation", self._progress(sink))
+            .option("checkpointLocation", f"{self.checkpoint_dir}/{sink.name}")
             .partitionBy(*sink.partition_by)
+            .trigger(availableNow=True)
+            .start(sink.path)
         )
-        if self.poll_s is None:
-            return writer.trigger(availableNow=True).start(sink.path)
-        return writer.trigger(processingTime=f"{self.poll_s} seconds").start(sink.path)

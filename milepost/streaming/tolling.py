@@ -1,87 +1,76 @@
 """Live congestion tolling: quote on entering a segment, charge on leaving it, keep balances.
 
-Each cycle has three steps, and each resumes from its own commits:
-
-1. Vehicle state turns final reports into a log of moves: entering, staying in and leaving segments.
-2. New entries and exits are priced from the traffic in that log, and added to the ledger.
-3. New charges in the ledger are added to the vehicles' accounts.
-
-The log only ever holds reports that event time has passed. So the minutes on which a price depends
-are complete when it is worked out, and a charge always equals its quote.
+Reports are worked on once event time has passed them, so the minutes on which a price depends are
+complete when it is quoted. A visit that is still open carries its quote along, and is charged that
+amount however long it lasts.
 """
 
 from dataclasses import asdict
 from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import hash_bucket
+from milepost.functions.arithmetic import difference, floor_div
+from milepost.operators.blocks import BLOCK
 from milepost.operators.joins import broadcast_if_small
+from milepost.operators.runs import collapse_runs
 from milepost.plans.journeys.pricing import Tariff, price_visits
-from milepost.plans.tracks import MAX_GAP_S, READINGS
-from milepost.reports import FIELDS, MINUTE_S, SEGMENT
-from milepost.sources.scratch import output_folder
-from milepost.sources.tables import REPORT_COLUMNS, load, load_reports
-from milepost.sources.upserts import UpsertTable
-from milepost.streaming.change_logs import BATCH, change_log, pending_changes
+from milepost.plans.tracks import MAX_GAP_S, TRACK, track_points
+from milepost.reports import FIELDS, MINUTE_S, SEGMENT, is_complete
+from milepost.sources.scratch import checkpointed, output_folder
+from milepost.sources.step_tables import KeyedTable, StepTable
+from milepost.sources.tables import load, load_reports
 from milepost.streaming.feeds import ReportFeed
+from milepost.streaming.intake import Intake, Span
 from milepost.streaming.replay import replay_reports
 from milepost.streaming.runs import StreamRun
-from milepost.streaming.state import advance_state, differs_from_previous, settle, track_reports
 
-ENTER, STAY, LEAVE = "enter", "stay", "leave"
-MOVE_SCHEMA = f"{REPORT_COLUMNS}, entered_s int, move string"
-LEDGER_SCHEMA = (
-    "vid bigint, entered_s int, kind string, time_s int, segment_id bigint, "
-    f"surcharge_cents bigint, waived boolean, toll_cents bigint, {BATCH} bigint"
+QUOTE_COLUMNS = "segment_id bigint, surcharge_cents bigint, waived boolean, toll_cents bigint"
+LEDGER_SCHEMA = f"vid bigint, entered_s int, kind string, time_s int, {QUOTE_COLUMNS}"
+VISIT_SCHEMA = (
+    f"vid bigint, xway bigint, dir int, seg int, entered_s int, time_s int, {QUOTE_COLUMNS}"
 )
-ACCOUNT_SCHEMA = "bucket bigint, vid bigint, n_charges bigint, balance_cents bigint"
+ACCOUNT_SCHEMA = "vid bigint, n_charges bigint, balance_cents bigint"
 
 
 class TollBooks:
     """The ledger of quotes and charges under ``path``, and the accounts that sum it up."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.ledger = UpsertTable(spark, f"{path}/ledger", LEDGER_SCHEMA, BATCH)
-        self.accounts = UpsertTable(spark, f"{path}/accounts", ACCOUNT_SCHEMA, "bucket")
-
-    def post(self, moves: DataFrame, segments: DataFrame, tariff: Tariff) -> None:
-        """Enter a quote for each new visit, and a charge of that amount, if any, when it ends."""
-        new_moves, batches = pending_changes(moves, self.ledger)
-        if not batches:
-            return
-        leaving = F.col("move") == LEAVE
-        needed_from = new_moves.agg(F.min("entered_s")).first()[0] - tariff.look_back_s - MINUTE_S
-        traffic = moves.where(~leaving & (F.col("time_s") >= needed_from))
-        entries = (
-            price_visits(new_moves.where(F.col("move") != STAY), traffic, segments, tariff)
-            .where(~leaving | (F.col("toll_cents") > 0))
-            .withColumn("kind", F.when(leaving, "charge").otherwise("quote"))
-            .drop("move", *READINGS)
-        )
-        self.ledger.upsert(entries, DataFrame.unionByName, batches, touches=batches)
-
-    def settle_accounts(self, buckets: int) -> None:
-        """Add the charges of the ledger batches that the accounts do not include yet."""
-        batches = set(self.ledger.last_commit().batches) - set(self.accounts.last_commit().batches)
-        if not batches:
-            return
-        charges = (
-            self.ledger.read(batches)
-            .where(F.col("kind") == "charge")
-            .groupBy(hash_bucket(buckets, "vid").alias("bucket"), "vid")
-            .agg(F.count("*").alias("n_charges"), F.sum("toll_cents").alias("balance_cents"))
-        )
-        self.accounts.upsert(charges, _add_to_accounts, batches)
+        self.ledger = StepTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
+        self.open_visits = StepTable(spark, f"{path}/open_visits", VISIT_SCHEMA)
+        self.accounts = KeyedTable(spark, f"{path}/accounts", ACCOUNT_SCHEMA, _add_up_accounts)
+
+    def post(self, span: Span, reports: DataFrame, segments: DataFrame, tariff: Tariff) -> None:
+        """Quote the visits that begin in ``span``, and charge those that are known to have ended.
+
+        ``reports`` must also cover the tariff's look-back before the span.
+        """
+        points = checkpointed(track_points(reports))
+        carried = self.open_visits.read([span.number - 1])
+        visits = checkpointed(_visits(points.where(F.col("time_s") >= span.since_s), carried, span))
+        is_new = F.col("entered_s") >= span.since_s
+        stored_quotes = carried.drop(*SEGMENT, "time_s")
+        continued = visits.where(~is_new).join(stored_quotes, ["vid", "entered_s"])
+        begun = price_visits(visits.where(is_new), points, segments, tariff)
+        quoted = begun.unionByName(continued)
+
+        is_due = ~F.col("is_open") & (F.col("toll_cents") > 0)
+        kinds = F.array_compact(F.array(F.when(is_new, "quote"), F.when(is_due, "charge")))
+        time_s = F.when(F.col("kind") == "quote", F.col("entered_s")).otherwise(F.col("time_s"))
+        entries = quoted.withColumn("kind", F.explode(kinds)).withColumn("time_s", time_s)
+        self.ledger.put(span.number, entries)
+        self.open_visits.put(span.number, quoted.where("is_open"))
+
+        charges = self.ledger.read([span.number]).where(F.col("kind") == "charge")
+        amounts = F.lit(1).alias("n_charges"), F.col("toll_cents").alias("balance_cents")
+        self.accounts.upsert(span.number, charges.select("vid", *amounts))
 
     def statements(self) -> DataFrame:
         """Every quote and charge, beside its vehicle's current ``balance_cents``."""
         balances = broadcast_if_small(self.accounts.read().select("vid", "balance_cents"))
-        entries = self.ledger.read().drop(BATCH)
-        return entries.join(balances, "vid", "left").fillna({"balance_cents": 0})
+        return self.ledger.read().join(balances, "vid", "left").fillna({"balance_cents": 0})
 
 
 def collect_tolls(
@@ -91,13 +80,12 @@ def collect_tolls(
 
     A visit ends when its vehicle reports from another segment, or falls silent.
     """
+    run.claim(feed.spark, {"books": path}, asdict(tariff))
     books = TollBooks(feed.spark, path)
-    reports = track_reports(feed, READINGS, entered_s=F.col("time_s"), logged=F.lit(0))
-    moves = advance_state(reports, run, ["vid"], _follow_visits, MOVE_SCHEMA)
-    log = change_log("moves", moves, f"{path}/moves")
-    for catch_up in run.cycles():
-        books.post(catch_up.append(log, parameters=asdict(tariff)), segments, tariff)
-        books.settle_accounts(run.partitions(feed.spark))
+    reports = feed.rows().where(is_complete()).select("report_id", *FIELDS)
+    intake = Intake(feed, run, reports, window_s=1)
+    for span in intake.spans():
+        books.post(span, intake.final_rows(span, tariff.look_back_s + MINUTE_S), segments, tariff)
     return books
 
 
@@ -111,20 +99,23 @@ def stream_congestion_tolling(
     return replay_reports(load_reports(spark, data_dir), job, folder).statements()
 
 
-def _follow_visits(held: pd.DataFrame, complete_before_s: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    track, waiting = settle(held, complete_before_s)
-    begins = (track["time_s"].diff() > MAX_GAP_S) | differs_from_previous(track, ["vid", *SEGMENT])
-    track = track.assign(entered_s=track.groupby(begins.cumsum())["entered_s"].transform("first"))
-    ends = begins.shift(-1, fill_value=True)
-    may_go_on = ~track.duplicated("vid", keep="last") & (
-        track["time_s"] + MAX_GAP_S >= complete_before_s
+def _visits(points: DataFrame, carried: DataFrame, span: Span) -> DataFrame:
+    """Stays in a segment, from ``entered_s`` to ``time_s``. One ``is_open`` if it may yet go on."""
+    stay = ["vid", *SEGMENT, "entered_s", "time_s", BLOCK]
+    stays = points.withColumn("entered_s", F.col("time_s")).select(*stay)
+    stays = stays.union(TRACK.assign(carried).select(*stay))
+    runs = collapse_runs(stays, TRACK, same=SEGMENT, max_gap=MAX_GAP_S, since="entered_s")
+    gaps_ago = floor_div(difference(span.until_s - 1, "run_end"), MAX_GAP_S)
+    is_last = F.col("run_end") == F.max("run_end").over(Window.partitionBy("vid", gaps_ago))
+    return runs.select(
+        "vid",
+        *SEGMENT,
+        F.col("run_start").alias("entered_s"),
+        F.col("run_end").alias("time_s"),
+        ((gaps_ago == 0) & is_last).alias("is_open"),
     )
-    reported = track.assign(move=np.where(begins, ENTER, STAY))[track["logged"] == 0]
-    moves = pd.concat([reported, track[ends & ~may_go_on].assign(move=LEAVE)])
-    kept = pd.concat([track[may_go_on].assign(logged=1), waiting])
-    return moves[[*FIELDS, "entered_s", "move"]], kept
 
 
-def _add_to_accounts(stored: DataFrame, charges: DataFrame) -> DataFrame:
+def _add_up_accounts(parts: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in ("n_charges", "balance_cents"))
-    return stored.unionByName(charges).repartition("bucket").groupBy("bucket", "vid").agg(*totals)
+    return parts.groupBy("vid").agg(*totals)

@@ -17,9 +17,10 @@ from milepost.plans.core.speeding import STANDARD_RULE
 from milepost.reports import HOUR_S, has
 from milepost.sources.scratch import output_folder
 from milepost.sources.tables import load_reports
+from milepost.streaming.aggregation import append_closed_windows
 from milepost.streaming.feeds import ReportFeed
 from milepost.streaming.replay import replay_deliveries, replay_reports
-from milepost.streaming.runs import Sink, StreamRun
+from milepost.streaming.runs import StreamRun
 
 # To allow for chained windows, Spark drops late rows by the watermark of one batch earlier. With a
 # single window this turns that off, so a report is late as soon as its hour has closed.
@@ -30,10 +31,13 @@ def publish_hourly_counts(
     feed: ReportFeed, run: StreamRun, output_path: str, exits_only: bool = True
 ) -> DataFrame:
     """Append each expressway's number of reports per hour, once, when the hour closes."""
-    wanted = is_exit_report() if exits_only else has("time_s", "xway")
-    counts = count_per_window(feed.timed_reports(wanted), HOUR_S, "xway")
-    sink = Sink("counts", _with_start(counts, "hour_start"), output_path)
-    return run.with_settings(EXACT_LATENESS).append(sink)
+    wanted = is_exit_report() if exits_only else has("xway")
+
+    def counts(reports: DataFrame) -> DataFrame:
+        return _with_start(count_per_window(reports, HOUR_S, "xway"), "hour_start")
+
+    run = run.with_settings(EXACT_LATENESS)
+    return append_closed_windows(feed, run, output_path, wanted & has("time_s"), counts, HOUR_S)
 
 
 def publish_windows(
@@ -42,10 +46,16 @@ def publish_windows(
     output_path: str,
     wanted: Column,
     aggregate: Callable[[DataFrame], DataFrame],
+    window_s: int,
 ) -> DataFrame:
     """Append the closed windows of any ``aggregate`` that groups by ``tumbling_window``."""
-    results = aggregate(feed.timed_reports(wanted & has("time_s")))
-    return run.append(Sink("windows", _with_start(results, "window_start"), output_path))
+
+    def results(reports: DataFrame) -> DataFrame:
+        return _with_start(aggregate(reports), "window_start")
+
+    return append_closed_windows(
+        feed, run, output_path, wanted & has("time_s"), results, window_s, {"window_s": window_s}
+    )
 
 
 def event_time_watermark(
@@ -92,6 +102,7 @@ def stream_stretch_averages(
         output_path=f"{folder}/averages",
         wanted=STANDARD_RULE.applies(),
         aggregate=partial(speeding.average_on_stretch, rule=STANDARD_RULE),
+        window_s=STANDARD_RULE.window_s,
     )
     return replay_reports(load_reports(spark, data_dir), job, folder)
 
@@ -111,6 +122,7 @@ def stream_hourly_fastest(
         output_path=f"{folder}/fastest",
         wanted=segment_speeds.in_segment(STANDARD_SEGMENT),
         aggregate=fastest,
+        window_s=HOUR_S,
     )
     return replay_reports(load_reports(spark, data_dir), job, folder)
 

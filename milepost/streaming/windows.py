@@ -11,9 +11,10 @@ from milepost.plans.cells import FIVE_MINUTES_S
 from milepost.reports import MINUTE_S, SEGMENT, is_plausible, is_through_traffic
 from milepost.sources.scratch import output_folder
 from milepost.sources.tables import load_reports
+from milepost.streaming.aggregation import append_closed_windows
 from milepost.streaming.feeds import ReportFeed
 from milepost.streaming.replay import replay_reports
-from milepost.streaming.runs import Sink, StreamRun
+from milepost.streaming.runs import StreamRun
 
 # Join a vehicle's reports into sessions before the shuffle, so that a hot id sends only a few rows.
 MERGE_SESSIONS_EARLY = {
@@ -29,19 +30,20 @@ def publish_sliding_speeds(
     every_s: int = MINUTE_S,
 ) -> DataFrame:
     """Append each segment's speeds over overlapping windows, once each, as they close."""
-    speeds = (
-        feed.timed_reports(is_through_traffic())
-        .groupBy(stream_window(window_s, every_s), *SEGMENT)
-        .agg(
+
+    def sliding_speeds(reports: DataFrame) -> DataFrame:
+        speeds = reports.groupBy(stream_window(window_s, every_s), *SEGMENT).agg(
             F.count("*").alias("n_reports"),
             truncated_mean("spd").alias("avg_speed"),
             F.min("spd").alias("min_speed"),
             F.max("spd").alias("max_speed"),
         )
-    )
-    shown = speeds.select(window_start(speeds).alias("window_start"), *speeds.columns[1:])
+        return speeds.select(window_start(speeds).alias("window_start"), *speeds.columns[1:])
+
     parameters = {"window_s": window_s, "every_s": every_s}
-    return run.append(Sink("speeds", shown, output_path), parameters=parameters)
+    return append_closed_windows(
+        feed, run, output_path, is_through_traffic(), sliding_speeds, every_s, parameters
+    )
 
 
 def publish_sessions(
@@ -50,20 +52,19 @@ def publish_sessions(
     """Append a summary of each driving session once its vehicle has been silent for too long."""
     # The extra millisecond lets a gap of exactly ``max_gap_s`` continue the session.
     session = F.session_window(STREAM_TIME, f"{max_gap_s * 1000 + 1} milliseconds")
-    sessions = (
-        feed.timed_reports(is_plausible())
-        .groupBy(session, "vid")
-        .agg(
+
+    def sessions(reports: DataFrame) -> DataFrame:
+        summaries = reports.groupBy(session, "vid").agg(
             F.min("time_s").alias("start_s"),
             F.max("time_s").alias("end_s"),
             F.count("*").alias("n_reports"),
             truncated_mean("spd").alias("avg_speed"),
             F.max("spd").alias("max_speed"),
         )
-        .drop("session_window")
-    )
-    sink = Sink("sessions", sessions, output_path)
-    return run.with_settings(MERGE_SESSIONS_EARLY).append(sink, {"max_gap_s": max_gap_s})
+        return summaries.drop("session_window")
+
+    run, parameters = run.with_settings(MERGE_SESSIONS_EARLY), {"max_gap_s": max_gap_s}
+    return append_closed_windows(feed, run, output_path, is_plausible(), sessions, 1, parameters)
 
 
 def stream_sliding_speeds(

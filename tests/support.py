@@ -79,8 +79,8 @@ def plan_of(frame):
 
 
 def lines_in(folder):
-    """The lines of a folder's data files, in the order of their names."""
-    paths = sorted(Path(folder).glob("part-*"))
+    """The lines of the data files in a folder and its steps, in the order of their names."""
+    paths = sorted([*Path(folder).glob("part-*"), *Path(folder).glob("step=*/part-*")])
     return [line for path in paths for line in path.read_text().splitlines()]
 
 

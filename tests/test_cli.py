@@ -70,8 +70,50 @@ def test_an_unreadable_line_is_named(milepost, capsys, tmp_path, mode):
 
 
 def test_without_an_output_the_result_is_shown(milepost, capsys):
+    milepost("exit-lane --input ~/in")
+    assert "n_reports" in capsys.readouterr().out
+
+
+def test_validate_names_every_bad_file_and_then_fails(milepost, capsys, tmp_path):
     milepost("validate --input ~/in")
-    assert "first_bad_line_id" in capsys.readouterr().out
+    folder = tmp_path / "in" / ("deep" * 30)
+    paths = [write_lines(folder / f"{n}.mark", ["1,2,3,0,4,0,5", "x"]) for n in range(30)]
+
+    with pytest.raises(SystemExit, match="1"):
+        milepost("validate --input ~/in")
+
+    printed = capsys.readouterr().out
+    assert all(printed.count(f"{path}:2: stops") == 3 for path in paths)
+
+
+@pytest.mark.parametrize("mode", ["", "--checkpoint ~/progress --close --files-per-batch 1"])
+def test_files_are_read_at_any_depth_and_under_any_name(spark, milepost, tmp_path, mode):
+    write_lines(tmp_path / "in" / "collector.mark", ["7200,1,60,8,4", example.BROKEN_LINE])
+    write_lines(tmp_path / "in" / "day2" / "b.txt", ["7201,1,60,8,4", example.BROKEN_LINE])
+
+    milepost(f"exit-lane --input ~/in --output ~/out --quarantine ~/bad {mode}")
+
+    assert sorted(lines_in(tmp_path / "out")) == [*example.EXIT_COUNTS, "7200,8,4,2"]
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == 2
+
+
+def test_a_stream_can_finish_a_single_file(milepost, tmp_path):
+    milepost("exit-lane --input ~/in/reports.csv --output ~/out --checkpoint ~/progress --close")
+    assert sorted(lines_in(tmp_path / "out")) == example.EXIT_COUNTS
+
+
+def test_closing_touches_neither_the_input_nor_other_jobs(milepost, tmp_path):
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(SystemExit):
+        milepost("exit-lane --input ~/in --output ~/in --checkpoint ~/refused --close")
+    assert set(tmp_path.rglob("*")) == before
+
+    milepost("exit-lane --input ~/in --output ~/closed --checkpoint ~/first --close")
+    milepost("exit-lane --input ~/in --output ~/open --checkpoint ~/second")
+
+    assert sorted(lines_in(tmp_path / "closed")) == example.EXIT_COUNTS
+    assert lines_in(tmp_path / "open") == []
+    assert [path.name for path in (tmp_path / "in").iterdir()] == ["reports.csv"]
 
 
 def test_ready_made_jobs_are_listed_and_run(spark, milepost, capsys, odd_dir, tmp_path):

@@ -16,8 +16,10 @@ from milepost.plans.ingest.replay_files import read_replay_files, write_replay_f
 from milepost.reports import FIELDS
 from milepost.session import session_settings
 from milepost.sources import files
+from milepost.sources.journal import Journal
 from milepost.sources.lines import read_lines
 from milepost.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
+from milepost.sources.step_tables import KeyedTable
 from milepost.sources.tables import load, load_reports
 from tests.support import Report, assert_rows, lines_in, rows_of, run_on_views, table
 
@@ -129,6 +131,40 @@ def test_a_late_report_amends_its_hour_and_leaves_the_others_alone(spark, tmp_pa
     assert_rows(speeds.read(), [(0, 5, 1, 7, 3, 40, 1), (3600, 5, 1, 0, 1, 80, 0)])
 
 
+def test_a_keyed_table_stays_small_over_fifty_steps(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def open_table():
+        return KeyedTable(spark, str(tmp_path), "key bigint, n bigint", add_up)
+
+    def change(step):
+        return spark.range(1, numPartitions=1).selectExpr(f"{step % 2}L AS key", "1L AS n")
+
+    open_table().upsert(1, change(1))
+    running = open_table()
+    for step in [*range(1, 51), 50]:
+        running.upsert(step, change(step))
+        assert len(running.read(step).inputFiles()) <= 17
+
+    assert_rows(open_table().read(), [(0, 25), (1, 25)])
+    assert files.list_partitions(spark, str(tmp_path), "step") == [1, 16, 32, 48, 49, 50]
+    assert running.unused_folders() == [f"{tmp_path}/step=1"]
+
+
+def test_a_journal_finds_its_end_without_looking_at_every_entry(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(70):
+        assert (journal.length(), journal.last(default=-1)) == (number, number - 1)
+        journal.append(number)
+
+    with patch.object(files, "exists", wraps=files.exists) as probe:
+        journal.last()
+    assert probe.call_count <= 14
+    with pytest.raises(FileExistsError):
+        journal.append("taken", 70)
+
+
 def test_a_busy_hour_is_exported_to_several_files_in_order_that_parse_back(spark, tmp_path):
     reports = [Report(n, n * 7919 % 900, vid=-n, pos=n or None) for n in range(2000)]
     frame, path = table(spark, "position_reports", reports), f"{tmp_path}/replay"

@@ -1,10 +1,12 @@
 """When streams publish, and that stops, restarts and the order of arrival change nothing."""
 
+import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 from random import Random
-from time import monotonic, sleep
+from time import sleep
 from unittest.mock import DEFAULT, Mock, patch
 from uuid import uuid4
 
@@ -17,9 +19,12 @@ from milepost.plans.core.speeding import SpeedingRule
 from milepost.plans.journeys.profiles import DrivingProfile
 from milepost.reports import has
 from milepost.session import SHUFFLE_PARTITIONS, session_settings
+from milepost.sources import files
 from milepost.streaming import alerts, core_jobs, ingest, positions, ramps, watermarks, windows
+from milepost.streaming.aggregation import Clock
 from milepost.streaming.custom_windows import publish_per_window
 from milepost.streaming.feeds import ReportFeed, TextFeed
+from milepost.streaming.intake import late_rows
 from milepost.streaming.runs import StreamRun
 from tests import worked_example as example
 from tests.support import Report, arrow_table, assert_rows, lines_in, run_sql, write_lines
@@ -48,11 +53,12 @@ def out(tmp_path):
 
 
 def send(feed, rows):
-    path = Path(feed.folder, uuid4().hex)
+    path = Path(feed.folder, f"_{uuid4().hex}")
     if isinstance(feed, TextFeed):
         write_lines(path, rows)
     else:
         pq.write_table(arrow_table("position_reports", rows), path)
+    path.rename(path.with_name(path.name[1:]))
 
 
 def test_core_jobs_publish_each_window_once_across_restarts(spark, inbox, run, tmp_path):
@@ -128,6 +134,9 @@ def test_a_report_is_dropped_exactly_when_its_hour_has_closed(spark, inbox, run,
     deliver(1, 3600)
     feed.close()
     assert_rows(deliver(), [(-3600, 0, -5, 1), (0, 0, 5, 2), (3600, 0, 3600, 3)])
+    assert Clock.of(spark, run).n_late == 1
+    deliver(7200, 7201)
+    assert Clock.of(spark, run).n_late == 3
 
 
 def test_a_session_stays_open_while_a_report_could_still_continue_it(spark, inbox, run, out):
@@ -154,7 +163,7 @@ def test_a_stop_is_announced_once_as_soon_as_its_fourth_report_is_final(spark, i
     assert_rows(deliver(90, 120, 150, 180), [(0, 61)])
 
 
-def test_a_report_that_breaks_a_mark_is_dropped_and_does_not_disturb_a_stop(spark, inbox, run, out):
+def test_a_report_that_breaks_a_mark_is_set_aside_and_disturbs_no_stop(spark, inbox, run, out):
     feed = ReportFeed(spark, inbox)
     send(feed, [Report(1, 0), Report(2, 30), Report(3, 60)])
     feed.mark(90)
@@ -164,6 +173,7 @@ def test_a_report_that_breaks_a_mark_is_dropped_and_does_not_disturb_a_stop(spar
     feed.close()
 
     assert_rows(alerts.publish_stop_alerts(feed, run, out).select("since_s", "alert_s"), [(0, 90)])
+    assert_rows(late_rows(spark, run).select("report_id", "time_s"), [(4, 89)])
 
 
 def test_an_entry_waits_exactly_an_hour_for_its_exit(spark, inbox, run, out):
@@ -223,11 +233,12 @@ def test_shuffled_arrival_and_a_crash_change_nothing(
     feed.mark(3700)
     job(feed, run, out)
 
-    # As if the job had died after writing its last batch, but before noting that it had.
+    # As if the job had died after writing its last batch and step, but before noting that it had.
     resumed = StreamRun(shutil.copytree(run.checkpoint_dir, f"{tmp_path}/crashed"))
-    last_commit = max(Path(resumed.checkpoint_dir).glob("*/commits/[0-9]"))
-    for path in last_commit.parent.glob(f"*{last_commit.name}*"):
-        path.unlink()
+    for notes in ("*/commits/[0-9]", "steps/done/*.json"):
+        for last in sorted(Path(resumed.checkpoint_dir).glob(notes))[-1:]:
+            for path in last.parent.glob(f"*{last.name}*"):
+                path.unlink()
     send(feed, [r for r in reports[1::2] if (r.time_s or 0) >= 3700])
     feed.close()
     with session_settings(spark, {SHUFFLE_PARTITIONS: 3}):
@@ -236,27 +247,119 @@ def test_shuffled_arrival_and_a_crash_change_nothing(
     assert_rows(result, run_sql(odd_dir, equivalent_sql(replayed))[1])
 
 
-def test_a_polling_job_keeps_running_and_picks_up_new_files(spark, inbox, out, tmp_path):
+def test_a_polling_job_picks_up_new_files_until_the_feed_is_closed(spark, inbox, out, tmp_path):
     feed = TextFeed(spark, inbox)
-    send(feed, example.LINES)
+    send(feed, example.LINES[::2])
     polling = StreamRun(f"{tmp_path}/checkpoint", poll_s=1)
 
-    def wait_until(condition):
-        deadline = monotonic() + 120
-        while not condition() and not running.done() and monotonic() < deadline:
-            sleep(0.2)
-
     with ThreadPoolExecutor(1) as background:
         running = background.submit(core_jobs.publish_exit_counts, feed, polling, out)
         try:
-            wait_until(lambda: Path(out, "_spark_metadata", "0").exists())
-            feed.close()
-            wait_until(lambda: Path(polling.checkpoint_dir, "counts", "commits", "2").exists())
+            while not Path(polling.checkpoint_dir, "steps", "done").exists() and not running.done():
+                sleep(0.2)
+            send(feed, example.LINES[1::2])
         finally:
-            for query in spark.streams.active:
-                query.stop()
+            feed.close()
 
     assert running.result().count() == len(example.EXIT_COUNTS)
+    assert sorted(lines_in(out)) == example.EXIT_COUNTS
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1, 2])
+@pytest.mark.parametrize("feed_type", [TextFeed, ReportFeed])
+def test_a_mark_never_overtakes_its_files(spark, inbox, run, out, feed_type, files_per_batch):
+    feed, is_text = feed_type(spark, inbox, files_per_batch=files_per_batch), feed_type is TextFeed
+    for number in range(12):
+        send(feed, [f"{number},1,60,0,4" if is_text else Report(number, number, lane=4)])
+    feed.close()
+    for path in Path(inbox).rglob("*"):
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+
+    job = core_jobs.publish_exit_counts if is_text else watermarks.publish_hourly_counts
+    assert_rows(job(feed, run, out).select("n_reports"), [(12,)])
+
+
+def test_every_line_is_read_once_and_accounted_for(spark, inbox, run, tmp_path):
+    feed = TextFeed(spark, inbox, lateness_s=0)
+    exits, speeders, speeds, fastest, aside, accounts = (f"{tmp_path}/{n}" for n in range(6))
+    jobs = [
+        core_jobs.exit_lane_job(exits),
+        core_jobs.speeding_job(example.RULE, speeders),
+        core_jobs.segment_job(example.SEGMENT, speeds, fastest),
+    ]
+    late_exit, progress, catch_up = "3599,x,60,0,4", [], StreamRun.catch_up
+
+    with patch.object(StreamRun, "catch_up", lambda *given: progress.extend(catch_up(*given))):
+        write_lines(Path(inbox, "delivery_1", "a"), example.LINES)
+        core_jobs.publish_jobs(feed, run, jobs, aside, accounts)
+        write_lines(Path(inbox, "delivery_2", "a"), [late_exit])
+        core_jobs.publish_jobs(feed, replace(run, close=True), jobs, aside, accounts)
+
+    assert sum(batch.numInputRows for batch in progress) == len(example.LINES) + 1
+    published = [sorted(lines_in(path)) for path in (exits, speeders, speeds, fastest)]
+    assert published == [example.EXIT_COUNTS, example.SPEEDERS, example.SPEEDS, example.FASTEST]
+    outcomes = [("exit_lane", "late"), ("speeding", "bad"), ("segment", "bad")]
+    assert_rows(
+        spark.read.parquet(aside).select("job", "outcome", "raw_line"),
+        [(*outcome, late_exit) for outcome in outcomes],
+    )
+    assert_rows(
+        core_jobs.read_accounts(spark, accounts),
+        [
+            (1, "exit_lane", 0, 10, 0, 6),
+            (1, "speeding", 0, 5, 0, 11),
+            (1, "segment", 0, 6, 0, 10),
+            (2, "exit_lane", 0, 0, 1, 0),
+            (2, "speeding", 1, 0, 0, 0),
+            (2, "segment", 1, 0, 0, 0),
+        ],
+    )
+
+
+def test_a_stop_between_two_outputs_loses_and_repeats_nothing(spark, inbox, run, tmp_path):
+    feed, paths = TextFeed(spark, inbox), (f"{tmp_path}/speeds", f"{tmp_path}/fastest")
+    send(feed, example.LINES[:-2])
+    feed.mark(3600)
+    stopping = Mock(wraps=files.publish_folder, side_effect=[DEFAULT, KeyboardInterrupt])
+    with patch.object(files, "publish_folder", stopping), pytest.raises(KeyboardInterrupt):
+        core_jobs.publish_segment_speeds(feed, run, example.SEGMENT, *paths)
+
+    send(feed, example.LINES[-2:])
+    core_jobs.publish_segment_speeds(feed, replace(run, close=True), example.SEGMENT, *paths)
+
+    assert [sorted(lines_in(path)) for path in paths] == [example.SPEEDS, example.FASTEST]
+
+
+def stored_rows(folder):
+    """How many rows all Parquet files below ``folder`` hold, whether in use or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("marked", [False, True], ids=["waiting", "settled"])
+def test_a_few_reports_on_a_large_backlog_write_only_a_few_rows(
+    spark, inbox, run, out, tmp_path, marked
+):
+    feed = ReportFeed(spark, inbox)
+
+    def deliver(count, time_s):
+        send(feed, [Report(time_s + vid, time_s, vid) for vid in range(count)])
+        if marked:
+            feed.mark(time_s + 1)
+        alerts.publish_stop_alerts(feed, run, out)
+        return stored_rows(tmp_path)
+
+    backlog = deliver(50_000, 0)
+    assert deliver(200, 100_000) - backlog == (400 if marked else 200)
+
+
+def test_an_upsert_writes_only_the_vehicles_that_reported(spark, inbox, run, out):
+    feed = ReportFeed(spark, inbox)
+    for time_s, count in ((0, 5000), (9000, 20)):
+        send(feed, [Report(time_s + vid, time_s, vid) for vid in range(count)])
+        table = positions.keep_positions(feed, run, out)
+
+    assert stored_rows(out) == 5020
+    assert_rows(table.groupBy("time_s", "n_reports").count(), [(0, 1, 4980), (9000, 2, 20)])
 
 
 def test_a_stopped_replay_goes_on_where_it_was(spark, odd_dir, tmp_path):
