@@ -73,10 +73,10 @@ class NearCopyRule:
 def group_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``class_size`` and ``kept``.
 
-    A class is named by its lowest id, which is the one kept. Words are separated by ASCII white
-    space and compared in lower case. A text with fewer words than a shingle is linked only to texts
-    with the same words; null, empty and blank texts are one class. Rows that share an id are one
-    document, the one with the greatest text.
+    A class is named by its lowest id, which is the one kept. Words are compared in lower case and
+    separated by ASCII white space and punctuation, unless a text has nothing else. A text with
+    fewer words than a shingle is linked only to texts with the same words; null, empty and blank
+    texts are one class. Rows that share an id are one document, the one with the greatest text.
     """
     docs = one_row_per_id(texts(docs))
     sketches = staged(docs.mapInArrow(lambda batches: _sketch(batches, rule), SKETCH_SCHEMA))

@@ -1,5 +1,7 @@
 """Texts as sequences of word shingles: their Order MinHash sketches, and their alignment."""
 
+from string import punctuation
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -9,11 +11,13 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Hash values that are held at once while a text is sketched.
 SKETCH_CELLS = 2**20
 STRIP_COLUMNS = 128
+PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 
 def shingle_hashes(text: str, width: int) -> np.ndarray:
     """A hash of each run of ``width`` lower-cased words, in order. A shorter text is one run."""
-    words = text.lower().encode().split()
+    lowered = text.lower().encode()
+    words = lowered.translate(PUNCTUATION_TO_SPACE).split() or lowered.split()
     hashes = np.zeros(max(len(words), width), np.uint64)
     hashes[: len(words)] = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     count = len(hashes) - width + 1

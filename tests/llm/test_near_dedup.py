@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -25,7 +26,7 @@ def brute_force(rows):
     """Classes from aligning every pair of texts that shares enough shingles to stand a chance."""
     shingles = {}
     for doc_id, text in rows:
-        words = (text or "").lower().split()
+        words = re.findall(r"[^\W_]+", (text or "").lower())
         shingles[doc_id] = [hash(tuple(words[i : i + 5])) for i in range(max(len(words) - 4, 1))]
     sets = {doc_id: set(own) for doc_id, own in shingles.items()}
     labels = {doc_id: doc_id for doc_id in shingles}
@@ -98,14 +99,14 @@ def test_the_threshold_is_inclusive(spark):
 def test_odd_rows_and_very_long_texts(spark):
     book = prose(1, 150_000)
     other_ending = book[: len(book) // 2] + prose(2, 75_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "two birds")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two,\tWORDS!"), (6, "two birds")]
     rows += [(7, book), (8, edited(book, 1, 300)), (9, other_ending), (10, "la " * 9000)]
-    rows += [(11, "la " * 8500), (6, "two birds"), (None, "no id")]
+    rows += [(11, "la " * 8500), (6, "two birds"), (None, "no id"), (12, "?!"), (13, "...")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_copies(docs)
 
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 6, 7, 9, 10]
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 6, 7, 9, 10, 12, 13]
 
 
 def test_a_hot_group_of_near_copies_is_one_class(spark):
