@@ -59,7 +59,8 @@ def test_caps_null_sources_and_odd_rows(spark, any_limits):
     shapes = [("Z", 10), ("a", 200_000), ("a", 3), ("b", 0), ("é", 9000), ("😀", 77), ("\uffee", 1)]
     shapes += [(None, 40_000), ("", 5)]
     rows = [(i, numbered_words(i, size), None, source) for i, (source, size) in enumerate(shapes)]
-    rows += [(20, None, None, "a"), (21, " \t\r\n\x0b\x0c", None, "a"), (22, "a\u00a0b c", None, "a")]
+    rows += [(20, None, None, "a"), (21, " \t\r\n\x0b\x0c", None, "a")]
+    rows += [(22, "a\u00a0b c", None, "a")]
     docs = with_clashing_columns(documents(spark, [*rows, rows[0], (None, "no id")]))
     assert_meets_targets(mix_sources(docs, Recipe(shard_blocks=4)).usage(), rows)
 
