@@ -25,6 +25,7 @@ CUES = ("licen", "copyright", "rights", "permission", "redistribut", "public dom
 # Cue lines this close together are one header, which also takes in as many lines after the last.
 HEADER_GAP = 4
 WORD = re.compile(r"[^\W\d_]+|\d+(?:\.[1-9]\d*)?")
+SENTENCE_END = re.compile(r"[.!?]\s+")
 ZERO_MINOR_VERSION = re.compile(r"(?<=\d)\.0\b")
 
 
@@ -45,18 +46,20 @@ def scan_licenses(
     matcher = TemplateMatcher(templates, min_similarity)
 
     @F.arrow_udf("license string, similarity double")
-    def match(texts: pa.Array) -> pa.Array:
+    def match(texts: pa.Array, as_a_whole: pa.Array) -> pa.Array:
         fields = pa.struct({"license": pa.string(), "similarity": pa.float64()})
-        return pa.array([matcher.best_match(text.as_py()) for text in texts], fields)
+        contents = (text.as_py() for text in texts)
+        return pa.array(map(matcher.best_match, contents, as_a_whole.to_pylist()), fields)
 
     parts = F.array_remove(F.split(F.col("path").cast("string"), "/"), "")
+    is_license_file = F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE)
     scanned = staged(
         files.select(
             "doc_id",
             F.col("path").cast("string"),
             F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("directory"),
-            F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE).alias("is_license_file"),
-            match(text_or_empty()).alias("match"),
+            is_license_file.alias("is_license_file"),
+            match(text_or_empty(), is_license_file).alias("match"),
         )
     )
     own = F.coalesce("match.license", F.when(F.col("is_license_file"), UNRECOGNISED))
@@ -122,11 +125,12 @@ class TemplateMatcher:
             for term, weight in self._vector(text).items():
                 self._postings[term].append((number, weight))
 
-    def best_match(self, text: str) -> tuple[str | None, float | None]:
+    def best_match(self, text: str, as_a_whole: bool = False) -> tuple[str | None, float | None]:
         """The licence that some passage resembles most, with that cosine. Ties go by name."""
+        passages = {*_passages(text), text if as_a_whole else ""}
         matches = [
             (name == NOTHING_GRANTED, -similarity, name)
-            for passage in set(_passages(text))
+            for passage in passages
             for name, similarity in self.similarities(passage)
             if similarity >= self._min_similarity
         ]
@@ -157,7 +161,7 @@ def _terms(text: str) -> Counter[str]:
 
 
 def _passages(text: str) -> Iterator[str]:
-    """Each line with a cue, each header made of such lines, and each paragraph of a header."""
+    """Each line and sentence with a cue, each header made of such lines, and its paragraphs."""
     text = text.lower()
     cues = [cue for cue in CUES if cue in text]
     lines = text.split("\n") if cues else []
@@ -165,6 +169,7 @@ def _passages(text: str) -> Iterator[str]:
     for number, line in enumerate(lines):
         if any(cue in line for cue in cues):
             yield line
+            yield from (part for part in SENTENCE_END.split(line) if any(c in part for c in cues))
             if not headers or number - headers[-1][-1] > HEADER_GAP:
                 headers.append([])
             headers[-1].append(number)

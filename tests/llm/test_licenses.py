@@ -42,6 +42,17 @@ def test_prose_states_no_licence(text):
     assert MATCHER.best_match(text) == (None, None)
 
 
+def test_a_notice_is_found_in_the_middle_of_a_long_line():
+    assert MATCHER.best_match(f"{prose(1, 500)}. {GPL} {prose(2, 500)}")[0] == "GPL-3.0"
+
+
+def test_a_licence_file_is_compared_as_a_whole_with_templates_of_ones_own(spark):
+    terms = "Do what you like with this.\nJust buy the author a lemonade if you meet."
+    tree = file_tree(spark, [(1, "LICENSE", terms.upper()), (2, "a.py", "pass")])
+    result = scan_licenses(tree, [*TEMPLATES, ("Lemonade", terms)])
+    assert_rows(result.select("license", "similarity"), [("Lemonade", 1.0)] * 2)
+
+
 def test_the_notices_in_the_sample_corpus_are_found(spark, large_sample_dir):
     expected = [
         (row["doc_id"], next((name for line, name in NOTICES.items() if line in row["text"]), None))
