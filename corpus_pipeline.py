@@ -6,13 +6,14 @@ returns the columns that it was given, including extra ones, and an empty table
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.llm.corpus import load_documents, staged
 from milepost.llm.exact_dedup import drop_exact_copies
 from milepost.llm.language import drop_unidentified, train_language_model
 from milepost.llm.mixing import mix_sources
 from milepost.llm.near_dedup import drop_near_copies
-from milepost.llm.queries import packing_report
+from milepost.llm.packing import cut_into_pieces, pack_pieces
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated ones again, in sequences of 2048 tokens."""
-    return packing_report(docs)
+    """Place the pieces of every row, repeated ones again, in sequences of 2048 tokens.
+
+    Each piece comes with its ``ids`` and their checksum; ``assemble_sequences`` joins them up.
+    """
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(cut_into_pieces(docs)).select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [

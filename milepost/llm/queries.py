@@ -73,12 +73,8 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_report(load_documents(spark, data_dir))
-
-
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack ``docs``, with a checksum in the place of each piece's ids."""
-    return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = cut_into_pieces(load_documents(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
