@@ -9,7 +9,7 @@ of its lengths fall. The work depends on the capacity, not on the number of piec
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -19,11 +19,13 @@ Configuration = tuple[int, ...]
 SWEEPS = 12
 # The fraction by which a length's price falls when one such share of it is covered. The program is
 # solved once for each rate, from the prices that the run before has learned.
-LEARNING_RATES = (0.04, 0.015, 0.005)
+LEARNING_RATES = (0.04, 0.02, 0.01, 0.005, 0.0025)
 # A length that is covered this many times over is no longer offered, which bounds the steps.
 MOST_COVER = 4
-# Prices start at length ** CONVEXITY. Just above one, it saves short pieces for filling gaps.
+# Prices start at a power of the length just above one, which saves short pieces for filling gaps.
+# That matters more for the few pieces that rounding leaves over.
 CONVEXITY = 1.002
+LEFTOVER_CONVEXITY = 1.05
 # Pricing may miss the dearest configuration by this fraction.
 TOLERANCE = 0.0004
 
@@ -32,14 +34,21 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Confi
     """How many sequences to make of each configuration, so that they hold exactly ``histogram``."""
     if any(not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"every length must be from 1 to {capacity}")
-    return round_solution(solve_relaxation(histogram, capacity), histogram, capacity)
+    fewest_possible = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = []
+    for amounts in solve_relaxation(histogram, capacity):
+        plans.append(round_solution(amounts, histogram, capacity))
+        if plans[-1].total() == fewest_possible:
+            break
+    return min(plans, key=Counter.total)
 
 
-def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
-    """Fractional amounts of configurations that cover every length."""
-    prices = _opening_prices(histogram, capacity)
-    covers = (_cover(histogram, capacity, prices, rate) for rate in LEARNING_RATES)
-    return min(covers, key=Counter.total)
+def solve_relaxation(
+    histogram: Mapping[int, int], capacity: int
+) -> Iterator[Counter[Configuration]]:
+    """For each learning rate in turn, fractional amounts that cover every length."""
+    prices = _opening_prices(histogram, capacity, CONVEXITY)
+    return (_cover(histogram, capacity, prices, rate) for rate in LEARNING_RATES)
 
 
 def _cover(
@@ -81,7 +90,7 @@ def round_solution(
     for configuration in sorted(amounts, reverse=True):
         make(Counter(configuration), amounts[configuration] + 1e-6)
 
-    knapsack = Knapsack(_opening_prices(left, capacity))
+    knapsack = Knapsack(_opening_prices(left, capacity, LEFTOVER_CONVEXITY))
     for length in sorted(left, reverse=True):
         while left[length]:
             pieces, room, wanted = Counter(), capacity, [length]
@@ -146,10 +155,10 @@ class Knapsack:
         return room - rest if worth[rest] > 0 else 0
 
 
-def _opening_prices(histogram: Mapping[int, int], capacity: int) -> np.ndarray:
+def _opening_prices(histogram: Mapping[int, int], capacity: int, convexity: float) -> np.ndarray:
     prices = np.full(capacity + 1, -np.inf)
     present = [length for length, count in histogram.items() if count]
-    prices[present] = np.power(present, CONVEXITY)
+    prices[present] = np.power(present, convexity)
     return prices
 
 

@@ -48,7 +48,7 @@ def test_a_plan_holds_exactly_the_histogram(histogram):
 def test_the_program_beats_best_fit_decreasing_on_its_worst_case():
     # Longest first makes 11,000 sequences of these, where 9,000 are enough.
     histogram = {51: 6000, 27: 6000, 26: 6000, 23: 12000}
-    assert solve_relaxation(histogram, 100).total() < 9000 * 1.1
+    assert min(map(Counter.total, solve_relaxation(histogram, 100))) < 9000 * 1.1
     assert plan_sequences(histogram, 100).total() < 9000 * 1.02
 
 
