@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ END_ID = 0
 ID_LISTS = pa.list_(pa.int32())
 REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 256
+BLANKS = " \n"
+PUNCTUATION = ".,!?;:"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -94,13 +98,25 @@ class Encoder:
 def _word_breaks(data: np.ndarray) -> np.ndarray:
     """For each position in UTF-8 ``data`` and its end, whether no byte-level token can span it.
 
-    That holds before a space that follows anything but white space. It is enough to recognise
-    printable ASCII and U+00C0 to U+07FF there, which hold no white space.
+    That holds between ink and a space or line feed, between a letter and punctuation, and after a
+    lone line feed between ink. It is enough to recognise the commonest such characters.
     """
-    follows_ink = np.zeros(len(data) + 1, bool)
-    follows_ink[1:] = (data > 0x20) & (data < 0x7F)
-    follows_ink[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return follows_ink & np.append(data == 0x20, False)
+    padded = np.pad(data, (2, 1))
+    second_last, last, following = padded[:-2], padded[1:-1], padded[2:]
+    is_ink = (padded > 0x20) & (padded < 0x7F)
+    # U+00C0 to U+07FF hold no white space, and up to U+00FF they are letters, but for two signs.
+    after_ink = is_ink[1:-1] | ((second_last >= 0xC3) & (second_last <= 0xDF))
+    after_letter = (last | 0x20) - ord("a") < 26
+    after_letter |= (second_last == 0xC3) & ~_is_any(last, "×÷")
+    return (
+        (after_ink & _is_any(following, BLANKS))
+        | (after_letter & _is_any(following, PUNCTUATION))
+        | (is_ink[:-2] & _is_any(last, "\n") & is_ink[2:])
+    )
+
+
+def _is_any(data: np.ndarray, symbols: str) -> np.ndarray:
+    return reduce(or_, (data == byte for byte in symbols.encode()))
 
 
 def _unpack(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +143,8 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(symbol in vocabulary for symbol in ByteLevel.alphabet())
-        and all(token.content.isascii() and " " not in token.content for token in added)
+        and all(token.content.isascii() for token in added)
+        and all(set(token.content).isdisjoint(BLANKS + PUNCTUATION) for token in added)
         and not any(token.lstrip or token.rstrip for token in added)
     )
     if not is_plain:

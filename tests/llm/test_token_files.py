@@ -30,12 +30,14 @@ def test_remembering_words_never_changes_the_ids(spark, encode, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 300)
     parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "\x1c", "a", "The", "é", "ß"]
     parts += ["'s", "'", "ll", "12", ".", "😀", "語", "\u0301", "<|endoftext|>", "\0"]
+    parts += ["\n", "\r", ",", "!", ":", "-", "×", "÷", "¿", "Z", "`", "{", "@"]
     generator = random.Random(1)
     encoder = tokens.Encoder(tokens.share_tokenizer(spark))
     for _ in range(300):
         sizes = generator.choices([0, 1, 3, 40, 900], k=generator.randrange(1, 6))
         texts = ["".join(generator.choices(parts, k=size)) for size in sizes]
-        assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == [*map(encode, texts)]
+        sliced = pa.array(["skipped", *texts])[1:]
+        assert encoder.encode(sliced).to_pylist() == [*map(encode, texts)]
 
 
 def test_the_sample_corpus_comes_back_from_many_shards(spark, sample_dir, encode):
