@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import unit_hash
@@ -84,13 +84,13 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, documents_per_language: int = 10_000, max_features: int = 200_000
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of rows in which neither is null.
+    """Learn from the ``text`` and ``lang`` of rows that have both, and an id.
 
     A language with more than ``documents_per_language`` rows is learned from a fixed pseudorandom
     sample of that many ``doc_id``. The model keeps the ``max_features`` words and n-grams that are
     most frequent in some language, which bounds what is broadcast. Repeated rows count again.
     """
-    labelled = labelled.dropna(subset=["text", "lang"]).select(
+    labelled = labelled.dropna(subset=["doc_id", "text", "lang"]).select(
         F.col("lang").cast("string"),
         text_or_empty().alias("text"),
         unit_hash("doc_id").alias("lot"),
@@ -147,13 +147,9 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
         cases = (F.when(F.col("lang") == lang, limit) for lang, limit in limits.items())
         return labelled.where(F.col("lot") <= F.coalesce(*cases, F.lit(1.0)))
 
-    last_lots = (
-        up_to({lang: (2 * size + 100) / n for lang, n in n_rows.items()})
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-        .where(F.col("rank") == size)
-        .select("lang", "lot")
-    )
-    return up_to(dict(last_lots.collect())).drop("lot")
+    likely = up_to({lang: (2 * size + 100) / n for lang, n in n_rows.items()})
+    last_lot = F.get(F.sort_array(F.collect_set("lot")), size - 1)
+    return up_to(dict(likely.groupBy("lang").agg(last_lot).collect())).drop("lot")
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
