@@ -1,13 +1,39 @@
-"""Keep the working set of a Python task small, however large Spark's Arrow batches are."""
+"""Keep the working set of a Python task small."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a slice at a time, unless the session has chosen a size of its own.
+
+    By default a batch of texts is tens of megabytes, which both the JVM and Python hold outside the
+    heap, and which neither gives back. Plans run later, so the setting has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def map_texts(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` over small, non-empty batches of rows with a non-null ``text``."""
+    prefer_small_batches(rows.sparkSession)
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch[part] for batch in batches for part in text_slices(batch["text"]))
+
+    return rows.mapInArrow(in_slices, schema)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import unit_hash
-from milepost.llm.batches import text_slices
+from milepost.llm.batches import map_texts, text_slices
 from milepost.llm.corpus import staged, text_or_empty
 
 UNDETERMINED = "und"
@@ -96,7 +96,7 @@ def train_language_model(
         unit_hash("doc_id").alias("lot"),
     )
     sample = _sample(labelled, documents_per_language)
-    counted = sample.mapInArrow(_count_words, "lang string, word string, n bigint")
+    counted = map_texts(sample, _count_words, "lang string, word string, n bigint")
     counts = staged(_features(counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))))
 
     # At most MAX_LANGUAGES times five rows.
@@ -169,12 +169,10 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in text_slices(batch["text"]):
-            vocabulary, word_nos, owners = _words(batch["text"][rows])
-            words = {"lang": batch["lang"][rows].take(owners), "word": vocabulary.take(word_nos)}
-            grouped = pa.table(words).group_by(["lang", "word"], use_threads=False)
-            counts = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
-            yield from counts.to_batches()
+        vocabulary, word_nos, owners = _words(batch["text"])
+        words = pa.table({"lang": batch["lang"].take(owners), "word": vocabulary.take(word_nos)})
+        counts = words.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns({"count_all": "n"}).to_batches()
 
 
 def _features(word_counts: DataFrame) -> DataFrame:

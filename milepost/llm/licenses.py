@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.batches import prefer_small_batches
 from milepost.llm.corpus import staged, text_or_empty
 from milepost.llm.license_templates import NOTHING_GRANTED, TEMPLATES
 from milepost.llm.skew import join_back, salted, salts_used
@@ -43,6 +44,7 @@ def scan_licenses(
     the licence files of one directory, the best match wins, then the first path. A file with a null
     path inherits nothing. Every row is reported, also with a null or repeated id or path.
     """
+    prefer_small_batches(files.sparkSession)
     matcher = TemplateMatcher(templates, min_similarity)
 
     @F.arrow_udf("license string, similarity double")

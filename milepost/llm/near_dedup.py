@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from milepost.functions.arithmetic import truncated_div
-from milepost.llm.batches import text_slices
+from milepost.llm.batches import map_texts
 from milepost.llm.corpus import keep_only_kept, one_row_per_id, staged, texts
 from milepost.llm.shingles import (
     banded_distance,
@@ -79,7 +79,7 @@ def group_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> D
     texts are one class. Rows that share an id are one document, the one with the greatest text.
     """
     docs = one_row_per_id(texts(docs))
-    sketches = staged(docs.mapInArrow(lambda batches: _sketch(batches, rule), SKETCH_SCHEMA))
+    sketches = staged(map_texts(docs, lambda batches: _sketch(batches, rule), SKETCH_SCHEMA))
     copies = staged(_with_first(sketches.select("doc_id", "fingerprint"), "fingerprint"))
     copies = copies.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
     distinct = sketches.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
@@ -181,14 +181,13 @@ def _without_loners(members: DataFrame, candidates: DataFrame, rule: NearCopyRul
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"]):
-                each = [_Text(text, rule).labelled for text in batch["text"][rows].to_pylist()]
-                owners = np.repeat(np.arange(rows.start, rows.stop), [len(one) for one in each])
-                shingles = pa.array(np.concatenate(each).view(np.int64))
-                yield batch.drop_columns("text").take(owners).append_column("shingle", shingles)
+            each = [_Text(text, rule).labelled for text in batch["text"].to_pylist()]
+            owners = np.repeat(np.arange(len(batch)), [len(one) for one in each])
+            shingles = pa.array(np.concatenate(each).view(np.int64))
+            yield batch.drop_columns("text").take(owners).append_column("shingle", shingles)
 
     schema = "doc_id bigint, label bigint, n_shingles bigint, shingle bigint"
-    shingles = salted(crowd.join(candidates, "doc_id").mapInArrow(explode, schema), "doc_id")
+    shingles = salted(map_texts(crowd.join(candidates, "doc_id"), explode, schema), "doc_id")
     spread = shingles.groupBy("shingle").agg(
         (F.min("label") != F.max("label")).alias("is_shared"), salts_used()
     )
@@ -232,41 +231,34 @@ def _verify(cells: DataFrame, candidates: DataFrame, rule: NearCopyRule) -> Data
     """Links ``(a, b)`` between labels. A cell's held texts stay in memory; the rest pass by."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for part in text_slices(batch["text"])
-            for row in zip(*batch[part].to_pydict().values())
-        )
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         links = []
         for _, cell in groupby(rows, itemgetter(0)):
             links.extend(_Cell(rule).link(row[1:] for row in cell))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.record_batch({"a": a, "b": b})
 
-    return (
+    in_order = (
         cells.join(candidates, "doc_id")
         .repartition("cell")
         .sortWithinPartitions("cell", F.desc("is_held"), "doc_id")
         .select("cell", "is_held", "label", "text")
-        .mapInArrow(link, "a bigint, b bigint")
     )
+    return map_texts(in_order, link, "a bigint, b bigint")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], rule: NearCopyRule) -> Iterator[pa.RecordBatch]:
     seeds = permutation_seeds(rule.sketches)
     for batch in batches:
-        for rows in text_slices(batch["text"]):
-            contents = batch["text"][rows].to_pylist()
-            shingles = [shingle_hashes(text, rule.shingle_words) for text in contents]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_shingles": [len(each) for each in shingles],
-                    "fingerprint": [xxh3_128_digest(each) for each in shingles],
-                    "buckets": [order_sketch(each, seeds, rule.minima) for each in shingles],
-                }
-            )
+        shingles = [shingle_hashes(text, rule.shingle_words) for text in batch["text"].to_pylist()]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_shingles": [len(each) for each in shingles],
+                "fingerprint": [xxh3_128_digest(each) for each in shingles],
+                "buckets": [order_sketch(each, seeds, rule.minima) for each in shingles],
+            }
+        )
 
 
 class _Text:

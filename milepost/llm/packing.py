@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.llm.batches import map_texts
 from milepost.llm.configurations import Configuration, plan_sequences
 from milepost.llm.corpus import staged, texts
 from milepost.llm.skew import with_shuffled_offsets
@@ -41,10 +42,11 @@ def cut_into_pieces(
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids in Encoder(tokenizer, end_id).encode_batches(batches):
-            yield _pieces(rows["doc_id"], ids, capacity)
+        encoder = Encoder(tokenizer, end_id)
+        for rows in batches:
+            yield _pieces(rows["doc_id"], encoder.encode(rows["text"]), capacity)
 
-    return texts(docs).mapInArrow(cut, PIECES_SCHEMA)
+    return map_texts(texts(docs), cut, PIECES_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milepost.llm.batches import map_texts
 from milepost.llm.corpus import texts
 from milepost.llm.tokens import END_ID, Encoder, share_tokenizer
 from milepost.operators.joins import broadcast_if_small
@@ -114,8 +115,9 @@ def write_token_files(
     tokenizer = share_tokenizer(spark, tokenizer_path)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
-        for rows, ids in Encoder(tokenizer, end_id).encode_batches(batches):
+        encoder, written = Encoder(tokenizer, end_id), 0
+        for rows in batches:
+            ids = encoder.encode(rows["text"])
             bounds = written + ids.offsets.to_numpy().astype(np.int64)
             yield pa.record_batch(
                 {
@@ -129,15 +131,14 @@ def write_token_files(
             written = bounds[-1]
 
     # Texts are smaller than their ids, so they are sorted first and encoded afterwards.
-    (
+    shards = (
         texts(docs)
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(encode_shard, TOKENS_SCHEMA)
-        .write.options(**options)
-        .parquet(f"{folder}/tokens")
     )
+    encoded = map_texts(shards, encode_shard, TOKENS_SCHEMA)
+    encoded.write.options(**options).parquet(f"{folder}/tokens")
     stored = spark.read.schema(TOKENS_SCHEMA).parquet(f"{folder}/tokens")
     _shard_starts(stored).write.parquet(f"{folder}/shards")
     return TokenFiles(spark, folder)

@@ -1,7 +1,6 @@
 """Turn texts into token ids inside Spark tasks, with a ready-made ``tokenizers`` file."""
 
 import os
-from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import or_
 
@@ -14,8 +13,6 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from milepost.llm.batches import text_slices
-
 END_ID = 0
 ID_LISTS = pa.list_(pa.int32())
 REMEMBERED_WORDS = 500_000
@@ -50,15 +47,8 @@ class Encoder:
         self._end_id = end_id
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
-    def encode_batches(
-        self, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-        """Small slices of the batches, each with the ids of its ``text`` column."""
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                yield batch[rows], self.encode(batch["text"][rows].cast(pa.string()))
-
-    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        texts = texts.cast(pa.string())
         if self._token_bytes is None:
             encoded = self._tokenize(texts)
             bounds = encoded.offsets.to_numpy()
