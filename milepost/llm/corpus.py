@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import broadcast_if_small
 from milepost.sources.scratch import scratch_folder
 
+READ_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+READ_ROWS = 256
+
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of documents. Unless the session says otherwise, few rows are decoded at a time.
+
+    Spark's default of 4096 suits numbers. That many books would not fit in an executor.
+    """
+    if spark.conf.get(READ_ROWS_SETTING, None) is None:
+        spark.conf.set(READ_ROWS_SETTING, READ_ROWS)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

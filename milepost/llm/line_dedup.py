@@ -1,5 +1,7 @@
 """Remove passages that repeat anywhere in a corpus, found by overlapping windows of lines."""
 
+from string import whitespace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,34 +21,32 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """
     if window_lines < 1:
         raise ValueError("window_lines must be at least 1")
-    lines = one_row_per_id(texts(docs)).select("doc_id", F.split("text", "\n").alias("lines"))
-    repeats = staged(_later_occurrences(staged(_windows(lines, window_lines))))
-    starts = F.coalesce("starts", F.array().cast("array<int>"))
+    docs = one_row_per_id(texts(docs))
+    repeats = staged(_later_occurrences(staged(_windows(docs, window_lines))))
+    # Only texts that lose something are taken apart; the others pass through as they are.
+    lines = F.when(F.col("starts").isNotNull(), F.split("text", "\n"))
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     return (
-        lines.join(broadcast_if_small(repeats), "doc_id", "left")
-        .select(
-            "doc_id",
-            F.size("lines").cast("bigint").alias("n_lines"),
-            _uncovered(F.col("lines"), starts, window_lines).alias("remaining"),
-        )
+        docs.join(broadcast_if_small(repeats), "doc_id", "left")
+        .withColumns({"lines": lines, "n_lines": line_feeds.cast("bigint") + 1})
+        .withColumn("remaining", _uncovered(F.col("lines"), F.col("starts"), window_lines))
         .select(
             "doc_id",
-            F.array_join("remaining", "\n").alias("text"),
+            F.coalesce(F.array_join("remaining", "\n"), "text").alias("text"),
             "n_lines",
-            (F.col("n_lines") - F.size("remaining")).alias("n_removed"),
+            F.zeroifnull(F.col("n_lines") - F.array_size("remaining")).alias("n_removed"),
         )
     )
 
 
-def _windows(lines: DataFrame, width: int) -> DataFrame:
+def _windows(docs: DataFrame, width: int) -> DataFrame:
     """Each window's first ``line`` and a 128-bit hash, which a trillion windows won't exhaust."""
-    hashed = lines.select(
-        "doc_id",
-        F.transform(
-            "lines",
-            lambda line: F.struct(F.xxhash64(line).alias("hash"), line.rlike(r"\S").alias("inked")),
-        ).alias("lines"),
-    )
+
+    def digest(line: Column) -> Column:
+        inked = F.ltrim(line, F.lit(whitespace)) != ""
+        return F.struct(F.xxhash64(line).alias("hash"), inked.alias("inked"))
+
+    hashed = docs.select("doc_id", F.transform(F.split("text", "\n"), digest).alias("lines"))
     count = F.greatest(F.size("lines") - width + 1, F.lit(0))
     members = [f"member_{shift}" for shift in range(width)]
     shifted = (F.slice("lines", shift + 1, count).alias(name) for shift, name in enumerate(members))
