@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.corpus import keep_only_kept, one_row_per_id, staged, texts
-from milepost.llm.skew import join_back, salted, salts_used
+from milepost.llm.skew import join_back_to_wide_rows, salted, salts_used
 
 
 def ascii_lower(text: Column) -> Column:
@@ -87,7 +87,7 @@ def _split_by_digit(unsettled: DataFrame, width: int, fold_case: bool) -> DataFr
         .agg(F.max("doc_id").alias("largest_id"), F.count("*").alias("group_size"), salts_used())
         .where(F.col("group_size") > 1)
     )
-    return join_back(rows, shared, keys).select(
+    return join_back_to_wide_rows(rows, shared, keys).select(
         "doc_id",
         F.col("largest_id").alias("group"),
         F.greatest(F.col("unread") - width, F.lit(0)).alias("unread"),

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.llm.corpus import staged
+from milepost.operators.joins import is_small
 from milepost.session import shuffle_partitions
 
 SALT = "_salt"
@@ -40,6 +42,14 @@ def join_back(
     return rows.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def join_back_to_wide_rows(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``join_back`` that first measures whether the rows can stay where they are."""
+    summaries = staged(summaries)
+    if not is_small(summaries):
+        return join_back(rows, summaries, keys)
+    return rows.drop(SALT).join(F.broadcast(summaries.drop(SALTS_USED)), list(keys))
+
+
 def with_shuffled_offsets(
     rows: DataFrame, key: str, identity: Sequence[str], size: Column, name: str
 ) -> DataFrame:

@@ -28,7 +28,7 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("digit_bytes", "growth"), [(64, 64), (1, 40)])
-def test_texts_are_told_apart_at_any_byte(spark, digit_bytes, growth):
+def test_texts_are_told_apart_at_any_byte(spark, digit_bytes, growth, any_limits):
     long = prose(1, 60_000)
     texts = [None, "", " ", "a", "A", "a ", "a\0", "É", "é", "È", "ÉA", "Éa", "K", "\u212a", "k"]
     texts += ["x" * 63 + end for end in ("", "é", "è", "é", "y", "Y", "yy")]
@@ -45,7 +45,7 @@ def test_case_can_be_respected(spark):
     assert_rows(group_exact_copies(docs, fold_case=False), expected)
 
 
-def test_a_hot_group_is_counted_in_full(spark):
+def test_a_hot_group_is_counted_in_full(spark, any_limits):
     rows = [(i, prose(i % 3 and i, 30)) for i in range(3000)]
     assert_rows(group_exact_copies(documents(spark, rows)), brute_force(rows))
 
