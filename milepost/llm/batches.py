@@ -9,17 +9,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 2 * 2**20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Have Spark send a slice at a time, unless the session has chosen a size of its own.
+    """Have Spark decode and send few rows at a time, unless the session has chosen its own sizes.
 
-    By default a batch of texts is tens of megabytes, which both the JVM and Python hold outside the
-    heap, and which neither gives back. Plans run later, so the setting has to stay.
+    The defaults, thousands of rows, suit numbers. That many books would not fit in an executor.
+    Plans run later, so the settings have to stay.
     """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    for setting, value in SMALL_BATCHES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def map_texts(
@@ -31,7 +35,10 @@ def map_texts(
     prefer_small_batches(rows.sparkSession)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(batch[part] for batch in batches for part in text_slices(batch["text"]))
+        # Arrow's own allocator would keep a second reserve of freed memory beside numpy's.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batch[part] for batch in batches for part in text_slices(batch["text"]))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(in_slices, schema)
 

@@ -5,20 +5,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milepost.llm.batches import prefer_small_batches
 from milepost.operators.joins import broadcast_if_small
 from milepost.sources.scratch import scratch_folder
 
-READ_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
-READ_ROWS = 256
+# A writer holds a whole row group in memory.
+STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 * 2**20}
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of documents. Unless the session says otherwise, few rows are decoded at a time.
-
-    Spark's default of 4096 suits numbers. That many books would not fit in an executor.
-    """
-    if spark.conf.get(READ_ROWS_SETTING, None) is None:
-        spark.conf.set(READ_ROWS_SETTING, READ_ROWS)
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
@@ -29,7 +25,7 @@ def load_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared space that survives lost executors."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**STAGING_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -90,7 +90,8 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mix in whole documents: each row as often as its middle word was drawn, if at all."""
-        drawn = self.excerpts.where("holds_middle").groupBy("doc_id").count()
+        counts = self.excerpts.where("holds_middle").groupBy("doc_id").count()
+        drawn = broadcast_if_small(staged(counts))
         joined = self.docs.select(F.struct("*").alias("row"), "doc_id").join(drawn, "doc_id")
         copies = joined.withColumn("copy", F.explode(F.sequence(wide(1), "count")))
         return copies.select("row.*")

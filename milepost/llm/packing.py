@@ -56,17 +56,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     are carried along, except that these two are replaced. Pieces of equal length are dealt out in
     a fixed pseudorandom order, so a rerun gives the same sequences.
     """
-    carried = pieces.drop("sequence_id", "offset")
-    pieces = staged(carried.select("doc_id", "piece", "length", F.struct("*").alias("row")))
-    histogram = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
+    carried = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    stored = staged(carried.withColumn("row_no", F.monotonically_increasing_id()))
+    sizes = stored.select("row_no", "row.doc_id", "row.piece", "row.length")
+    histogram = dict(sizes.groupBy("length").count().limit(capacity + 1).collect())
     slots = _slot_runs(pieces.sparkSession, plan_sequences(histogram, capacity))
     place_in_run = F.col("rank") - F.col("first_rank")
-    return (
-        with_shuffled_offsets(pieces, "length", ["doc_id", "piece"], F.lit(1), "rank")
+    places = staged(
+        with_shuffled_offsets(sizes, "length", ["doc_id", "piece"], F.lit(1), "rank")
         .join(broadcast_if_small(slots), "length")
         .where((place_in_run >= 0) & (place_in_run < F.col("n_sequences")))
-        .select("row.*", (F.col("first_sequence") + place_in_run).alias("sequence_id"), "offset")
+        .select("row_no", (F.col("first_sequence") + place_in_run).alias("sequence_id"), "offset")
     )
+    placed = stored.join(broadcast_if_small(places), "row_no")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 END_ID = 0
 ID_LISTS = pa.list_(pa.int32())
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 WORDS_PER_CALL = 256
 BLANKS = " \n"
 PUNCTUATION = ".,!?;:"
