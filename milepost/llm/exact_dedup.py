@@ -6,6 +6,7 @@ a set of copies. Only the unread tails of the others go on to the next pass. Equ
 the bytes themselves, so no hash collision can merge two texts.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.corpus import keep_only_kept, one_row_per_id, staged, texts
-from milepost.llm.skew import join_back_to_wide_rows, salted, salts_used
+from milepost.llm.skew import join_back, join_back_to_wide_rows, salted, salts_used
 
 
 def ascii_lower(text: Column) -> Column:
@@ -53,7 +54,9 @@ def _group(docs: DataFrame, fold_case: bool, width: int, growth: int) -> DataFra
     )
     ended = []
     while width > 0:
-        split = staged(_split_by_digit(unsettled, width, fold_case))
+        # Only the first pass has the whole corpus, and digits short enough to broadcast.
+        join = join_back if ended else join_back_to_wide_rows
+        split = staged(_split_by_digit(unsettled, width, fold_case, join))
         ended.append(split.where(F.col("unread") == 0).select("doc_id", "group", "group_size"))
         unsettled = split.where(F.col("unread") > 0).drop("group_size")
         width = min(width * growth, split.agg(F.max("unread")).first()[0] or 0)
@@ -71,7 +74,7 @@ def _group(docs: DataFrame, fold_case: bool, width: int, growth: int) -> DataFra
     )
 
 
-def _split_by_digit(unsettled: DataFrame, width: int, fold_case: bool) -> DataFrame:
+def _split_by_digit(unsettled: DataFrame, width: int, fold_case: bool, join: Callable) -> DataFrame:
     """Read ``width`` more bytes. A new group is named by its largest id; single ones are gone."""
     # Latin-1 has one character for every byte, so a digit may end inside a UTF-8 sequence.
     digit = F.decode(F.substring("tail", 1, width), "ISO-8859-1")
@@ -87,7 +90,7 @@ def _split_by_digit(unsettled: DataFrame, width: int, fold_case: bool) -> DataFr
         .agg(F.max("doc_id").alias("largest_id"), F.count("*").alias("group_size"), salts_used())
         .where(F.col("group_size") > 1)
     )
-    return join_back_to_wide_rows(rows, shared, keys).select(
+    return join(rows, shared, keys).select(
         "doc_id",
         F.col("largest_id").alias("group"),
         F.greatest(F.col("unread") - width, F.lit(0)).alias("unread"),
