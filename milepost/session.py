@@ -1,10 +1,12 @@
 """Spark sessions, and the size limits at which operators change strategy."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -69,6 +71,14 @@ def useful_partitions(spark: SparkSession, rows: int) -> int:
     return min(shuffle_partitions(spark), rows // MIN_PARTITION_ROWS + 1)
 
 
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Submit independent Spark actions together, wait for all, and raise the first failure."""
+    in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max(len(actions), 1)) as threads:
+        for running in [threads.submit(action) for action in in_job_group]:
+            running.result()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings inside the ``with`` block, then put the caller's values back."""

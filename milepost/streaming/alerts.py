@@ -10,6 +10,7 @@ from milepost.operators.joins import broadcast_if_small
 from milepost.plans.safety.accidents import REPORTS_PER_STOP
 from milepost.plans.tracks import TRACK, track_points
 from milepost.reports import FIELDS, SEGMENT, SPOT, has, is_complete, is_plausible
+from milepost.session import side_by_side
 from milepost.sources.scratch import checkpointed, output_folder
 from milepost.sources.step_tables import KeyedTable, StepTable
 from milepost.sources.tables import load, load_reports
@@ -65,8 +66,8 @@ def publish_stop_alerts(feed: ReportFeed, run: StreamRun, output_path: str) -> D
     intake = Intake(feed, run, reports, window_s=1)
     for span in intake.spans():
         stops, moved = _find_stops(intake.final_rows(span), trails.read(span.number - 1))
-        alerts.put(span.number, stops)
-        trails.upsert(span.number, moved)
+        writes = partial(alerts.put, span.number, stops), partial(trails.upsert, span.number, moved)
+        side_by_side(spark, writes)
     return alerts.read()
 
 

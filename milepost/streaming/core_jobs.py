@@ -16,6 +16,7 @@ from milepost.functions.fields import is_readable
 from milepost.plans.core import exit_lane, segment_speeds, speeding
 from milepost.plans.core.speeding import SpeedingRule
 from milepost.reports import FIELDS, HOUR_S
+from milepost.session import side_by_side
 from milepost.sources.lines import LINE, READABLE, parse_lines
 from milepost.sources.scratch import checkpointed, output_folder
 from milepost.sources.step_tables import StepTable
@@ -123,15 +124,16 @@ def publish_jobs(
     intake = Intake(feed, run, lines, windows, evidence=("file_name", LINE))
 
     for step in intake.steps():
+        closing = [job for job in jobs if job.name in step.advanced]
+        writes = [partial(_publish_closed_windows, job, intake, step) for job in closing]
         if quarantine_path and step.arrived.keys() & {BAD, LATE}:
+            quarantine = StepTable(spark, quarantine_path, QUARANTINE_SCHEMA)
             set_aside = intake.arrivals(step).where(F.col("outcome").isin(BAD, LATE))
-            StepTable(spark, quarantine_path, QUARANTINE_SCHEMA).put(step.number, set_aside)
+            writes.append(partial(quarantine.put, step.number, set_aside))
         if accounts_path and step.arrived:
-            accounts = _count_outcomes(intake.arrivals(step))
-            StepTable(spark, accounts_path, ACCOUNT_SCHEMA).put(step.number, accounts)
-        for job in jobs:
-            if job.name in step.advanced:
-                _publish_closed_windows(job, intake, step)
+            accounts = StepTable(spark, accounts_path, ACCOUNT_SCHEMA)
+            writes.append(partial(accounts.put, step.number, _count_outcomes(intake, step)))
+        side_by_side(spark, writes)
     return [output.table(spark).read() for output in outputs.values()]
 
 
@@ -250,9 +252,9 @@ def _judged_lines(feed: TextFeed, jobs: Sequence[LineJob], strict: bool) -> Data
     )
 
 
-def _count_outcomes(arrivals: DataFrame) -> DataFrame:
+def _count_outcomes(intake: Intake, step: Step) -> DataFrame:
     counts = (F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES)
-    return arrivals.groupBy("delivery", "job").agg(*counts)
+    return intake.arrivals(step).groupBy("delivery", "job").agg(*counts)
 
 
 def _publish_closed_windows(job: LineJob, intake: Intake, step: Step) -> None:

@@ -76,10 +76,7 @@ class Intake:
 
     def steps(self) -> Iterator[Step]:
         """Follow the feed. A step counts as done when the next is asked for."""
-        begun, done = (
-            Journal(self._feed.spark, f"{self._run.checkpoint_dir}/steps/{name}")
-            for name in ("begun", "done")
-        )
+        begun, done = self._journal("begun"), self._journal("done")
         step = Step(**begun.last(default={}))
         if done.length() < step.number:
             self._filed = self._sink(step).read()
@@ -96,6 +93,9 @@ class Intake:
                 yield step
                 done.append({}, step.number)
 
+    def n_steps_done(self) -> int:
+        return self._journal("done").length()
+
     def spans(self) -> Iterator[Span]:
         """Follow the feed for a job that only acts when event time has advanced."""
         return (step.span(ONLY_JOB) for step in self.steps() if step.advanced)
@@ -117,6 +117,9 @@ class Intake:
             & F.col("time_s").between(since_s, span.until_s - 1)
         ).drop(*LABELS, *self._evidence)
 
+    def _journal(self, name: str) -> Journal:
+        return Journal(self._feed.spark, f"{self._run.checkpoint_dir}/steps/{name}")
+
     def _sink(self, last: Step) -> Sink:
         late = (
             F.when((F.col("job") == job) & (wide("time_s") < last.span(job).until_s), LATE)

@@ -33,7 +33,7 @@ def keep_positions(feed: ReportFeed, run: StreamRun, table_path: str) -> DataFra
     intake = Intake(feed, run, newest(reports).withColumnRenamed(WEIGHT, "n_reports"))
     for step in intake.steps():
         table.upsert(step.number, intake.arrivals(step).drop(*LABELS))
-    return table.read()
+    return table.read(intake.n_steps_done())
 
 
 def position_table(spark: SparkSession, table_path: str) -> KeyedTable:
