@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="milepost-")
+        folder = files.make_transient_folder(spark, f"file://{tempfile.gettempdir()}", "milepost")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
