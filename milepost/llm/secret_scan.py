@@ -104,20 +104,19 @@ def scan_for_secrets(
     ledger = BlobLedger(versions.sparkSession, ledger_dir)
     addressed = versions.select(
         F.struct(*keys).alias("place"),
-        F.xxhash64(*keys).alias("place_hash"),
         F.unhex(F.sha2(text_or_empty(), 256)).alias("blob"),
         text_or_empty().alias("text"),
-    )
-    places = salted(staged(addressed.drop("text")), "place_hash")
-    blobs = places.groupBy("blob").agg(F.min("place_hash").alias("place_hash"), salts_used())
+    ).withColumn("copy", F.xxhash64("place", "blob"))
+    places = salted(staged(addressed.drop("text")), "copy")
+    blobs = places.groupBy("blob").agg(F.min("copy").alias("copy"), salts_used())
 
-    # Each unseen blob is fetched from one of its places, so its copies never meet in a task.
+    # Only one copy of each unseen blob is fetched, so its copies never meet in a task. If two such
+    # hashes collide, a blob is merely scanned once more.
     unseen = staged(_unseen(blobs, ledger.entries(), rules))
     if not unseen.isEmpty():
-        fetched = addressed.join(broadcast_if_small(unseen), ["blob", "place_hash"])
-        ledger.append(_scan(fetched, rules))
+        ledger.append(_scan(addressed.join(broadcast_if_small(unseen), "copy"), rules))
 
-    found = blobs.drop("place_hash").join(_findings(ledger.entries(), rules), "blob")
+    found = blobs.drop("copy").join(_findings(ledger.entries(), rules), "blob")
     return join_back(places, found, ["blob"], "left").select(
         "place.*",
         F.lower(F.hex("blob")).alias("blob"),
@@ -130,11 +129,11 @@ def _versions(rules: Sequence[Rule]) -> Column:
 
 
 def _unseen(blobs: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs that some rule has not seen, each with the rule versions that are ``done``."""
+    """A ``copy`` of each blob that some rule has not seen, with the versions that are ``done``."""
     done = entries.groupBy("blob").agg(F.flatten(F.collect_set("scanned")).alias("done"))
     return (
         blobs.join(done, "blob", "left")
-        .select("blob", "place_hash", F.coalesce("done", F.array()).alias("done"))
+        .select("copy", F.coalesce("done", F.array()).alias("done"))
         .where(F.size(F.array_except(_versions(rules), "done")) > 0)
     )
 
@@ -146,7 +145,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.array_except(_versions(rules), "done").alias("scanned"),
         F.inline_outer(F.concat(*map(_matches, rules))),
     )
-    so_far = Window.partitionBy("blob", "rule").orderBy("number")
+    so_far = Window.partitionBy("blob", "scanned", "rule").orderBy("number")
     end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
     span = F.struct("rule", (F.col("end") - F.col("length")).alias("start"), "end")
     return (
