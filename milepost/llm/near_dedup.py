@@ -41,6 +41,8 @@ from milepost.operators.components import connected_components
 from milepost.operators.joins import broadcast_if_small
 
 SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, fingerprint binary, buckets array<bigint>"
+# A bucket's first text is copied once for this many of its members.
+MEMBERS_PER_SHARE = 32
 
 
 @dataclass(frozen=True)
@@ -143,13 +145,9 @@ def _describe_classes(firsts: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _n_blocks(shingles: Column, rule: NearCopyRule) -> Column:
-    return truncated_div(shingles, rule.block_shingles) + 1
-
-
 def _first_member_cells(members: DataFrame, rule: NearCopyRule) -> DataFrame:
     """Cells in which a text meets a share of the texts in whose buckets it is the first."""
-    n_shares = truncated_div("n_members", max(rule.crowded_members, 1)) + 1
+    n_shares = truncated_div("n_members", MEMBERS_PER_SHARE) + 1
     pairs = (
         members.where(F.col("doc_id") != F.col("first"))
         .groupBy("first", "doc_id")
@@ -204,10 +202,15 @@ def _block_cells(members: DataFrame, rule: NearCopyRule) -> DataFrame:
     """Cells in which a block from outside a bucket's largest class meets a block of the bucket."""
     members = salted(members, "doc_id")
     classes = members.groupBy("bucket", "label").agg(F.sum("n_shingles").alias("size"))
+    outside = F.sum("size") - F.max("size")
+    # A small held block is cheap to copy, so the texts that pass it can be spread more thinly.
+    passing_size = F.least(
+        F.greatest(4 * outside, F.lit(rule.block_shingles // 16 + 1)), F.lit(rule.block_shingles)
+    )
     shapes = classes.groupBy("bucket").agg(
         F.max(F.struct("size", "label"))["label"].alias("largest"),
-        _n_blocks(F.sum("size") - F.max("size"), rule).alias("held_blocks"),
-        _n_blocks(F.sum("size"), rule).alias("passing_blocks"),
+        (truncated_div(outside, rule.block_shingles) + 1).alias("held_blocks"),
+        (truncated_div(F.sum("size"), passing_size) + 1).alias("passing_blocks"),
         F.count("*").alias("n_classes"),
     )
     buckets = members.groupBy("bucket").agg(salts_used())
