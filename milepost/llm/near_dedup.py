@@ -276,6 +276,7 @@ class _Cell:
     def __init__(self, rule: NearCopyRule):
         self.rule = rule
         self.merged_into: dict[int, int] = {}
+        self.labels = np.empty(0, np.int64)
 
     def link(self, rows: Iterator[tuple[bool, int, str]]) -> Iterator[tuple[int, int]]:
         for is_held, side in groupby(rows, itemgetter(0)):

@@ -88,6 +88,14 @@ def test_loose_groups_chains_and_shared_passages_match_brute_force(spark, rule,
     assert_rows(group_near_copies(documents(spark, rows), rule), brute_force(rows))
 
 
+def test_texts_longer_than_a_block_leave_some_blocks_empty(spark):
+    passage = prose(0, 300)
+    rows = [(seed, f"{passage} {prose(seed, 100)}") for seed in range(1, 5)]
+    rows.append((5, edited(rows[-1][1], 1, 2)))
+    result = group_near_copies(documents(spark, rows), NearCopyRule(block_shingles=150))
+    assert_rows(result, brute_force(rows))
+
+
 def test_the_threshold_is_inclusive(spark):
     # 104 words are 100 shingles, so cutting off 20 words leaves a similarity of exactly 0.8.
     a, b = prose(1, 104).split(), prose(2, 104).split()
