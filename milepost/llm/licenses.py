@@ -65,10 +65,10 @@ def scan_licenses(
         )
     )
     own = F.coalesce("match.license", F.when(F.col("is_license_file"), UNRECOGNISED))
-    verdict = F.struct(
+    finding = F.struct(
         own.alias("license"), "match.similarity", F.col("path").alias("license_path")
     )
-    scanned = salted(scanned.withColumn("own", F.when(own.isNotNull(), verdict)), "doc_id", "path")
+    scanned = salted(scanned.withColumn("own", F.when(own.isNotNull(), finding)), "doc_id", "path")
     origin = (
         F.when(F.col("own").isNotNull(), "own")
         .when(F.col("inherited").isNotNull(), "inherited")
@@ -76,8 +76,8 @@ def scan_licenses(
     )
     return (
         join_back(scanned, _inherited_by_directory(scanned), ["directory"], "left")
-        .withColumn("verdict", F.coalesce("own", "inherited"))
-        .select("doc_id", "path", "verdict.*", origin.alias("origin"))
+        .withColumn("finding", F.coalesce("own", "inherited"))
+        .select("doc_id", "path", "finding.*", origin.alias("origin"))
     )
 
 

@@ -82,7 +82,7 @@ def test_the_nearest_licence_file_is_inherited(spark):
     ]
     tree = with_clashing_columns(file_tree(spark, ((None, *file[:2]) for file in files)))
     result = scan_licenses(tree).select("path", "license", "license_path", "origin")
-    assert_rows(result, [(path, *verdict) for path, _, *verdict in files])
+    assert_rows(result, [(path, *finding) for path, _, *finding in files])
 
 
 def test_a_random_tree_matches_walking_up_from_each_file(spark):
