@@ -9,6 +9,8 @@ ledger stores positions, never the secrets themselves.
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,18 +31,20 @@ class Rule:
     """Leftmost, non-overlapping matches of a Java pattern that cannot match the empty string.
 
     A match counts only if its ``value_group`` has ``min_length`` characters. The span that is
-    reported is the whole match.
+    reported is the whole match. If every match holds one of ``keywords``, naming them spares the
+    other texts the pattern.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
     value_group: int = 0
+    keywords: tuple[str, ...] = ("",)
 
     @property
     def version(self) -> str:
         """Changes whenever the rule does, so that an edited rule is run again."""
-        definition = f"{self.min_length} {self.value_group} {self.pattern}"
+        definition = f"{self.min_length} {self.value_group} {self.keywords} {self.pattern}"
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
 
@@ -51,17 +55,18 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         min_length=12,
         value_group=2,
+        keywords=(":", "="),
     ),
-    Rule("access", r"AKIA[A-Z0-9]{14,}"),
+    Rule("access", r"AKIA[A-Z0-9]{14,}", keywords=("AKIA",)),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
-    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    Rule("github_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
-    Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----", keywords=("-----",)),
+    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}", keywords=(".eyJ",)),
+    Rule("github_token", r"gh[opsur]_[A-Za-z0-9]{36,}", keywords=("_",)),
+    Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", keywords=("xox",)),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@", keywords=("://",)),
 )
 
 
@@ -175,7 +180,8 @@ def _matches(rule: Rule) -> Column:
             (F.length(part["value"]) >= rule.min_length).alias("counts"),
         )
 
-    due = ~F.array_contains("done", rule.version) & F.col("text").rlike(rule.pattern)
+    has_keyword = reduce(or_, map(F.col("text").contains, rule.keywords))
+    due = ~F.array_contains("done", rule.version) & has_keyword & F.col("text").rlike(rule.pattern)
     return F.when(due, F.transform(parts, measure)).otherwise(F.array())
 
 
