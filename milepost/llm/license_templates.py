@@ -4,11 +4,15 @@ Pass templates of your own to recognise more, for example the full texts of the
 """
 
 _GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3"),
 }
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -25,7 +29,13 @@ _NAMES = [
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("MPL-1.1", "the Mozilla Public License, Version 1.1"),
     ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ("EPL-1.0", "the Eclipse Public License 1.0"),
+    ("EPL-2.0", "the Eclipse Public License 2.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("Artistic-1.0", "the Artistic License"),
+    ("Artistic-2.0", "the Artistic License 2.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the {name}, version {version}") for spdx, (name, version) in _GNU.items()),
     *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
@@ -87,15 +97,26 @@ _HEADERS = [
             f"{version} of the License, or (at your option) any later version.",
         )
         for spdx, (name, version) in _GNU.items()
+        if "GPL" in spdx
     ),
 ]
 
 # Many open licences are preceded by these words, so they count only where nothing is granted.
 NOTHING_GRANTED = "LicenseRef-All-Rights-Reserved"
+# Terms are stated, but not those of any template.
+UNRECOGNISED = "NOASSERTION"
+# The words that tell apart licences whose notices are otherwise worded alike.
+PROPER_NAMES = frozenset(
+    "mit isc apache bsd mozilla mpl eclipse epl boost bsl artistic unlicense "
+    "gnu lesser affero gpl lgpl agpl gfdl "
+    "cc noncommercial nc noderivatives nd sharealike sa".split()
+)
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((spdx, f"Licensed under {name}") for spdx, name in _NAMES),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
+    *((spdx, f"Licensed under {spdx}") for spdx in _GNU),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES + _HEADERS)),
     *_HEADERS,
+    (UNRECOGNISED, "SPDX-License-Identifier:"),
     (NOTHING_GRANTED, "All rights reserved."),
 )

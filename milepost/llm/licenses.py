@@ -7,7 +7,7 @@ vectors. A licence file then speaks for its directory and for everything below i
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 
 from milepost.llm.batches import prefer_small_batches
 from milepost.llm.corpus import staged, text_or_empty
-from milepost.llm.license_templates import NOTHING_GRANTED, TEMPLATES
+from milepost.llm.license_templates import NOTHING_GRANTED, PROPER_NAMES, TEMPLATES, UNRECOGNISED
 from milepost.llm.skew import join_back, salted, salts_used
 
-UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # Lower-case stems, at least one of which is on some line of any licence notice.
-CUES = ("licen", "copyright", "rights", "permission", "redistribut", "public domain")
+CUES = ("licen", "copyright", "rights", "permission", "redistribut", "public domain", "cc0")
 # Cue lines this close together are one header, which also takes in as many lines after the last.
 HEADER_GAP = 4
 WORD = re.compile(r"[^\W\d_]+|\d+(?:\.[1-9]\d*)?")
 SENTENCE_END = re.compile(r"[.!?]\s+")
-ZERO_MINOR_VERSION = re.compile(r"(?<=\d)\.0\b")
+VERSION = re.compile(r"\d(\.\d+)?")
+# Without these, "v2", "2" and "2.0" are the same word.
+VERSION_AFFIX = re.compile(r"v(?=\d)|(?<=\d)\.0\b")
 
 
 def scan_licenses(
@@ -40,9 +41,11 @@ def scan_licenses(
     ``origin`` is "own" if a passage anywhere in the text matches a template. Otherwise it is
     "inherited" if the file's directory or one above it has a licence file, and else "none", with
     nulls. ``similarity`` and ``license_path`` describe the deciding match. A licence file that
-    matches nothing counts as NOASSERTION, so that terms from farther up do not reach past it. Among
-    the licence files of one directory, the best match wins, then the first path. A file with a null
-    path inherits nothing. Every row is reported, also with a null or repeated id or path.
+    matches nothing counts as NOASSERTION, so that terms from farther up do not reach past it. So
+    does a notice that reads like a template but gives another name or version. Among the licence
+    files of one directory, the best match wins, then the first path. A null or empty text has no
+    notice, and a file with a null path inherits nothing. Every row is reported, also with a null or
+    repeated id or path.
     """
     prefer_small_batches(files.sparkSession)
     matcher = TemplateMatcher(templates, min_similarity)
@@ -118,6 +121,7 @@ class TemplateMatcher:
     def __init__(self, templates: Sequence[tuple[str, str]], min_similarity: float):
         self._min_similarity = min_similarity
         self._licenses = [name for name, _ in templates]
+        self._identities = [_Identity(_terms(text)) for _, text in templates]
         holders = {(term, name) for name, text in templates for term in _terms(text)}
         n_licenses = len(set(self._licenses))
         frequencies = Counter(term for term, _ in holders)
@@ -128,26 +132,32 @@ class TemplateMatcher:
                 self._postings[term].append((number, weight))
 
     def best_match(self, text: str, as_a_whole: bool = False) -> tuple[str | None, float | None]:
-        """The licence that some passage resembles most, with that cosine. Ties go by name."""
+        """The licence that some passage resembles most, with that cosine. Ties go by name.
+
+        A known licence comes before an unrecognised one, and that before "all rights reserved".
+        """
         passages = {*_passages(text), text if as_a_whole else ""}
         matches = [
-            (name == NOTHING_GRANTED, -similarity, name)
+            (name == NOTHING_GRANTED, name == UNRECOGNISED, -similarity, name)
             for passage in passages
-            for name, similarity in self.similarities(passage)
-            if similarity >= self._min_similarity
+            for name, similarity in self._matches(passage)
         ]
         if not matches:
             return None, None
-        _, negated, name = min(matches)
+        *_, negated, name = min(matches)
         return name, min(-negated, 1.0)
 
-    def similarities(self, passage: str) -> list[tuple[str, float]]:
-        """The cosine to each template that shares a term with the passage."""
-        cosines = defaultdict(float)
-        for term, weight in self._vector(passage).items():
+    def _matches(self, passage: str) -> Iterator[tuple[str, float]]:
+        """The licence and cosine of each template that is similar enough to the passage."""
+        vector, cosines = self._vector(passage), defaultdict(float)
+        for term, weight in vector.items():
             for number, template_weight in self._postings.get(term, ()):
                 cosines[number] += weight * template_weight
-        return [(self._licenses[number], cosine) for number, cosine in cosines.items()]
+        identity = _Identity(vector)
+        for number, cosine in cosines.items():
+            if cosine >= self._min_similarity:
+                fits = identity.fits(self._identities[number])
+                yield self._licenses[number] if fits else UNRECOGNISED, cosine
 
     def _vector(self, text: str) -> dict[str, float]:
         weights = {
@@ -157,13 +167,30 @@ class TemplateMatcher:
         return {term: weight / norm for term, weight in weights.items()}
 
 
+class _Identity:
+    """The proper names and the version numbers among the terms of a text."""
+
+    def __init__(self, terms: Collection[str]):
+        self.names = PROPER_NAMES.intersection(terms)
+        self.versions = set(filter(VERSION.fullmatch, terms))
+
+    def fits(self, template: "_Identity") -> bool:
+        """True if it has all the template's names, and no other version in place of its own."""
+        both_versioned = self.versions and template.versions
+        other_version = both_versioned and self.versions.isdisjoint(template.versions)
+        return template.names <= self.names and not other_version
+
+
 def _terms(text: str) -> Counter[str]:
-    words = WORD.findall(ZERO_MINOR_VERSION.sub("", text.lower().replace("licenc", "licens")))
+    words = WORD.findall(VERSION_AFFIX.sub("", text.lower().replace("licenc", "licens")))
     return Counter([*words, *map(" ".join, pairwise(words))])
 
 
 def _passages(text: str) -> Iterator[str]:
-    """Each line and sentence with a cue, each header made of such lines, and its paragraphs."""
+    """Each line and sentence with a cue, each header made of such lines, and its paragraphs.
+
+    A wrapped notice may begin on the line before its first cue, so paragraphs are tried both ways.
+    """
     text = text.lower()
     cues = [cue for cue in CUES if cue in text]
     lines = text.split("\n") if cues else []
@@ -177,7 +204,10 @@ def _passages(text: str) -> Iterator[str]:
             headers[-1].append(number)
     for numbers in headers:
         yield "\n".join(lines[numbers[0] : numbers[-1] + 1])
-        header = lines[numbers[0] : numbers[-1] + 1 + HEADER_GAP]
-        for has_words, paragraph in groupby(header, lambda line: bool(WORD.search(line))):
-            if has_words:
-                yield "\n".join(paragraph)
+        for first in {numbers[0], max(numbers[0] - 1, 0)}:
+            yield from _paragraphs(lines[first : numbers[-1] + 1 + HEADER_GAP])
+
+
+def _paragraphs(lines: Sequence[str]) -> Iterator[str]:
+    runs = groupby(lines, lambda line: bool(WORD.search(line)))
+    return ("\n".join(run) for has_words, run in runs if has_words)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.llm.corpus import load_documents
-from milepost.llm.license_templates import NOTHING_GRANTED, TEMPLATES
+from milepost.llm.license_templates import NOTHING_GRANTED, TEMPLATES, UNRECOGNISED
 from milepost.llm.licenses import TemplateMatcher, scan_licenses
 from tests.llm.corpora import prose, stored_rows, with_clashing_columns
 from tests.support import assert_rows
@@ -27,9 +27,10 @@ def file_tree(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id bigint, path string, text string")
 
 
-def test_every_template_is_recognised_as_a_wrapped_comment():
+@pytest.mark.parametrize("width", [70, 80, 96])
+def test_every_template_is_recognised_as_a_wrapped_comment(width):
     for name, template in TEMPLATES:
-        comment = textwrap.indent(textwrap.fill(template, 96), "# ")
+        comment = textwrap.indent(textwrap.fill(template, width), "# ")
         text = f"# Copyright 2001 Example Ltd. All rights reserved.\n#\n{comment}\n\nimport os\n"
         assert MATCHER.best_match(text)[0] == name, template
 
@@ -42,6 +43,32 @@ def test_prose_states_no_licence(text):
     assert MATCHER.best_match(text) == (None, None)
 
 
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("Licensed under the Eclipse Public License 2.0", "EPL-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989", "GPL-1.0"),
+        ("GNU Free Documentation License\nVersion 1.3, 3 November 2008", "GFDL-1.3"),
+        ("Licensed under GPLv3", "GPL-3.0"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("Licensed under the Apache License.", "Apache-2.0"),
+        ("Licensed under the Apache License, Version 1.1", UNRECOGNISED),
+        ("Licensed under CC BY-NC 3.0.", UNRECOGNISED),
+        ("All rights reserved.\nLicensed under the Example Public License 2.0", UNRECOGNISED),
+        ("SPDX-License-Identifier: Example-1.1", UNRECOGNISED),
+        (f"SPDX-License-Identifier:\n{MIT}", "MIT"),
+    ],
+)
+def test_a_licence_is_not_taken_for_one_that_is_worded_alike(notice, expected):
+    assert MATCHER.best_match(notice)[0] == expected
+
+
+def test_a_file_under_unrecognised_terms_inherits_nothing(spark):
+    tree = file_tree(spark, [(1, "LICENSE", MIT), (2, "a.py", "SPDX-License-Identifier: Example")])
+    result = scan_licenses(tree).select("doc_id", "license", "origin")
+    assert_rows(result, [(1, "MIT", "own"), (2, UNRECOGNISED, "own")])
+
+
 def test_a_notice_is_found_in_the_middle_of_a_long_line():
     assert MATCHER.best_match(f"{prose(1, 500)}. {GPL} {prose(2, 500)}")[0] == "GPL-3.0"
 
