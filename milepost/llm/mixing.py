@@ -10,6 +10,7 @@
 Every random choice is a hash of the seed and a position, so reruns and retried tasks agree.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -110,7 +111,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
     sizes = salted(staged(docs.select(F.col("doc_id").cast("bigint"), source, size)), "doc_id")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), salts_used())
-    sources = staged(_with_targets(totals, recipe))
+    weighted = staged(_with_weights(staged(totals), recipe))
+    sources = staged(_with_targets(weighted, recipe))
     layout = join_back(sizes, sources, ["source"])
 
     placed = with_shuffled_offsets(sizes, "source", ["doc_id"], F.col("size"), "offset")
@@ -150,35 +152,59 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS)), wide(index), swap_or_not)
 
 
-def _with_targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
-    """Share out the corpus by weight, up to each source's cap. Windows see one row per source.
-
-    Sources reach their caps in the order of cap per weight. Supposing that all before a given one
-    are capped yields some number of words per weight for the rest; the true one is the highest.
-    """
-    by_name = Window.orderBy(F.asc_nulls_last("source.name"))
-    by_cap = Window.orderBy(F.try_divide("cap", "weight"), "source")
-    before = by_cap.rowsBetween(Window.unboundedPreceding, -1)
-    onward = by_cap.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    everything = Window.partitionBy()
-    uncapped = F.sum("source_size").over(everything) - F.zeroifnull(F.sum("cap").over(before))
+def _with_weights(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each source's number by name, its ``weight``, and the ``cap`` on what it may give."""
+    name = F.col("source.name")
+    by_name = {"is_unnamed": name.isNull(), "name": F.coalesce(name, F.lit(""))}
     cap = F.when(F.col("weight") > 0, recipe.max_epochs * F.col("source_size")).otherwise(0)
+    return (
+        _summed_in_order(totals.withColumns(by_name), list(by_name), F.lit(1), "source_no")
+        .withColumn("weight", _weight(recipe, F.col("source_no") - 1))
+        .withColumn("cap", cap)
+        .drop(*by_name)
+    )
+
+
+def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Share out the corpus by weight, up to each source's cap, and count the blocks to draw."""
     full_epochs = truncated_div("quota", F.greatest("source_size", F.lit(1)))
     remainder = F.col("quota") - full_epochs * F.col("source_size")
 
     def in_blocks(words: Column) -> Column:
         return truncated_div(words + recipe.block_words - 1, recipe.block_words)
 
-    return (
-        totals.withColumn("weight", _weight(recipe, F.row_number().over(by_name) - 1))
-        .withColumn("cap", cap)
-        .withColumn("level", F.try_divide(uncapped, F.sum("weight").over(onward)))
-        .withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everything)))
+    owing = (
+        sources.withColumn("target", F.least("cap", F.col("weight") * _words_per_weight(sources)))
         .withColumn("quota", F.round("target").cast("bigint"))
         .withColumn("epoch_draws", in_blocks(F.col("source_size")))
         .withColumn("draws", full_epochs * F.col("epoch_draws") + in_blocks(remainder))
-        .withColumn("last_ticket", F.sum("draws").over(by_name) - 1)
     )
+    ticketed = _summed_in_order(owing, ["source_no"], F.col("draws"), "n_tickets")
+    return ticketed.withColumn("last_ticket", F.col("n_tickets") - 1)
+
+
+def _words_per_weight(sources: DataFrame) -> float:
+    """What a source below its cap gives per unit of weight, once all excess has been reshared.
+
+    Each pass shares what the capped sources leave among the others. That is Newton's method, so a
+    few passes do for any number of sources. A pass returns one row per weight in the recipe.
+    """
+    level = 0.0
+    while True:
+        is_capped = F.col("cap") <= F.col("weight") * level
+        left = F.col("source_size") - F.when(is_capped, F.col("cap")).otherwise(0)
+        tallies = sources.groupBy("weight").agg(F.count_if(~is_capped), F.sum(left)).collect()
+        open_weight = math.fsum(weight * n_open for weight, n_open, _ in tallies)
+        words_left = sum(words for _, _, words in tallies)
+        if not open_weight or words_left / open_weight <= level:
+            return level
+        level = words_left / open_weight
+
+
+def _summed_in_order(sources: DataFrame, order: list[str], value: Column, name: str) -> DataFrame:
+    """A running total over all sources, which is split if they are many, such as one per site."""
+    as_one_key = sources.withColumn("corpus", F.lit(0))
+    return with_running_total(as_one_key, ["corpus"], order, value, name).drop("corpus")
 
 
 def _weight(recipe: Recipe, source_no: Column) -> Column:
@@ -189,7 +215,7 @@ def _weight(recipe: Recipe, source_no: Column) -> Column:
         )
         return F.coalesce(*cases, F.lit(0.0))
     cycle = F.lit([float(weight) for weight in recipe.weights])
-    return F.get(cycle, source_no % len(recipe.weights))
+    return F.get(cycle, (source_no % len(recipe.weights)).cast("int"))
 
 
 def _draw_sources(sources: DataFrame, recipe: Recipe) -> DataFrame:

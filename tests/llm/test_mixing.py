@@ -65,6 +65,12 @@ def test_caps_null_sources_and_odd_rows(spark, any_limits):
     assert_meets_targets(mix_sources(docs, Recipe(shard_blocks=4)).usage(), rows)
 
 
+def test_more_sources_than_one_task_may_hold(spark, tight_limits):
+    names = [None, *(f"site-{number}" for number in range(150))]
+    rows = [(i, numbered_words(i, 3000 // (i + 1)), None, name) for i, name in enumerate(names)]
+    assert_meets_targets(mix_sources(documents(spark, rows)).usage(), rows)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     sources = ["big"] * 6 + ["mid", "mid", "small"]
