@@ -13,20 +13,26 @@ from milepost.sources.scratch import output_folder
 from milepost.sources.tables import load
 
 
-def typed_reports(lines: DataFrame, *keep: str, strict: bool = True) -> DataFrame:
-    """The readable lines as ``keep``, the eight fields, ``event_time`` and ``hour_start``.
+def typed_lines(lines: DataFrame, *keep: str, strict: bool = True) -> DataFrame:
+    """Every line as ``keep``, ``readable``, the eight fields and ``event_time``.
 
-    ``pos`` is optional: it is null where it is absent or not an integer.
+    An unreadable line has nulls. ``pos`` is optional: it is null where it is absent or no integer.
     """
     line = F.col(LINE)
+    has_pos = F.col(READABLE) & has_form(line, ["pos"], INTEGER)
     return (
         parse_lines(lines, REQUIRED_FIELDS, strict)
-        .where(READABLE)
-        .withColumn("pos", F.when(has_form(line, ["pos"], INTEGER), unchecked_int(line, "pos")))
-        .select(*keep, *FIELDS, to_timestamp("time_s").alias("event_time"), hour_start())
+        .withColumn("pos", F.when(has_pos, unchecked_int(line, "pos")))
+        .select(*keep, READABLE, *FIELDS, to_timestamp("time_s").alias("event_time"))
     )
 
 
+def typed_reports(lines: DataFrame, *keep: str, strict: bool = True) -> DataFrame:
+    """The readable lines as ``keep``, the eight fields, ``event_time`` and ``hour_start``."""
+    readable = typed_lines(lines, *keep, strict=strict).where(READABLE)
+    return readable.drop(READABLE).select("*", hour_start())
+
+
 def ingest_lines(
     lines: DataFrame, table_path: str, quarantine_path: str | None = None
 ) -> DataFrame:

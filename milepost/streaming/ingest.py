@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import broadcast_if_small
-from milepost.plans.ingest.parsing import typed_reports
-from milepost.reports import FIELDS, REQUIRED_FIELDS, has
-from milepost.sources.lines import unreadable_lines
+from milepost.plans.ingest.parsing import typed_lines
+from milepost.reports import FIELDS, has
+from milepost.sources.lines import LINE, READABLE
 from milepost.sources.scratch import output_folder
 from milepost.sources.step_tables import StepTable
 from milepost.sources.tables import REPORT_COLUMNS, load, load_reports
 from milepost.streaming.feeds import ReportFeed, TextFeed
-from milepost.streaming.intake import Intake
+from milepost.streaming.intake import BAD, COUNTED, Intake
 from milepost.streaming.replay import replay_lines, replay_reports
-from milepost.streaming.runs import Sink, StreamRun
+from milepost.streaming.runs import StreamRun
+
+ORIGIN = ("file_name", LINE)
+QUARANTINE_SCHEMA = ", ".join(f"{name} string" for name in ORIGIN)
+TYPED_COLUMNS = ", ".join(f"{field} int" for field in FIELDS)
+TABLE_SCHEMA = f"{TYPED_COLUMNS}, event_time timestamp, outcome string, hour bigint"
 
 
 def publish_typed_reports(
@@ -23,13 +28,27 @@ def publish_typed_reports(
 ) -> DataFrame:
     """Append each line to the report table, divided by event hour, however late it is.
 
-    An unreadable line stops the job, unless there is a ``quarantine_path`` to set it aside in.
+    An unreadable line stops the job, unless there is a ``quarantine_path`` to set it aside in. The
+    text is read once either way: such lines land in a partition of their own, ``outcome=bad``, and
+    only that is copied to the quarantine.
     """
-    reports = typed_reports(feed.rows(), strict=quarantine_path is None)
-    table = Sink("reports", reports, table_path, partition_by=("hour_start",))
-    refused = Sink("quarantine", unreadable_lines(feed.rows(), REQUIRED_FIELDS), quarantine_path)
-    run.follow(feed, *([table, refused] if quarantine_path else [table]))
-    return table.read()
+    spark = feed.spark
+    run.claim(spark, {"table": table_path, "quarantine": quarantine_path})
+    lines = typed_lines(feed.rows(), *ORIGIN, strict=quarantine_path is None)
+    judged = lines.withColumn("outcome", F.when(~F.col(READABLE), BAD)).drop(READABLE)
+    intake = Intake(feed, run, judged, evidence=ORIGIN, folder=table_path)
+    for step in intake.steps():
+        if quarantine_path and BAD in step.arrived:
+            refused = intake.arrivals(step).where(F.col("outcome") == BAD)
+            StepTable(spark, quarantine_path, QUARANTINE_SCHEMA).put(step.number, refused)
+    return report_table(spark, table_path)
+
+
+def report_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The reports that ``publish_typed_reports`` has stored. Filters on the hour skip files."""
+    filed = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    reports = filed.where(F.col("outcome") == COUNTED)
+    return reports.select(*FIELDS, "event_time", F.col("hour").alias("hour_start"))
 
 
 def summarise_table(reports: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ class Intake:
     Event time advances in whole windows of ``window_s``, and a row behind it is filed as late.
     Without a window there is no event time, and nothing is late. Jobs that share the intake have a
     window each, and name themselves in a column ``job``. A column ``outcome`` may already say that
-    a row is bad or filtered. The columns ``evidence`` are kept for bad and late rows only.
+    a row is bad or filtered. The columns ``evidence`` are kept for bad and late rows only. Rows
+    are filed with the run's progress, or in ``folder`` for a job whose output they are.
     """
 
     def __init__(
@@ -65,13 +66,14 @@ class Intake:
         rows: DataFrame,
         window_s: int | Mapping[str, int] | None = None,
         evidence: Sequence[str] = (),
+        folder: str | None = None,
     ):
         self._feed, self._run, self._evidence = feed, run, evidence
         self._windows = {ONLY_JOB: window_s} if isinstance(window_s, int) else window_s or {}
         defaults = {"job": F.lit(ONLY_JOB), "outcome": F.lit(None).cast("string")}
         missing = {name: value for name, value in defaults.items() if name not in rows.columns}
         self._rows = rows.withColumns(missing)
-        self._folder = _filing_folder(feed.spark, run)
+        self._folder = _filing_folder(feed.spark, run, folder)
         self._filed: DataFrame | None = None
 
     def steps(self) -> Iterator[Step]:
@@ -160,9 +162,9 @@ def late_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
     return filed.where(F.col("outcome") == LATE).drop("outcome", "hour")
 
 
-def _filing_folder(spark: SparkSession, run: StreamRun) -> str:
+def _filing_folder(spark: SparkSession, run: StreamRun, folder: str | None = None) -> str:
     """Spark's file sink records absolute paths, so a copied checkpoint keeps its first folder."""
     place = Journal(spark, f"{run.checkpoint_dir}/filed_at")
     if not place.length():
-        place.append(f"{run.checkpoint_dir}/filed")
+        place.append(folder or f"{run.checkpoint_dir}/filed")
     return place.last()

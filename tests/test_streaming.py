@@ -110,6 +110,25 @@ def test_ingest_keeps_equal_lines_and_late_ones(spark, inbox, run, out, tmp_path
     assert spark.read.parquet(f"{tmp_path}/bad").count() == 2
 
 
+def test_ingest_reads_a_line_once_even_if_it_stops_before_the_quarantine(
+    spark, inbox, run, out, tmp_path
+):
+    feed, aside = TextFeed(spark, inbox), f"{tmp_path}/bad"
+    progress, catch_up = [], StreamRun.catch_up
+
+    with patch.object(StreamRun, "catch_up", lambda *given: progress.extend(catch_up(*given))):
+        assert ingest.publish_typed_reports(feed, run, out, aside).isEmpty()
+        send(feed, [*example.LINES, example.BROKEN_LINE])
+        with patch.object(files, "publish_folder", side_effect=OSError), pytest.raises(OSError):
+            ingest.publish_typed_reports(feed, run, out, aside)
+        send(feed, [""])
+        ingest.publish_typed_reports(feed, run, out, aside)
+
+    assert sum(batch.numInputRows for batch in progress) == len(example.LINES) + 2
+    assert ingest.report_table(spark, out).count() == len(example.LINES)
+    assert_rows(spark.read.parquet(aside).select("raw_line"), [(example.BROKEN_LINE,), ("",)])
+
+
 def test_another_runs_output_or_other_parameters_are_refused(spark, inbox, run, out, tmp_path):
     feed = TextFeed(spark, inbox)
     send(feed, example.LINES)
