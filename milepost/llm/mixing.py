@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import truncated_div, wide
+from milepost.functions.evaluation import computed_once
 from milepost.llm.corpus import one_row_per_id, staged, text_or_empty, texts
 from milepost.llm.skew import join_back, salted, salts_used, with_shuffled_offsets
 from milepost.operators.joins import broadcast_if_small, join_ranges
@@ -225,7 +226,8 @@ def _draw_sources(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     spark = sources.sparkSession
     n_slots = sources.agg(F.sum("draws")).first()[0] or 0
-    slots = spark.range(0, n_slots, 1, useful_partitions(spark, n_slots)).select(
+    n_tasks = useful_partitions(spark, n_slots)
+    slots = spark.range(0, n_slots, 1, n_tasks).select(
         truncated_div("id", recipe.shard_blocks).alias("shard"),
         (F.col("id") % recipe.shard_blocks).alias("slot"),
         permuted(F.col("id"), wide(max(n_slots, 1)), F.lit(recipe.seed)).alias("ticket"),
@@ -241,24 +243,33 @@ def _draw_sources(sources: DataFrame, recipe: Recipe) -> DataFrame:
     running = with_running_total(counts, ["source"], ["shard"], F.col("count"), "so_far")
     earlier = running.select("source", "shard", (F.col("so_far") - F.col("count")).alias("earlier"))
     in_shard = F.row_number().over(Window.partitionBy("source", "shard").orderBy("slot")) - 1
-    return drawn.join(broadcast_if_small(staged(earlier)), ["source", "shard"]).withColumn(
-        "draw", F.col("earlier") + in_shard
+    # Slots are few bytes but much work, so adaptive execution must not merge their tasks.
+    return (
+        drawn.repartition(n_tasks, "source", "shard")
+        .join(broadcast_if_small(staged(earlier)), ["source", "shard"])
+        .withColumn("draw", F.col("earlier") + in_shard)
     )
 
 
 def _choose_blocks(drawn: DataFrame, recipe: Recipe) -> DataFrame:
     """A source's short block ends each epoch, and its very last draw stops at its quota."""
     epoch, turn = truncated_div("draw", "epoch_draws"), F.col("draw") % F.col("epoch_draws")
-    full_blocks = truncated_div("source_size", recipe.block_words)
-    shuffled = permuted(turn, full_blocks, F.lit(recipe.seed), F.col("source"), epoch)
+    keyed = drawn.withColumns(
+        {
+            "full_blocks": truncated_div("source_size", recipe.block_words),
+            "key": F.xxhash64(F.lit(recipe.seed), "source", epoch),
+        }
+    )
+    full_blocks = F.col("full_blocks")
+    block = F.when(turn < full_blocks, permuted(turn, full_blocks, F.col("key"))).otherwise(turn)
     epoch_words = F.least("source_size", F.col("quota") - epoch * F.col("source_size"))
     block_size = F.least(wide(recipe.block_words), epoch_words - turn * recipe.block_words)
-    return drawn.select(
+    return keyed.select(
         "shard",
         "slot",
         "source",
         epoch.alias("epoch"),
-        F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
+        computed_once(block).alias("block"),
         block_size.alias("block_size"),
     )
 
