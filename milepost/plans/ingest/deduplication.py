@@ -1,15 +1,19 @@
 """One report per vehicle and second."""
 
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.aggregates import first_to_arrive
+from milepost.operators.hot_keys import find_hot_keys
+from milepost.operators.joins import broadcast_if_small
 from milepost.plans.tracks import MOMENT, READINGS
 from milepost.reports import FIELDS, has
-from milepost.sources.scratch import output_folder
+from milepost.session import TASK_ROWS, session_settings, small_tasks, useful_partitions
+from milepost.sources.scratch import checkpointed, output_folder
 from milepost.sources.tables import load_reports, store
 
 
@@ -17,15 +21,36 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     """The first report to arrive per vehicle and second, with ``n_copies`` and ``conflicting``.
 
     Copies conflict if they differ in any reading; null equals null and differs from any number.
-    It is a single hash aggregate, so a flood of copies shrinks before the shuffle.
+    Nearly every report is a group of its own, so reports are shuffled first, to as many tasks as
+    their number calls for. Only a flood of copies shrinks before its shuffle.
     """
+    spark, moment = reports.sparkSession, list(MOMENT)
+    timed = reports.where(has(*moment)).select("report_id", *FIELDS)
+    n_rows = timed.count()
+    n_tasks = max(useful_partitions(spark, n_rows), ceil(n_rows / TASK_ROWS.of(spark)))
+    flooded = checkpointed(find_hot_keys(timed, moment, ["report_id"]))
+    if flooded.isEmpty():
+        return _first_copies(timed.repartition(n_tasks, *moment))
+    flooded = broadcast_if_small(flooded)
+    ordinary = timed.join(flooded, moment, "left_anti").repartition(n_tasks, *moment)
+    floods = timed.join(flooded, moment, "left_semi")
+    return _first_copies(ordinary).unionByName(_first_copies(floods))
+
+
+def dedup_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the feed with one report per vehicle and second, flagging copies that disagree."""
+    path = f"{output_folder(spark, output_dir)}/reports"
+    with session_settings(spark, small_tasks(spark)):
+        return store(deduplicate(load_reports(spark, data_dir)), path)
+
+
+def _first_copies(reports: DataFrame) -> DataFrame:
     null_pattern = sum(
         F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(READINGS)
     )
     conflicting = reduce(or_, map(_varies, [null_pattern, *map(F.col, READINGS)]))
     return (
-        reports.where(has(*MOMENT))
-        .groupBy(*MOMENT)
+        reports.groupBy(*MOMENT)
         .agg(
             F.min("report_id").alias("report_id"),
             *(first_to_arrive(name).alias(name) for name in READINGS),
@@ -36,11 +61,5 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     )
 
 
-def dedup_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the feed with one report per vehicle and second, flagging copies that disagree."""
-    path = f"{output_folder(spark, output_dir)}/reports"
-    return store(deduplicate(load_reports(spark, data_dir)), path)
-
-
 def _varies(value: Column) -> Column:
     return ~F.min(value).eqNullSafe(F.max(value))

@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_PARTITION_ROWS = 50_000
+# What a task reads from files, what it reads from a shuffle, and the row groups that it writes.
+TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "parquet.block.size",
+)
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -39,6 +45,10 @@ BROADCAST_BYTES = Limit("spark.milepost.broadcastBytes", 32 * 2**20)
 BLOCK_ROWS = Limit("spark.milepost.blockRows", 50_000)
 # Largest number of graph edges that one task searches in memory.
 TASK_EDGES = Limit("spark.milepost.taskEdges", 250_000)
+# Rows given to one task of an aggregate that has nearly as many groups as rows.
+TASK_ROWS = Limit("spark.milepost.taskRows", 200_000)
+# Compressed bytes given to a task that holds its rows in memory, where they take ten times as many.
+TASK_BYTES = Limit("spark.milepost.taskBytes", 8 * 2**20)
 
 
 def build_session(
@@ -71,6 +81,16 @@ def useful_partitions(spark: SparkSession, rows: int) -> int:
     return min(shuffle_partitions(spark), rows // MIN_PARTITION_ROWS + 1)
 
 
+def small_tasks(spark: SparkSession) -> dict[str, object]:
+    """Settings under which more input makes more tasks, not larger ones.
+
+    Left alone, Spark gives each core one share of the input, up to 128 MB of compressed files.
+    A size that the session has set lower than ``TASK_BYTES`` is kept.
+    """
+    most = TASK_BYTES.of(spark)
+    return {key: min(most, _as_bytes(spark.conf.get(key, str(most)))) for key in TASK_SIZES}
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Submit independent Spark actions together, wait for all, and raise the first failure."""
     in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
@@ -93,3 +113,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings state it, such as ``4096``, ``64k`` or ``16MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
