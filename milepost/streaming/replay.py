@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import wide
 from milepost.functions.fields import SEPARATOR, parse_int
-from milepost.session import SHUFFLE_PARTITIONS, shuffle_partitions, useful_partitions
+from milepost.session import (
+    SHUFFLE_PARTITIONS,
+    session_settings,
+    shuffle_partitions,
+    small_tasks,
+    useful_partitions,
+)
 from milepost.sources import files
 from milepost.sources.lines import LINE
 from milepost.streaming.feeds import FOREVER_S, Feed, ReportFeed, TextFeed
@@ -99,7 +105,8 @@ def _replay(
     if not files.exists(spark, waiting):
         files.make_folder(spark, feed.folder)
         writer = rows.write.partitionBy("wave").format(feed.file_format)
-        files.publish_folder(spark, waiting, writer.save)
+        with session_settings(spark, small_tasks(spark)):
+            files.publish_folder(spark, waiting, writer.save)
     waves = files.list_partitions(spark, waiting, "wave")
 
     partitions = useful_partitions(spark, rows.count() // max(len(waves), 1))

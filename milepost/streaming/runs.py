@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from milepost.session import session_settings
+from milepost.session import session_settings, small_tasks
 from milepost.sources import files
 from milepost.sources.journal import Journal
 from milepost.streaming.feeds import FOREVER_S, Feed
@@ -129,7 +129,7 @@ class StreamRun:
         mounted = MOUNTED_DEFAULTS if files.is_mounted(spark, self.checkpoint_dir) else {}
         defaults = (STATE_DEFAULTS | mounted).items()
         unset = {key: value for key, value in defaults if spark.conf.get(key, None) is None}
-        return {**unset, **KEEP_ALL_PROGRESS, **self.settings}
+        return {**unset, **small_tasks(spark), **KEEP_ALL_PROGRESS, **self.settings}
 
     def _start(self, sink: Sink) -> StreamingQuery:
         return (

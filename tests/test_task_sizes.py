@@ -94,3 +94,17 @@ def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
     setting = "spark.sql.files.maxPartitionBytes"
     with session_settings(spark, {setting: given}):
         assert small_tasks(spark)[setting] == used
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_vehicle_sessions",
+    ],
+)
+def test_a_replay_runs_in_small_tasks(spark, busy_dir, tmp_path, name):
+    job = catalog.jobs()[name]
+    result, tasks = run_in_small_tasks(spark, job, busy_dir, tmp_path)
+
+    assert most_rows_held(tasks) <= N_REPORTS / 4
+    assert_rows(result, run_sql(busy_dir, catalog.equivalent_sql(job))[1])
