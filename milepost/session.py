@@ -17,6 +17,8 @@ TASK_SIZES = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
     "parquet.block.size",
 )
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_WRITERS = 16
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -85,10 +87,12 @@ def small_tasks(spark: SparkSession) -> dict[str, object]:
     """Settings under which more input makes more tasks, not larger ones.
 
     Left alone, Spark gives each core one share of the input, up to 128 MB of compressed files.
-    A size that the session has set lower than ``TASK_BYTES`` is kept.
+    A size that the session has set lower than ``TASK_BYTES`` is kept. A partitioned write keeps
+    a few files open, one row group each, instead of sorting all of its task's rows first.
     """
     most = TASK_BYTES.of(spark)
-    return {key: min(most, _as_bytes(spark.conf.get(key, str(most)))) for key in TASK_SIZES}
+    sizes = {key: min(most, _as_bytes(spark.conf.get(key, str(most)))) for key in TASK_SIZES}
+    return {**sizes, OPEN_WRITERS: spark.conf.get(OPEN_WRITERS, str(MAX_OPEN_WRITERS))}
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:

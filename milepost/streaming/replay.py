@@ -109,14 +109,18 @@ def _replay(
             files.publish_folder(spark, waiting, writer.save)
     waves = files.list_partitions(spark, waiting, "wave")
 
-    partitions = useful_partitions(spark, rows.count() // max(len(waves), 1))
+    n_rows = rows.count()
+    partitions = useful_partitions(spark, n_rows // max(len(waves), 1))
     settings = {SHUFFLE_PARTITIONS: partitions, IDLE_BATCHES: "true"}
     run = StreamRun(f"{folder}/replay/checkpoint", settings=settings)
-    for wave in waves:
-        if files.list_names(spark, feed.folder):
-            # This wave will publish what the one before closes, which saves an idle batch.
-            job(feed, run.with_settings({IDLE_BATCHES: "false"}))
-        files.move(spark, f"{waiting}/wave={wave}", f"{feed.folder}/wave_{wave}")
-        if mark and wave < FOREVER_S:
-            feed.mark(wave)
-    return job(feed, replace(run, close=close))
+    # A job's batch step takes whole windows, and one window may hold the rows of many waves.
+    step_partitions = max(shuffle_partitions(spark), ceil(n_rows / MAX_PARTITION_ROWS))
+    with session_settings(spark, {**small_tasks(spark), SHUFFLE_PARTITIONS: step_partitions}):
+        for wave in waves:
+            if files.list_names(spark, feed.folder):
+                # This wave will publish what the one before closes, which saves an idle batch.
+                job(feed, run.with_settings({IDLE_BATCHES: "false"}))
+            files.move(spark, f"{waiting}/wave={wave}", f"{feed.folder}/wave_{wave}")
+            if mark and wave < FOREVER_S:
+                feed.mark(wave)
+        return job(feed, replace(run, close=close))

@@ -108,3 +108,11 @@ def test_a_replay_runs_in_small_tasks(spark, busy_dir, tmp_path, name):
 
     assert most_rows_held(tasks) <= N_REPORTS / 4
     assert_rows(result, run_sql(busy_dir, catalog.equivalent_sql(job))[1])
+
+
+def test_tolls_are_collected_in_small_tasks(spark, busy_dir, tmp_path):
+    job = catalog.jobs()["stream_congestion_tolling"]
+    result, tasks = run_in_small_tasks(spark, job, busy_dir, tmp_path)
+
+    assert most_rows_held(tasks) <= N_REPORTS / 4
+    assert_rows(result, job(spark, busy_dir).collect())
