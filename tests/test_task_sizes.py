@@ -100,6 +100,7 @@ def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
     "name",
     [
         "stream_vehicle_sessions",
+        "stream_driving_profiles",
     ],
 )
 def test_a_replay_runs_in_small_tasks(spark, busy_dir, tmp_path, name):
