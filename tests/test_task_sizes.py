@@ -102,6 +102,7 @@ def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
         "stream_vehicle_sessions",
         "stream_driving_profiles",
         "stream_entry_exit_match",
+        "stream_latest_positions",
     ],
 )
 def test_a_replay_runs_in_small_tasks(spark, busy_dir, tmp_path, name):
