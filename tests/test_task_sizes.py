@@ -107,6 +107,7 @@ def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
         "stream_stopped_vehicle_alerts",
         "end_of_input_flush",
         "event_time_watermark",
+        "late_data_drop",
     ],
 )
 def test_a_replay_runs_in_small_tasks(spark, busy_dir, tmp_path, name):
