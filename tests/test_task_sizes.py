@@ -108,6 +108,7 @@ def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
         "end_of_input_flush",
         "event_time_watermark",
         "late_data_drop",
+        "stream_stretch_averages",
     ],
 )
 def test_a_replay_runs_in_small_tasks(spark, busy_dir, tmp_path, name):
