@@ -109,6 +109,7 @@ def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
         "event_time_watermark",
         "late_data_drop",
         "stream_stretch_averages",
+        "stream_hourly_volumes",
     ],
 )
 def test_a_replay_runs_in_small_tasks(spark, busy_dir, tmp_path, name):
