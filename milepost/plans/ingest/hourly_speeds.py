upsert_segment_vehicle_speeds: stop shuffling stored hours

Symptom: Loading 0.07 GB of reports wrote and read 604 MB of shuffle.
Evidence: The twelve merges regrouped every stored row of each hour they touched (432 MB), and staging shuffled the new totals twice (172 MB).
Fix: Hours are stored in buckets by key, sized by the largest delivery. A delivery is staged without a shuffle, added up in one, and joined to the stored rows in place. Nothing is broadcast. The folders are entered in the session's catalog while an upsert runs.
Effect: at 1 GB of input CPU 940 -> 984 s, shuffle 6.37 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.11 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 537 -> 42 MB; at 6 GB of input CPU 4983 -> 3457 s, shuffle 37.79 -> 6.77 GB, spill 16.52 -> 0.00 GB, read 11.27 -> 12.76 GB, longest task 35 -> 4 s, peak JVM execution memory of a task 919 -> 92 MB; with hot keys, at 1 GB of input CPU 773 -> 1154 s, shuffle 6.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.04 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 537 -> 50 MB.

@@ -1,5 +1,7 @@
 """A stored table of hourly speeds per segment and vehicle, kept current delivery by delivery."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,14 @@ from milepost.functions.arithmetic import truncated_div
 from milepost.plans.cells import hour_start
 from milepost.plans.core.averages import can_be_averaged
 from milepost.reports import has
+from milepost.session import (
+    SHUFFLE_PARTITIONS,
+    TASK_ROWS,
+    session_settings,
+    small_tasks,
+    useful_partitions,
+)
+from milepost.sources import files
 from milepost.sources.scratch import output_folder, scratch_folder
 from milepost.sources.tables import load_reports, store
 from milepost.sources.upserts import UpsertTable
@@ -17,16 +27,19 @@ STORED_SCHEMA = (
     "hour_start bigint, seg int, vid bigint, xway bigint, time_s int, n_reports bigint, "
     "sum_spd bigint, last_delivery int"
 )
+# Buckets are already sized for one task each, so adaptive execution must not put them together.
+TASK_PER_BUCKET = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 class HourlySpeedTable:
     """Rows hold sums and counts, never averages, so late reports amend an hour exactly.
 
     The table is divided by hour, and a delivery rewrites only the hours that it has reports for.
+    Hours are bucketed by key, so that only the delivery is shuffled, and not the stored rows.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.storage = UpsertTable(spark, path, STORED_SCHEMA, "hour_start")
+        self.storage = UpsertTable(spark, path, STORED_SCHEMA, "hour_start", bucket_by=KEY)
 
     def apply_deliveries(self, reports: DataFrame) -> None:
         """Upsert each whole delivery in ``reports`` that the table lacks, in ascending order.
@@ -36,20 +49,38 @@ class HourlySpeedTable:
         spark = reports.sparkSession
         applied = self.storage.last_commit().batches
         new = reports.where(can_be_averaged() & has("seg") & ~F.col("delivery").isin(applied))
-        singles = new.select("*", hour_start()).withColumns(
-            {"n_reports": F.lit(1), "sum_spd": F.col("spd"), "last_delivery": F.col("delivery")}
-        )
-        totals = _add_up(singles, "delivery").hint("rebalance", "delivery")
-        staged = store(totals, f"{scratch_folder(spark)}/staged", "delivery")
-        hours_by_delivery = staged.groupBy("delivery").agg(F.collect_set("hour_start"))
-        for delivery, hours in sorted(hours_by_delivery.collect()):
-            changes = staged.where(F.col("delivery") == delivery).drop("delivery")
-            self.storage.upsert(changes, _merge, batches=[delivery], touches=hours)
+        singles = new.select("delivery", hour_start(), "seg", "vid", "xway", "time_s", "spd")
+        path = f"{scratch_folder(spark)}/staged"
+        with session_settings(spark, small_tasks(spark)):
+            staged = store(singles, path, "delivery", "hour_start")
+        deliveries = files.list_partitions(spark, path, "delivery")
+        if not deliveries:
+            return
+
+        folders = {delivery: f"{path}/delivery={delivery}" for delivery in deliveries}
+        largest = max(deliveries, key=lambda delivery: files.size(spark, folders[delivery]))
+        n_buckets = self._bucket_count(staged.where(F.col("delivery") == largest).count())
+        settings = {**small_tasks(spark), **TASK_PER_BUCKET, SHUFFLE_PARTITIONS: n_buckets}
+        with session_settings(spark, settings):
+            for delivery in deliveries:
+                changes = _add_up(staged.where(F.col("delivery") == delivery))
+                hours = files.list_partitions(spark, folders[delivery], "hour_start")
+                self.storage.upsert(changes, _merge, batches=[delivery], touches=hours)
 
     def read(self) -> DataFrame:
         average = truncated_div("sum_spd", "n_reports").cast("int").alias("avg_speed")
         return self.storage.read().select(*KEY, "xway", "n_reports", average, "last_delivery")
 
+    def _bucket_count(self, n_reports: int) -> int:
+        """Enough buckets for a delivery of ``n_reports``.
+
+        A new count has the touched hours shuffled again, so it stays or else at least doubles.
+        """
+        spark = self.storage.spark
+        needed = max(useful_partitions(spark, n_reports), ceil(n_reports / TASK_ROWS.of(spark)))
+        current = max(self.storage.last_commit().buckets.values(), default=0)
+        return current if needed <= current else max(needed, 2 * current)
+
 
 def upsert_segment_vehicle_speeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -61,14 +92,27 @@ def upsert_segment_vehicle_speeds(
 
 
 def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return _add_up(stored.unionByName(changes))
+    """Both have one row per key. A task holds its bucket's changes, and the stored rows pass by."""
+    both = stored.alias("old").join(changes.hint("shuffle_hash").alias("new"), list(KEY), "full")
+    first = F.least(
+        F.when(has("old.time_s"), F.struct("old.time_s", "old.xway")),
+        F.when(has("new.time_s"), F.struct("new.time_s", "new.xway")),
+    )
+    return both.select(
+        *KEY,
+        first["xway"].alias("xway"),
+        F.least("old.time_s", "new.time_s").alias("time_s"),
+        (F.zeroifnull("old.n_reports") + F.zeroifnull("new.n_reports")).alias("n_reports"),
+        (F.zeroifnull("old.sum_spd") + F.zeroifnull("new.sum_spd")).alias("sum_spd"),
+        F.greatest("old.last_delivery", "new.last_delivery").alias("last_delivery"),
+    )
 
 
-def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
-    return parts.groupBy(*keys, *KEY).agg(
+def _add_up(reports: DataFrame) -> DataFrame:
+    return reports.groupBy(*KEY).agg(
         earliest("xway").alias("xway"),
         F.min("time_s").alias("time_s"),
-        F.sum("n_reports").alias("n_reports"),
-        F.sum("sum_spd").alias("sum_spd"),
-        F.max("last_delivery").alias("last_delivery"),
+        F.count("*").alias("n_reports"),
+        F.sum("spd").alias("sum_spd"),
+        F.max("delivery").alias("last_delivery"),
     )

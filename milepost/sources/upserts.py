@@ -7,13 +7,16 @@ writer at a time.
 """
 
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.session import shuffle_partitions
 from milepost.sources import files
+from milepost.sources.buckets import Buckets
 from milepost.sources.journal import Journal
 
 FOLDER_COLUMN = "part"
@@ -21,22 +24,28 @@ FOLDER_COLUMN = "part"
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: the folder of each partition, and the batches that it includes."""
+    """One version of a table: each partition's folder and bucket count, and its batches."""
 
     version: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     batches: list[int] = field(default_factory=list)
     properties: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The table at ``path``, divided by the non-null integer column ``partition_by``."""
+    """The table at ``path``, divided by the non-null integer column ``partition_by``.
+
+    With ``bucket_by``, a partition is written in one bucket per shuffle partition. While that
+    number stays the same, a merge that joins on those columns shuffles no stored rows.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str
+    bucket_by: tuple[str, ...] = ()
 
     def last_commit(self) -> Commit:
         return Commit(**self._commits().last(default={}))
@@ -65,13 +74,17 @@ class UpsertTable:
         if touches is None:
             touches = self._partitions_of(changes) if last.folders else ()
         touched = last.folders.keys() & map(str, touches)
-        merged = merge(self._scan(last.folders[value] for value in touched), changes)
+        buckets = Buckets(self.spark, self.bucket_by, shuffle_partitions(self.spark))
+        with self._open(last, touched, buckets) as stored:
+            written = self._write(merge(stored, changes), buckets)
         folders = {value: last.folders[value] for value in last.folders.keys() - touched}
+        counts = {value: last.buckets[value] for value in last.buckets.keys() - touched}
         commit = Commit(
             version=last.version + 1,
-            folders=folders | self._write(merged),
+            folders=folders | written,
             batches=sorted({*last.batches, *batches}),
             properties=last.properties | (properties or {}),
+            buckets=counts | dict.fromkeys(written if self.bucket_by else (), buckets.count),
         )
         self._commits().append(asdict(commit), commit.version)
 
@@ -97,10 +110,23 @@ class UpsertTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _open(
+        self, commit: Commit, partitions: set[str], buckets: Buckets
+    ) -> AbstractContextManager[DataFrame]:
+        """The rows of ``partitions``, bucket by bucket if all of them lie in ``buckets``."""
+        folders = sorted(commit.folders[value] for value in partitions)
+        if {commit.buckets.get(value) for value in partitions} == {buckets.count} and buckets.keys:
+            return buckets.scan(self.path, folders, self.schema)
+        return nullcontext(self._scan(folders))
+
+    def _write(self, rows: DataFrame, buckets: Buckets) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
         labelled = rows.withColumn(FOLDER_COLUMN, F.col(self.partition_by))
-        labelled.write.partitionBy(FOLDER_COLUMN).parquet(f"{self.path}/{folder}")
+        writer = labelled.write.partitionBy(FOLDER_COLUMN)
+        if buckets.keys:
+            buckets.save(writer, f"{self.path}/{folder}")
+        else:
+            writer.parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> dict[str, str]:

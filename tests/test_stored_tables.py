@@ -1,6 +1,8 @@
 """Stored tables can be loaded again, resumed after a stop, and never lose what they hold."""
 
+import os
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -14,14 +16,14 @@ from milepost.plans.ingest.hourly_speeds import HourlySpeedTable
 from milepost.plans.ingest.parsing import ingest_lines, typed_reports
 from milepost.plans.ingest.replay_files import read_replay_files, write_replay_files
 from milepost.reports import FIELDS
-from milepost.session import session_settings
+from milepost.session import TASK_ROWS, session_settings
 from milepost.sources import files
 from milepost.sources.journal import Journal
 from milepost.sources.lines import read_lines
 from milepost.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from milepost.sources.step_tables import KeyedTable
 from milepost.sources.tables import load, load_reports
-from tests.support import Report, assert_rows, lines_in, rows_of, run_on_views, table
+from tests.support import INT_MAX, Report, assert_rows, lines_in, rows_of, run_on_views, table
 
 # Made-up lines: three readable ones from different hours, and two broken ones.
 LINES = [
@@ -131,6 +133,52 @@ def test_a_late_report_amends_its_hour_and_leaves_the_others_alone(spark, tmp_pa
     assert_rows(speeds.read(), [(0, 5, 1, 7, 3, 40, 1), (3600, 5, 1, 0, 1, 80, 0)])
 
 
+def test_deliveries_skip_null_keys_and_count_repeats_without_wrapping(spark, tmp_path):
+    speeds = HourlySpeedTable(spark, str(tmp_path))
+    fast = Report(1, -1, spd=INT_MAX, xway=3)
+    gaps = [fast._replace(**{name: None}) for name in ("time_s", "vid", "spd", "xway", "seg")]
+    for unusable in ([], gaps):
+        speeds.apply_deliveries(table(spark, "position_reports", unusable))
+        assert speeds.storage.last_commit().version == 0
+
+    same_second = [fast._replace(xway=-2, lane=None, delivery=1), fast._replace(xway=1, delivery=2)]
+    speeds.apply_deliveries(table(spark, "position_reports", [*gaps, fast, fast, *same_second]))
+
+    assert_rows(speeds.read(), [(-3600, 5, 1, -2, 4, INT_MAX, 2)])
+
+
+def test_buckets_grow_with_the_deliveries_and_older_hours_can_still_be_amended(spark, tmp_path):
+    speeds = HourlySpeedTable(spark, str(tmp_path))
+    unbucketed = replace(speeds.storage, bucket_by=())
+    oldest = [(-3600, 5, vid, 0, -1, 1, 60, 0) for vid in range(20)]
+    unbucketed.upsert(spark.createDataFrame(oldest, unbucketed.schema), lambda _, rows: rows, [0])
+
+    def deliver(delivery, n_vehicles, *times):
+        reports = [Report(0, t, vid, delivery=delivery) for t in times for vid in range(n_vehicles)]
+        with session_settings(spark, {TASK_ROWS.setting: 10}):
+            speeds.apply_deliveries(table(spark, "position_reports", reports))
+        return speeds.storage.last_commit().buckets
+
+    assert deliver(1, 20, 0) == {"0": 2}
+    assert deliver(2, 30, 3600) == {"0": 2, "3600": 4}
+    assert deliver(3, 10, -1, 0, 3600) == {"-3600": 4, "0": 4, "3600": 4}
+    deliver(4, 5, -1, 0, 3600)
+
+    assert_rows(speeds.read().groupBy("n_reports").count(), [(1, 40), (2, 15), (3, 15)])
+
+
+def test_a_bucketed_table_takes_a_relative_path_and_leaves_the_catalog_as_it_was(spark, tmp_path):
+    folder, before = tmp_path / "the road's speeds 100%", spark.catalog.listTables()
+    speeds = HourlySpeedTable(spark, os.path.relpath(folder))
+    reports = [Report(1, 0, spd=10), Report(2, 30, spd=21, delivery=1)]
+
+    speeds.apply_deliveries(table(spark, "position_reports", reports))
+
+    assert_rows(HourlySpeedTable(spark, str(folder)).read(), [(0, 5, 1, 0, 2, 15, 1)])
+    assert len(speeds.storage.unused_folders()) == 1
+    assert spark.catalog.listTables() == before
+
+
 def test_a_keyed_table_stays_small_over_fifty_steps(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

@@ -9,6 +9,7 @@ import pytest
 
 from milepost import catalog
 from milepost.plans.ingest.deduplication import dedup_reports, deduplicate
+from milepost.plans.ingest.hourly_speeds import HourlySpeedTable, upsert_segment_vehicle_speeds
 from milepost.session import BLOCK_ROWS, TASK_BYTES, TASK_ROWS, session_settings, small_tasks
 from tests.support import Report, arrow_table, assert_rows, run_sql, table, write_tables
 
@@ -70,6 +71,10 @@ def most_rows_received(tasks):
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
+def rows_shuffled(tasks):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def test_reports_are_deduplicated_in_small_tasks(spark, busy_dir, tmp_path):
     result, tasks = run_in_small_tasks(spark, dedup_reports, busy_dir, tmp_path)
 
@@ -89,6 +94,30 @@ def test_a_flood_of_copies_shrinks_before_the_shuffle(spark, tmp_path):
     assert most_rows_received(tasks) < 1000
 
 
+def test_deliveries_are_shuffled_once_and_merged_in_small_tasks(spark, busy_dir, tmp_path):
+    job = upsert_segment_vehicle_speeds
+    result, tasks = run_in_small_tasks(spark, job, busy_dir, tmp_path)
+
+    assert rows_shuffled(tasks) <= N_REPORTS
+    assert most_rows_held(tasks) <= N_REPORTS / 4
+    assert most_rows_received(tasks) <= 1200
+    assert_rows(result, run_sql(busy_dir, catalog.equivalent_sql(job))[1])
+
+
+def test_a_delivery_shuffles_neither_stored_rows_nor_a_flood_of_copies(spark, tmp_path):
+    speeds = HourlySpeedTable(spark, f"{tmp_path}/speeds")
+    first = [Report(vid, vid, vid) for vid in range(5000)]
+    flood = [Report(n, vid, vid, delivery=1) for vid in (7, 4000) for n in range(1000)]
+
+    with session_settings(spark, SMALL_TASKS):
+        speeds.apply_deliveries(table(spark, "position_reports", first))
+        with task_metrics(spark, tmp_path) as tasks:
+            speeds.apply_deliveries(table(spark, "position_reports", flood))
+
+    assert rows_shuffled(tasks) < 100
+    assert_rows(speeds.read().groupBy("n_reports").count(), [(1, 4998), (1001, 2)])
+
+
 @pytest.mark.parametrize(("given", "used"), [("4096", 4096), ("1MB", 2**20), ("1g", 8 * 2**20)])
 def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
     setting = "spark.sql.files.maxPartitionBytes"
