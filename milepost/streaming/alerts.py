@@ -1,6 +1,8 @@
 """Live alerts: vehicles far above the limit, and vehicles that have stopped."""
 
+from collections.abc import Callable
 from functools import partial, reduce
+from itertools import product
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -24,6 +26,11 @@ STOP_ALERT_SCHEMA = "vid bigint, since_s int, alert_s int, xway bigint, dir int,
 TRAIL_SCHEMA = (
     "vid bigint, trail array<struct<time_s: int, xway: bigint, dir: int, lane: int, pos: int>>"
 )
+POINT = ("time_s", *SPOT)
+STEPS_BACK = range(1, REPORTS_PER_STOP + 1)
+
+# Gives a field of the point that lies so many steps before a row's own.
+Earlier = Callable[[str, int], Column]
 
 
 def publish_radar_alerts(
@@ -98,39 +105,64 @@ def _find_stops(reports: DataFrame, trails: DataFrame) -> tuple[DataFrame, DataF
     """The alerts that ``reports`` raise, and the new trails of their vehicles.
 
     Whether a point raises an alert depends on the four before it. Most points find those in their
-    own block of the track. Only the points at a block's ends meet the rest of their vehicle's.
+    own block of the track. Only alerts and the points at a block's ends meet the rest of their
+    vehicle's, and a vehicle's first points look back into its trail.
     """
     is_head = F.row_number().over(TRACK.window) <= REPORTS_PER_STOP
     is_tail = F.lead("time_s", REPORTS_PER_STOP).over(TRACK.window).isNull()
-    since_s = F.when(~is_head, _stopped_since(TRACK.window))
+    since_s = F.when(~is_head, _stopped_since(_in_block))
+    # Stored first, so that no task holds a sorted track and the next shuffle's buffer together.
     notable = checkpointed(
         track_points(reports)
         .withColumns({"is_head": is_head, "at_end": is_head | is_tail, "since_s": since_s})
         .where(F.col("at_end") | has("since_s"))
-        .select("vid", "time_s", *SPOT, "is_head", "at_end", "since_s")
+        .select("vid", *POINT, "is_head", "since_s")
     )
-    reporting = notable.select("vid").distinct()
-    remembered = trails.join(reporting, "vid").select("vid", F.inline("trail"))
     by_vehicle = Window.partitionBy("vid").orderBy("time_s")
-    ends = checkpointed(
-        notable.where("at_end")
-        .unionByName(remembered, allowMissingColumns=True)
-        .withColumn("since_s", F.when(F.col("is_head"), _stopped_since(by_vehicle)))
-        .withColumn("at_end", F.lead("time_s", REPORTS_PER_STOP).over(by_vehicle).isNull())
+    with_earlier = notable.select(
+        "*",
+        F.row_number().over(by_vehicle).alias("number"),
+        F.lead("time_s").over(by_vehicle).isNull().alias("is_last"),
+        *(
+            F.lag(field, back).over(by_vehicle).alias(f"{field}_{back}")
+            for field, back in product(POINT, STEPS_BACK)
+        ),
+    )
+    head_since_s = F.when(F.col("is_head"), _stopped_since(_in_track_or_trail))
+    found = checkpointed(
+        with_earlier.join(trails, "vid", "left")
+        .withColumn("since_s", F.coalesce("since_s", head_since_s))
+        .where(has("since_s") | F.col("is_last"))
+        .select("vid", *POINT, "since_s", F.when(F.col("is_last"), _new_trail()).alias("trail"))
     )
-    stops = notable.unionByName(ends).where(has("since_s")).withColumnRenamed("time_s", "alert_s")
-    trail = F.sort_array(F.collect_list(F.struct("time_s", *SPOT)), asc=False)
-    return stops, ends.where("at_end").groupBy("vid").agg(trail.alias("trail"))
+    stops = found.where(has("since_s")).withColumnRenamed("time_s", "alert_s")
+    return stops, found.where(has("trail")).select("vid", "trail")
+
+
+def _in_block(field: str, back: int) -> Column:
+    return F.lag(field, back).over(TRACK.window)
+
 
+def _in_track_or_trail(field: str, back: int) -> Column:
+    return F.coalesce(f"{field}_{back}", F.get("trail", back - F.col("number"))[field])
 
-def _stopped_since(in_order: WindowSpec) -> Column:
+
+def _stopped_since(earlier: Earlier) -> Column:
     """For exactly the fourth point in a row on one spot, the time of the first; else null."""
-    spot = F.struct(*SPOT)
     *recent, before = (
-        spot.eqNullSafe(F.lag(spot, back).over(in_order)) for back in range(1, REPORTS_PER_STOP + 1)
+        reduce(and_, (F.col(field).eqNullSafe(earlier(field, back)) for field in SPOT))
+        for back in STEPS_BACK
+    )
+    return F.when(reduce(and_, recent) & ~before, earlier("time_s", REPORTS_PER_STOP - 1))
+
+
+def _new_trail() -> Column:
+    """A row's own point and those before it, as far as there are any."""
+    earlier = (
+        F.struct(*(_in_track_or_trail(field, back).alias(field) for field in POINT))
+        for back in STEPS_BACK[:-1]
     )
-    first_s = F.lag("time_s", REPORTS_PER_STOP - 1).over(in_order)
-    return F.when(reduce(and_, recent) & ~before, first_s)
+    return F.filter(F.array(F.struct(*POINT), *earlier), lambda point: point["time_s"].isNotNull())
 
 
 def _latest_trails(trails: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ stop it is done again on the very same rows.
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to, wide
 from milepost.reports import HOUR_S
+from milepost.sources import files
 from milepost.sources.journal import Journal
 from milepost.streaming.feeds import FOREVER_S, Feed
 from milepost.streaming.runs import Sink, StreamRun
@@ -25,6 +27,7 @@ logger = logging.getLogger(__name__)
 BAD, FILTERED, LATE, COUNTED = OUTCOMES = ("bad", "filtered", "late", "counted")
 ONLY_JOB = "all"
 LABELS = ("step", "job", "outcome", "hour")
+TALLY = "tally"
 
 
 @dataclass(frozen=True)
@@ -85,10 +88,8 @@ class Intake:
             yield step
             done.append({}, step.number)
         for complete_before_s in self._run.cycles(self._feed):
-            sink = self._sink(step)
-            self._run.catch_up(sink)
-            self._filed = sink.read()
-            following = self._step_after(step, complete_before_s)
+            tallies = self._catch_up(step)
+            following = self._step_after(step, tallies, complete_before_s)
             if following.arrived or following.advanced:
                 step = following
                 begun.append(asdict(step), step.number)
@@ -136,15 +137,42 @@ class Intake:
                 **{name: F.when(outcome.isin(BAD, LATE), F.col(name)) for name in self._evidence},
             }
         )
-        return Sink("intake", labelled, self._folder, partition_by=LABELS)
+        observed = labelled.observe(TALLY, *self._tally())
+        return Sink("intake", observed, self._folder, partition_by=LABELS)
 
-    def _step_after(self, last: Step, complete_before_s: int) -> Step:
+    def _tally(self) -> list[Column]:
+        """Aggregates: the number of rows with each outcome, and each job's newest counted time."""
+        outcome = F.col("outcome")
+        counted_s = F.when(outcome == COUNTED, F.col("time_s"))
+        counts = [F.count_if(outcome == name).alias(name) for name in OUTCOMES]
+        return counts + [
+            F.max(F.when(F.col("job") == job, counted_s)).alias(f"newest_{job}")
+            for job in self._windows
+        ]
+
+    def _catch_up(self, last: Step) -> list[Row]:
+        """File what has arrived since ``last``, and return tallies that together cover all of it.
+
+        The stream tallies each batch as it files it. Rows are read back only if its progress does
+        not tell, as when an earlier run filed some and stopped before it had recorded their step.
+        """
+        step, sink = Step(last.number + 1), self._sink(last)
+        partly_filed = files.exists(self._feed.spark, f"{self._folder}/step={step.number}")
+        batches = self._run.catch_up(sink)
+        self._filed = sink.read()
+        if partly_filed or not batches:
+            return self.arrivals(step).agg(*self._tally()).collect()
+        return [batch.observedMetrics[TALLY] for batch in batches if TALLY in batch.observedMetrics]
+
+    def _step_after(self, last: Step, tallies: Sequence[Row], complete_before_s: int) -> Step:
         step = Step(last.number + 1, spans=dict(last.spans))
-        tallies = self.arrivals(step).groupBy("job", "outcome").agg(F.count("*"), F.max("time_s"))
+        for outcome in OUTCOMES:
+            if count := sum(tally[outcome] for tally in tallies):
+                step.arrived[outcome] = count
         reached = dict.fromkeys(self._windows, complete_before_s)
-        for job, outcome, count, newest_s in tallies.collect():
-            step.arrived[outcome] = step.arrived.get(outcome, 0) + count
-            if job in reached and outcome == COUNTED and self._feed.lateness_s is not None:
+        for tally, job in product(tallies, self._windows):
+            newest_s = tally[f"newest_{job}"]
+            if newest_s is not None and self._feed.lateness_s is not None:
                 reached[job] = max(reached[job], newest_s - self._feed.lateness_s)
         for job, window_s in self._windows.items():
             before, until_s = last.span(job), reached[job] // window_s * window_s

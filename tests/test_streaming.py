@@ -24,7 +24,7 @@ from milepost.streaming import alerts, core_jobs, ingest, positions, ramps, wate
 from milepost.streaming.aggregation import Clock
 from milepost.streaming.custom_windows import publish_per_window
 from milepost.streaming.feeds import ReportFeed, TextFeed
-from milepost.streaming.intake import late_rows
+from milepost.streaming.intake import ONLY_JOB, Intake, late_rows
 from milepost.streaming.runs import StreamRun
 from tests import worked_example as example
 from tests.support import Report, arrow_table, assert_rows, lines_in, run_sql, write_lines
@@ -195,6 +195,46 @@ def test_a_report_that_breaks_a_mark_is_set_aside_and_disturbs_no_stop(spark, in
     assert_rows(late_rows(spark, run).select("report_id", "time_s"), [(4, 89)])
 
 
+@pytest.mark.parametrize("marks", [(), (3598, 3599, 3601)], ids=["one_step", "four_steps"])
+def test_stops_run_across_hours_steps_resends_and_incomplete_reports(spark, inbox, run, out, marks):
+    feed = ReportFeed(spark, inbox)
+    spots = {1: "1111111111111", 2: "1233334555566", 3: "1112223334445", 4: "1212111121212"}
+    reports = [
+        Report(5, time_s, vid, pos=int(pos))
+        for vid, track in spots.items()
+        for time_s, pos in enumerate(track, 3595)
+    ]
+    reports += [report._replace(report_id=6, pos=9) for report in reports] + reports
+    reports += [Report(1, 3599, 2, spd=None), Report(2, None, 2), Report(3, 3599, None)]
+    reports += [Report(7, hour * 3600, 5, pos=1) for hour in range(-2, 3)]
+    send(feed, reports)
+
+    for mark in marks:
+        feed.mark(mark)
+        alerts.publish_stop_alerts(feed, run, out)
+    stops = alerts.publish_stop_alerts(feed, replace(run, close=True), out)
+
+    expected = [(1, 3595, 3598), (2, 3597, 3600), (2, 3602, 3605), (4, 3599, 3602)]
+    assert_rows(stops.select("vid", "since_s", "alert_s"), [*expected, (5, -7200, 3600)])
+
+
+def test_a_step_counts_all_its_batches_and_those_filed_before_a_stop(spark, inbox, run):
+    feed = ReportFeed(spark, inbox, lateness_s=10, files_per_batch=1)
+
+    def deliver(*times):
+        for time_s in times:
+            send(feed, [Report(0, time_s)])
+        steps = Intake(feed, run, feed.rows().where(has("time_s")), window_s=1).steps()
+        return [(step.arrived, step.span(ONLY_JOB).until_s) for step in steps]
+
+    assert deliver() == deliver(None) == []
+    assert deliver(100, None, 50) == [({"counted": 2}, 90)]
+    with patch.object(files, "publish", side_effect=OSError), pytest.raises(OSError):
+        deliver(300, 20)
+    assert deliver(200) == [({"counted": 2, "late": 1}, 290)]
+    assert deliver() == []
+
+
 def test_an_entry_waits_exactly_an_hour_for_its_exit(spark, inbox, run, out):
     feed = ReportFeed(spark, inbox)
 

@@ -11,6 +11,9 @@ from milepost import catalog
 from milepost.plans.ingest.deduplication import dedup_reports, deduplicate
 from milepost.plans.ingest.hourly_speeds import HourlySpeedTable, upsert_segment_vehicle_speeds
 from milepost.session import BLOCK_ROWS, TASK_BYTES, TASK_ROWS, session_settings, small_tasks
+from milepost.streaming.alerts import publish_stop_alerts
+from milepost.streaming.feeds import ReportFeed
+from milepost.streaming.runs import StreamRun
 from tests.support import Report, arrow_table, assert_rows, run_sql, table, write_tables
 
 N_REPORTS = 20_000
@@ -75,6 +78,10 @@ def rows_shuffled(tasks):
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def rows_read(tasks):
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def test_reports_are_deduplicated_in_small_tasks(spark, busy_dir, tmp_path):
     result, tasks = run_in_small_tasks(spark, dedup_reports, busy_dir, tmp_path)
 
@@ -118,6 +125,19 @@ def test_a_delivery_shuffles_neither_stored_rows_nor_a_flood_of_copies(spark, tm
     assert_rows(speeds.read().groupBy("n_reports").count(), [(1, 4998), (1001, 2)])
 
 
+def test_stop_alerts_read_a_report_only_to_file_it_probe_it_and_track_it(spark, tmp_path):
+    feed = ReportFeed(spark, f"{tmp_path}/in")
+    run = StreamRun(f"{tmp_path}/checkpoint", close=True)
+    reports = [Report(n, n, vid=n % 10) for n in range(5000)]
+    table(spark, "position_reports", reports).write.parquet(feed.folder)
+
+    with task_metrics(spark, tmp_path) as tasks:
+        stops = publish_stop_alerts(feed, run, f"{tmp_path}/out")
+
+    assert rows_read(tasks) <= 3 * len(reports)
+    assert_rows(stops.select("vid", "since_s", "alert_s"), [(n, n, n + 30) for n in range(10)])
+
+
 @pytest.mark.parametrize(("given", "used"), [("4096", 4096), ("1MB", 2**20), ("1g", 8 * 2**20)])
 def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
     setting = "spark.sql.files.maxPartitionBytes"
