@@ -9,11 +9,11 @@ from milepost.operators.joins import broadcast_if_small
 from milepost.plans.ingest.parsing import typed_lines
 from milepost.reports import FIELDS, has
 from milepost.sources.lines import LINE, READABLE
-from milepost.sources.scratch import output_folder
+from milepost.sources.scratch import checkpointed, output_folder
 from milepost.sources.step_tables import StepTable
 from milepost.sources.tables import REPORT_COLUMNS, load, load_reports
 from milepost.streaming.feeds import ReportFeed, TextFeed
-from milepost.streaming.intake import BAD, COUNTED, Intake
+from milepost.streaming.intake import BAD, COUNTED, Intake, Step
 from milepost.streaming.replay import replay_lines, replay_reports
 from milepost.streaming.runs import StreamRun
 
@@ -70,15 +70,10 @@ def publish_distinct_reports(feed: ReportFeed, run: StreamRun, output_path: str)
     table = StepTable(feed.spark, output_path, REPORT_COLUMNS)
     intake = Intake(feed, run, feed.rows().where(has("time_s", "vid")).select(*FIELDS))
     for step in intake.steps():
-        new = intake.arrivals(step)
-        hours = new.agg(F.collect_set("hour")).first()[0]
-        earlier = intake.filed().where(F.col("hour").isin(hours) & (F.col("step") < step.number))
-        seconds = broadcast_if_small(new.select("time_s").distinct())
-        first_seen = (
-            new.unionByName(earlier.join(seconds, "time_s", "left_semi"))
-            .groupBy(*FIELDS)
-            .agg(F.min("step").alias("step"))
-        )
+        reports = intake.arrivals(step)
+        if step.number > 1:
+            reports = reports.unionByName(_possible_originals(intake, step))
+        first_seen = reports.groupBy(*FIELDS).agg(F.min("step").alias("step"))
         table.put(step.number, first_seen.where(F.col("step") == step.number))
     return table.read()
 
@@ -103,3 +98,16 @@ def stream_dedup_reports(
     folder = output_folder(spark, output_dir)
     job = partial(publish_distinct_reports, output_path=f"{folder}/distinct_reports")
     return replay_reports(load_reports(spark, data_dir), job, folder)
+
+
+def _possible_originals(intake: Intake, step: Step) -> DataFrame:
+    """The reports of earlier steps that share their second with one that arrived in ``step``."""
+    seconds = checkpointed(intake.arrivals(step).select("hour", "time_s").distinct())
+    extent = seconds.agg(F.collect_set("hour"), F.min("time_s"), F.max("time_s"))
+    hours, first_s, last_s = extent.first()
+    earlier = intake.filed().where(
+        (F.col("step") < step.number)
+        & F.col("hour").isin(hours)
+        & F.col("time_s").between(first_s, last_s)
+    )
+    return earlier.join(broadcast_if_small(seconds.select("time_s")), "time_s", "left_semi")

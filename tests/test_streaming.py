@@ -27,7 +27,16 @@ from milepost.streaming.feeds import ReportFeed, TextFeed
 from milepost.streaming.intake import ONLY_JOB, Intake, late_rows
 from milepost.streaming.runs import StreamRun
 from tests import worked_example as example
-from tests.support import Report, arrow_table, assert_rows, lines_in, run_sql, write_lines
+from tests.support import (
+    INT_MAX,
+    INT_MIN,
+    Report,
+    arrow_table,
+    assert_rows,
+    lines_in,
+    run_sql,
+    write_lines,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -235,6 +244,22 @@ def test_a_step_counts_all_its_batches_and_those_filed_before_a_stop(spark, inbo
     assert deliver() == []
 
 
+def test_copies_are_recognised_with_nulls_and_at_both_ends_of_time(
+    spark, inbox, run, out, any_limits
+):
+    feed = ReportFeed(spark, inbox)
+    first = [Report(1, INT_MIN), Report(2, -1, spd=None), Report(3, 5), Report(4, INT_MAX)]
+    others = [Report(5, -1), Report(6, 5, pos=None), Report(7, 6)]
+    keyless = [Report(8, None), Report(9, 5, vid=None)]
+    resent = [report._replace(report_id=10, delivery=1) for report in first]
+
+    for reports in (keyless, first + first, resent[1:2], [], resent + others + keyless, others):
+        send(feed, reports)
+        distinct = ingest.publish_distinct_reports(feed, run, out)
+
+    assert_rows(distinct, [report[1:9] for report in first + others])
+
+
 def test_an_entry_waits_exactly_an_hour_for_its_exit(spark, inbox, run, out):
     feed = ReportFeed(spark, inbox)
 

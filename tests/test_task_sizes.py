@@ -13,6 +13,7 @@ from milepost.plans.ingest.hourly_speeds import HourlySpeedTable, upsert_segment
 from milepost.session import BLOCK_ROWS, TASK_BYTES, TASK_ROWS, session_settings, small_tasks
 from milepost.streaming.alerts import publish_stop_alerts
 from milepost.streaming.feeds import ReportFeed
+from milepost.streaming.ingest import publish_distinct_reports
 from milepost.streaming.runs import StreamRun
 from tests.support import Report, arrow_table, assert_rows, run_sql, table, write_tables
 
@@ -138,6 +139,23 @@ def test_stop_alerts_read_a_report_only_to_file_it_probe_it_and_track_it(spark,
     assert_rows(stops.select("vid", "since_s", "alert_s"), [(n, n, n + 30) for n in range(10)])
 
 
+def test_live_deduplication_lists_seconds_once_and_skips_files_of_other_times(spark, tmp_path):
+    feed, run = ReportFeed(spark, f"{tmp_path}/in"), StreamRun(f"{tmp_path}/checkpoint")
+
+    def passes_over(times):
+        reports = table(spark, "position_reports", [Report(time_s, time_s) for time_s in times])
+        reports.write.mode("append").parquet(feed.folder)
+        log = tmp_path / f"log_{times.start}"
+        log.mkdir()
+        with task_metrics(spark, log) as tasks:
+            distinct = publish_distinct_reports(feed, run, f"{tmp_path}/out")
+        assert distinct.count() == times.stop
+        return rows_read(tasks) / len(times)
+
+    assert passes_over(range(1000)) == 2
+    assert passes_over(range(1000, 2000)) == 3
+
+
 @pytest.mark.parametrize(("given", "used"), [("4096", 4096), ("1MB", 2**20), ("1g", 8 * 2**20)])
 def test_a_sessions_own_split_size_is_only_ever_lowered(spark, given, used):
     setting = "spark.sql.files.maxPartitionBytes"
